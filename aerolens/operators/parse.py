@@ -12,6 +12,8 @@ per record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,10 +95,11 @@ def _coord(doc: Doc, axis: str) -> Column:
     return F.when(doc.node(path).isNull(), F.lit(0.0)).otherwise(doc.double(path))
 
 
-def weather_rows(messages: DataFrame) -> DataFrame:
+def weather_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed weather rows, one per message, sentinels for malformed ones.
 
-    Input needs ``seq``, ``value`` and ``ingest_ts``.
+    Input needs ``seq``, ``value`` and ``ingest_ts``; columns named in
+    ``carry`` are passed through.
     """
     doc = Doc(F.col(_DOC), F.col("value"))
     bad = weather_malformed(doc)
@@ -129,6 +132,7 @@ def weather_rows(messages: DataFrame) -> DataFrame:
         keep(_coord(doc, "lon"), 0.0).alias("lon"),
         F.when(~bad, parse_local_time(doc.string("$.created_at"))).alias("created_at"),
         F.when(bad, snippet(F.col("value"))).alias("parse_error"),
+        *carry,
     )
 
 
@@ -146,10 +150,11 @@ def air_malformed(doc: Doc) -> Column:
     return ~F.coalesce(ok, F.lit(False))
 
 
-def air_rows(messages: DataFrame) -> DataFrame:
+def air_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed air rows from the first ``list`` element, sentinels for malformed ones.
 
-    Input needs ``seq``, ``value`` and ``ingest_ts``.
+    Input needs ``seq``, ``value`` and ``ingest_ts``; columns named in
+    ``carry`` are passed through.
     """
     doc = Doc(F.col(_DOC), F.col("value"))
     bad = air_malformed(doc)
@@ -169,4 +174,5 @@ def air_rows(messages: DataFrame) -> DataFrame:
         F.when(~bad, doc.text_or_default("$.city", UNKNOWN)).alias("city"),
         F.when(~bad, doc.text_or_default("$.country", UNKNOWN)).alias("country"),
         F.when(bad, snippet(F.col("value"))).alias("parse_error"),
+        *carry,
     )

@@ -53,3 +53,95 @@ def aqi_score(spark: SparkSession, base_dir: str) -> DataFrame:
         "seq",
         aqi_fn.aqi_score(F.col("pm2_5"), F.col("pm10"), F.col("no2"), F.col("o3")).alias("aqi"),
     )
+
+
+def _distinct_messages(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Raw messages with redelivered copies removed (equal key, value and
+    ingest_ts; the smallest seq is kept)."""
+    msgs = read_table(spark, base_dir, table)
+    return msgs.groupBy("key", "value", "ingest_ts").agg(F.min("seq").alias("seq"))
+
+
+def air_summary_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Air summary per city and window after removing redelivered copies."""
+    rows = parse.air_rows(_distinct_messages(spark, base_dir, "air_messages"))
+    return summarize.air_summary(rows).select(*summarize.AIR_SUMMARY_COLUMNS)
+
+
+def air_summary_by_city_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Air summary per city, country and window, so same-named cities stay apart."""
+    rows = air_parse(spark, base_dir)
+    out = summarize.air_summary(rows, keys=("city", "country"))
+    return out.select(
+        "window_start", "window_end", "city", "country", "n", "co", "no", "no2", "o3", "so2",
+        "pm2_5", "pm10", "nh3", "aqi", "lat", "lon", "created_at",
+    )
+
+
+def _good_air_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return air_parse(spark, base_dir).where(F.col("parse_error").isNull() & F.col("city").isNotNull())
+
+
+def air_sliding_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten-minute PM2.5 averages per city, sliding every two minutes over ingest time."""
+    rows = _good_air_rows(spark, base_dir)
+    grouped = rows.groupBy(F.window("ingest_ts", "10 minutes", "2 minutes").alias("w"), "city").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("pm2_5").alias("with_pm"),
+        F.avg("pm2_5").alias("mean_pm2_5"),
+        F.max("pm2_5").alias("max_pm2_5"),
+    )
+    return grouped.select(
+        "city",
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "n",
+        "with_pm",
+        "mean_pm2_5",
+        "max_pm2_5",
+    )
+
+
+def provider_category_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Provider 1-5 category against the band of the score of each raw reading."""
+    rows = air_parse(spark, base_dir).where(F.col("parse_error").isNull())
+    s = aqi_fn.aqi_score(F.col("pm2_5"), F.col("pm10"), F.col("no2"), F.col("o3"))
+    provider = F.when(F.col("aqi") == F.floor(F.col("aqi")), F.col("aqi").try_cast("int"))
+    return rows.groupBy(provider.alias("provider"), aqi_fn.band_number(s).alias("band")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def pm25_outliers(spark: SparkSession, base_dir: str, z: float = 5.0) -> DataFrame:
+    """Raw PM2.5 readings far from their city's median by a robust z-score.
+
+    Medians are exact. Their state per city is a map of distinct values to
+    counts, which the two-decimal readings keep small even for a hot city.
+    """
+    rows = _good_air_rows(spark, base_dir).where(F.col("pm2_5").isNotNull()).select("seq", "city", "pm2_5")
+    med = rows.groupBy("city").agg(F.median("pm2_5").alias("med"))
+    dev = rows.join(med, on="city", how="inner").withColumn("dev", F.abs(F.col("pm2_5") - F.col("med")))
+    mad = dev.groupBy("city").agg(F.median("dev").alias("mad"))
+    scored = dev.join(mad, on="city", how="inner")
+    scale = F.lit(1.4826) * F.col("mad")
+    out = scored.where((F.col("mad") > 0) & (F.col("dev") > F.lit(z) * scale))
+    return out.select("seq", "city", "pm2_5", "med", "mad", ((F.col("pm2_5") - F.col("med")) / scale).alias("score"))
+
+
+def approx_pm25_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate PM2.5 median, 90th and 99th percentiles per city and UTC day.
+
+    ``percentile_approx`` keeps a bounded quantile sketch per group; with
+    ``accuracy`` 10,000 the rank error is at most n / 10,000, and groups
+    below that size are answered exactly.
+    """
+    from aerolens.functions.clock import utc_date
+
+    rows = _good_air_rows(spark, base_dir).where(F.col("pm2_5").isNotNull())
+    q = F.percentile_approx("pm2_5", [0.5, 0.9, 0.99], accuracy)
+    grouped = rows.groupBy("city", utc_date(F.col("ingest_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), q.alias("q")
+    )
+    return grouped.select(
+        "city", "day", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
+    )

@@ -17,3 +17,22 @@ def weather_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weather summary per city and 2-minute ingest window."""
     rows = weather_parse(spark, base_dir)
     return summarize.weather_summary(rows).select(*summarize.WEATHER_SUMMARY_COLUMNS)
+
+
+def weather_summary_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weather summary per city over 2-minute windows of the provider's UTC
+    observation time ``dt`` instead of ingest time."""
+    from pyspark.sql import functions as F
+
+    from aerolens.functions.payload import Doc
+
+    msgs = read_table(spark, base_dir, "weather_messages")
+    doc = Doc(F.try_parse_json("value"), F.col("value"))
+    with_dt = msgs.withColumn("observed_at", F.timestamp_seconds(doc.integral("$.dt")))
+    rows = parse.weather_rows(with_dt.where(F.col("observed_at").isNotNull()), carry=["observed_at"])
+    good = rows.where(F.col("parse_error").isNull())
+    out = summarize.weather_summary(good, time_col="observed_at")
+    return out.select(
+        "city", "window_start", "window_end", "n", "temperature", "feels_like_temp", "wind_speed",
+        "humidity", "pressure", "country",
+    )
