@@ -8,7 +8,7 @@ the wrong type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Kinds returned by ``Doc.kind``.
@@ -43,16 +43,24 @@ def kind_of(node: Column) -> Column:
 class Doc:
     """Column helpers over one parsed JSON document column."""
 
-    def __init__(self, doc: Column, text: Column | None = None):
+    def __init__(self, doc: Column, text: Column | None = None, kinds: dict[str, str] | None = None):
         self.doc = doc
         self.text = text
+        self.kinds = kinds or {}
 
     def node(self, path: str) -> Column:
         return F.try_variant_get(self.doc, path, "variant")
 
     def kind(self, path: str) -> Column:
+        if path in self.kinds:
+            return F.col(self.kinds[path])
         return kind_of(self.node(path))
 
+    def has(self, path: str) -> Column:
+        if path in self.kinds:
+            return F.col(self.kinds[path]) != F.lit(MISSING)
+        return self.node(path).isNotNull()
+
     def is_object(self) -> Column:
         """The whole value decodes to a JSON object.
 
@@ -81,7 +89,19 @@ class Doc:
 
     def text_or_default(self, path: str, default: str) -> Column:
         """Text at ``path``; ``default`` when the key is missing, NULL for JSON null."""
-        return F.when(self.node(path).isNull(), F.lit(default)).otherwise(self.string(path))
-
-    def has(self, path: str) -> Column:
-        return self.node(path).isNotNull()
+        return F.when(~self.has(path), F.lit(default)).otherwise(self.string(path))
+
+
+def with_kinds(df: DataFrame, doc_col: str, text_col: str | None, paths: list[str]) -> tuple[DataFrame, Doc]:
+    """Add one column per path holding its kind, and a ``Doc`` that reads
+    kinds from those columns.
+
+    Each kind is then derived once per record however often the rules
+    consult it; Catalyst does not merge a non-trivial column into a
+    projection that references it several times.
+    """
+    names = {p: f"__kind_{i}" for i, p in enumerate(paths)}
+    plain = Doc(F.col(doc_col))
+    out = df.select("*", *[plain.kind(p).alias(n) for p, n in names.items()])
+    text = F.col(text_col) if text_col else None
+    return out, Doc(F.col(doc_col), text, names)

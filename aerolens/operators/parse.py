@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.clock import parse_local_time
 from aerolens.functions.numeric import round2, trunc_int
-from aerolens.functions.payload import MISSING, NUMBER, OBJECT, STRING, Doc
+from aerolens.functions.payload import MISSING, NUMBER, OBJECT, STRING, Doc, with_kinds
+from aerolens.operators.plan import fence, spread
 
 UNKNOWN = "Unknown"
 KELVIN_OFFSET = 273.15
@@ -51,8 +52,20 @@ def _absent_or(kind: Column, *allowed: str) -> Column:
     return kind.isin(MISSING, *allowed)
 
 
-def _with_doc(df: DataFrame) -> DataFrame:
-    return df.withColumn(_DOC, F.try_parse_json(F.col("value")))
+WEATHER_PATHS = [
+    "$.main", "$.wind", "$.clouds", "$.coord", "$.main.temp", "$.main.feels_like", "$.wind.speed",
+    "$.main.humidity", "$.main.pressure", "$.clouds.all", "$.visibility", "$.city", "$.name",
+    "$.country", "$.state", "$.neighbourhood", "$.coord.lat", "$.coord.lon",
+]
+AIR_PATHS = [
+    "$.list", "$.list[0]", "$.coord", "$.list[0].components", "$.list[0].main", "$.coord.lat",
+    "$.coord.lon", "$.city", "$.country",
+]
+
+
+def _with_doc(df: DataFrame, paths: list[str]) -> tuple[DataFrame, Doc]:
+    parsed = spread(df).withColumn(_DOC, F.try_parse_json(F.col("value")))
+    return with_kinds(parsed, _DOC, "value", paths)
 
 
 def weather_malformed(doc: Doc) -> Column:
@@ -92,7 +105,7 @@ def _int_field(doc: Doc, path: str) -> Column:
 def _coord(doc: Doc, axis: str) -> Column:
     """Coordinate: 0 when missing, NULL for JSON null."""
     path = f"$.coord.{axis}"
-    return F.when(doc.node(path).isNull(), F.lit(0.0)).otherwise(doc.double(path))
+    return F.when(~doc.has(path), F.lit(0.0)).otherwise(doc.double(path))
 
 
 def weather_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -101,7 +114,7 @@ def weather_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     Input needs ``seq``, ``value`` and ``ingest_ts``; columns named in
     ``carry`` are passed through.
     """
-    doc = Doc(F.col(_DOC), F.col("value"))
+    source, doc = _with_doc(messages, WEATHER_PATHS)
     bad = weather_malformed(doc)
 
     def keep(good: Column, sentinel) -> Column:
@@ -114,7 +127,7 @@ def weather_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         .when(doc.has("$.name"), doc.string("$.name"))
         .otherwise(F.lit(UNKNOWN))
     )
-    return _with_doc(messages).select(
+    return fence(source.select(
         "seq",
         "ingest_ts",
         keep(doc.text_or_default("$.country", UNKNOWN), UNKNOWN).alias("country"),
@@ -133,7 +146,7 @@ def weather_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         F.when(~bad, parse_local_time(doc.string("$.created_at"))).alias("created_at"),
         F.when(bad, snippet(F.col("value"))).alias("parse_error"),
         *carry,
-    )
+    ))
 
 
 def air_malformed(doc: Doc) -> Column:
@@ -156,14 +169,14 @@ def air_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     Input needs ``seq``, ``value`` and ``ingest_ts``; columns named in
     ``carry`` are passed through.
     """
-    doc = Doc(F.col(_DOC), F.col("value"))
+    source, doc = _with_doc(messages, AIR_PATHS)
     bad = air_malformed(doc)
 
     def measure(path: str) -> Column:
         return F.when(bad, F.lit(0.0)).otherwise(doc.double(path))
 
     pollutants = ["co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3"]
-    return _with_doc(messages).select(
+    return fence(source.select(
         "seq",
         "ingest_ts",
         *[measure(f"$.list[0].components.{p}").alias(p) for p in pollutants],
@@ -175,4 +188,4 @@ def air_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         F.when(~bad, doc.text_or_default("$.country", UNKNOWN)).alias("country"),
         F.when(bad, snippet(F.col("value"))).alias("parse_error"),
         *carry,
-    )
+    ))
