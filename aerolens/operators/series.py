@@ -125,9 +125,14 @@ def sessions(
         F.when(is_break, F.struct(F.col("bucket").alias("b"), F.col("n_local").alias("s"))),
         ignorenulls=True,
     ).over(wk.rowsBetween(Window.unboundedPreceding, -1))
-    roots = chained.select(*keys, "bucket", "merges", root.alias("root"))
-
-    joined = local.join(roots, on=[*keys, "bucket"], how="inner")
+    roots = chained.select(*[F.col(k).alias(f"__r_{k}") for k in keys], F.col("bucket").alias("__r_bucket"),
+                           "merges", root.alias("root"))
+
+    # Keys may be NULL (one group of their own), so they join null-safe.
+    cond = F.col("bucket") == F.col("__r_bucket")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+    joined = local.join(roots, on=cond, how="inner")
     own = F.struct(F.col("bucket").alias("b"), F.col("local_sid").alias("s"))
     session_id = F.when((F.col("local_sid") == 1) & F.col("merges"), F.col("root")).otherwise(own)
     out = joined.groupBy(*keys, session_id.alias("sid")).agg(
