@@ -106,3 +106,24 @@ def dominant(indices: list[Column]) -> Column:
     for name, idx in zip(DOMINANT_NAMES, indices):
         expr = expr.when(idx == top, F.lit(name))
     return expr
+
+
+def sql_sub_index(x: str, bands) -> str:
+    """The sub-index rule as a SQL CASE expression over ``x``, for checking
+    the column expressions with another engine."""
+    parts = []
+    for (clo, chi), (ilo, ihi) in zip(bands, INDEX_BANDS):
+        c0, c1, i0, i1 = (f"CAST({float(v)!r} AS DOUBLE)" for v in (clo, chi, ilo, ihi))
+        parts.append(f"WHEN {x} >= {c0} AND {x} <= {c1} THEN ({i1} - {i0}) / ({c1} - {c0}) * ({x} - {c0}) + {i0}")
+    return "CASE " + " ".join(parts) + " END"
+
+
+def sql_aqi_score(pm25: str, pm10: str, no2: str, o3: str) -> str:
+    """The composite score as SQL: the largest non-null sub-index."""
+    idx = [
+        sql_sub_index(pm25, PM25_BANDS),
+        sql_sub_index(pm10, PM10_BANDS),
+        sql_sub_index(f"({no2} * {MOLAR_VOLUME!r} / {float(NO2_WEIGHT)!r})", NO2_BANDS),
+        sql_sub_index(f"({o3} * {MOLAR_VOLUME!r} / {float(O3_WEIGHT)!r})", O3_BANDS),
+    ]
+    return "GREATEST(" + ", ".join(idx) + ")"

@@ -145,3 +145,101 @@ def approx_pm25_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10
     return grouped.select(
         "city", "day", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+# Typed air rows from raw messages, stated in DuckDB SQL: the same parsing
+# rules read with JSON path functions instead of VARIANT.
+AIR_ROWS_SQL = """
+WITH src AS (
+  SELECT seq, ingest_ts, value,
+         CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS obj
+  FROM air_messages
+), kinds AS (
+  SELECT *,
+    CASE WHEN obj THEN json_type(value, '$.list') END AS k_list,
+    CASE WHEN obj THEN json_type(value, '$.list[0]') END AS k_first,
+    CASE WHEN obj THEN json_type(value, '$.coord') END AS k_coord,
+    CASE WHEN obj THEN json_type(value, '$.list[0].components') END AS k_comp,
+    CASE WHEN obj THEN json_type(value, '$.list[0].main') END AS k_main
+  FROM src
+), flagged AS (
+  SELECT *,
+    NOT (obj AND (k_list IS NULL OR (k_list = 'ARRAY' AND coalesce(k_first, '') = 'OBJECT'))
+         AND coalesce(k_coord, 'OBJECT') = 'OBJECT' AND coalesce(k_comp, 'OBJECT') = 'OBJECT'
+         AND coalesce(k_main, 'OBJECT') = 'OBJECT') AS bad
+  FROM kinds
+)
+SELECT seq, ingest_ts,
+  CASE WHEN bad THEN 0.0 ELSE TRY_CAST(json_extract_string(value, '$.list[0].components.co') AS DOUBLE) END AS co,
+  CASE WHEN bad THEN 0.0 ELSE TRY_CAST(json_extract_string(value, '$.list[0].components.no') AS DOUBLE) END AS no,
+  CASE WHEN bad THEN 0.0 ELSE TRY_CAST(json_extract_string(value, '$.list[0].components.no2') AS DOUBLE) END AS no2,
+  CASE WHEN bad THEN 0.0 ELSE TRY_CAST(json_extract_string(value, '$.list[0].components.o3') AS DOUBLE) END AS o3,
+  CASE WHEN bad THEN 0.0 ELSE TRY_CAST(json_extract_string(value, '$.list[0].components.so2') AS DOUBLE) END AS so2,
+  CASE WHEN bad THEN 0.0 ELSE TRY_CAST(json_extract_string(value, '$.list[0].components.pm2_5') AS DOUBLE) END AS pm2_5,
+  CASE WHEN bad THEN 0.0 ELSE TRY_CAST(json_extract_string(value, '$.list[0].components.pm10') AS DOUBLE) END AS pm10,
+  CASE WHEN bad THEN 0.0 ELSE TRY_CAST(json_extract_string(value, '$.list[0].components.nh3') AS DOUBLE) END AS nh3,
+  CASE WHEN bad THEN 0.0 ELSE TRY_CAST(json_extract_string(value, '$.list[0].main.aqi') AS DOUBLE) END AS aqi,
+  CASE WHEN bad THEN 0.0 WHEN json_type(value, '$.coord.lat') IS NULL THEN 0.0
+       ELSE TRY_CAST(json_extract_string(value, '$.coord.lat') AS DOUBLE) END AS lat,
+  CASE WHEN bad THEN 0.0 WHEN json_type(value, '$.coord.lon') IS NULL THEN 0.0
+       ELSE TRY_CAST(json_extract_string(value, '$.coord.lon') AS DOUBLE) END AS lon,
+  CASE WHEN bad THEN NULL ELSE TRY_STRPTIME(json_extract_string(value, '$.created_at'), '%Y-%m-%d %H:%M:%S') END AS created_at,
+  CASE WHEN bad THEN NULL WHEN json_type(value, '$.city') IS NULL THEN 'Unknown'
+       ELSE json_extract_string(value, '$.city') END AS city,
+  CASE WHEN bad THEN NULL WHEN json_type(value, '$.country') IS NULL THEN 'Unknown'
+       ELSE json_extract_string(value, '$.country') END AS country
+FROM flagged
+"""
+
+_SQL_MEAN = "CAST(printf('%.2f', sum(CAST(CAST(coalesce({c}, 0) AS FLOAT) AS DOUBLE)) / count(*)) AS DOUBLE) AS {c}"
+
+# Air summary per city and 2-minute window, in DuckDB SQL.
+AIR_SUMMARY_SQL = f"""
+WITH rows AS ({AIR_ROWS_SQL})
+SELECT make_timestamp((epoch_us(ingest_ts) // 120000000) * 120000000) AS window_start,
+       make_timestamp((epoch_us(ingest_ts) // 120000000) * 120000000 + 120000000) AS window_end,
+       city, count(*) AS n,
+       {", ".join(_SQL_MEAN.format(c=c) for c in ("co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3", "aqi"))},
+       arg_max(lat, seq) FILTER (WHERE lat IS NOT NULL AND lat <> 0) AS lat,
+       arg_max(lon, seq) FILTER (WHERE lon IS NOT NULL AND lon <> 0) AS lon,
+       arg_max(created_at, seq) FILTER (WHERE created_at IS NOT NULL) AS created_at,
+       arg_max(country, seq) FILTER (WHERE country IS NOT NULL AND country <> '') AS country
+FROM rows
+GROUP BY 1, 2, city
+"""
+
+# Each city's score per 2-minute window, in DuckDB SQL.
+CITY_WINDOW_AQI_SQL = f"""
+WITH s AS ({AIR_SUMMARY_SQL})
+SELECT city, window_start, window_end, n, {aqi_fn.sql_aqi_score("pm2_5", "pm10", "no2", "o3")} AS aqi
+FROM s
+"""
+
+_SQL_POLLUTANT = (
+    "CASE WHEN json_type(value, '$.{p}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "THEN CAST(json_extract_string(value, '$.{p}') AS DOUBLE) END AS {p}"
+)
+
+# Pollutants of aggregated air messages that decode to an object, in DuckDB SQL.
+_SUMMARY_POLLUTANTS_SQL = f"""
+SELECT seq, {", ".join(_SQL_POLLUTANT.format(p=p) for p in ("pm2_5", "pm10", "no2", "o3"))}
+FROM air_summaries
+WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+"""
+
+# Composite score per aggregated air message, in DuckDB SQL.
+MESSAGE_SCORES_SQL = f"""
+WITH p AS ({_SUMMARY_POLLUTANTS_SQL})
+SELECT seq, {aqi_fn.sql_aqi_score("pm2_5", "pm10", "no2", "o3")} AS aqi FROM p
+"""
+
+# The four sub-indices per aggregated air message, in DuckDB SQL.
+MESSAGE_SUB_INDICES_SQL = f"""
+WITH p AS ({_SUMMARY_POLLUTANTS_SQL})
+SELECT seq,
+  {aqi_fn.sql_sub_index("pm2_5", aqi_fn.PM25_BANDS)} AS pm25_index,
+  {aqi_fn.sql_sub_index("pm10", aqi_fn.PM10_BANDS)} AS pm10_index,
+  {aqi_fn.sql_sub_index(f"(no2 * {aqi_fn.MOLAR_VOLUME!r} / {float(aqi_fn.NO2_WEIGHT)!r})", aqi_fn.NO2_BANDS)} AS no2_index,
+  {aqi_fn.sql_sub_index(f"(o3 * {aqi_fn.MOLAR_VOLUME!r} / {float(aqi_fn.O3_WEIGHT)!r})", aqi_fn.O3_BANDS)} AS o3_index
+FROM p
+"""

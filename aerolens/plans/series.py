@@ -113,3 +113,17 @@ def city_reporting_sessions(spark: SparkSession, base_dir: str, gap_minutes: int
         ),
         "rows",
     )
+
+
+# Reporting sessions of raw weather keys with a 10-minute gap, in DuckDB SQL.
+REPORTING_SESSIONS_SQL = """
+WITH m AS (
+  SELECT key, ingest_ts,
+         CASE WHEN lag(ingest_ts) OVER w IS NULL
+                   OR epoch_us(ingest_ts) - epoch_us(lag(ingest_ts) OVER w) >= 600000000 THEN 1 ELSE 0 END AS new
+  FROM weather_messages WINDOW w AS (PARTITION BY key ORDER BY ingest_ts)),
+s AS (SELECT key, ingest_ts, sum(new) OVER (PARTITION BY key ORDER BY ingest_ts
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM m)
+SELECT key, min(ingest_ts) AS session_start, max(ingest_ts) + INTERVAL 10 MINUTE AS session_end, count(*) AS rows
+FROM s GROUP BY key, sid
+"""

@@ -276,3 +276,48 @@ def city_stratified_sample(spark: SparkSession, base_dir: str, fraction: float =
     path = output_path(spark, base_dir, "samples", f"air_by_key_f{fraction}_s{seed}")
     sink.overwrite(picked.select("seq", "key", "value", "ingest_ts"), path)
     return sink.read_back(spark, path)
+
+
+_SQL_UTC_DAY = "CAST(make_timestamp((epoch_us(ingest_ts) // 86400000000) * 86400000000) AS DATE)"
+_SQL_BOTH_RAW = (
+    "SELECT 'weather' AS topic, * FROM weather_messages UNION ALL SELECT 'air' AS topic, * FROM air_messages"
+)
+
+# Top-10 keys per raw topic with their share, in DuckDB SQL.
+KEY_SKEW_SQL = f"""
+WITH c AS (SELECT topic, key, count(*) AS rows FROM ({_SQL_BOTH_RAW}) GROUP BY topic, key),
+r AS (SELECT topic, key, rows, rows / sum(rows) OVER (PARTITION BY topic) AS share,
+             row_number() OVER (PARTITION BY topic ORDER BY rows DESC, key) AS rank FROM c)
+SELECT topic, CAST(rank AS INTEGER) AS rank, key, rows, share FROM r WHERE rank <= 10
+"""
+
+# Keys holding at least 1% of their raw topic, with exact counts, in DuckDB SQL.
+HEAVY_HITTERS_SQL = f"""
+WITH c AS (SELECT topic, key, count(*) AS est_rows FROM ({_SQL_BOTH_RAW}) GROUP BY topic, key)
+SELECT topic, key, est_rows FROM c
+WHERE est_rows >= 0.01 * (SELECT count(*) FROM ({_SQL_BOTH_RAW}) t WHERE t.topic = c.topic)
+"""
+
+# Distinct keys per raw topic and UTC day, in DuckDB SQL.
+DISTINCT_KEYS_SQL = f"""
+SELECT topic, {_SQL_UTC_DAY} AS day, count(DISTINCT key) AS distinct_keys
+FROM ({_SQL_BOTH_RAW}) GROUP BY 1, 2
+"""
+
+# One row per distinct raw message with its copy count, in DuckDB SQL.
+REDELIVERIES_SQL = f"""
+SELECT topic, min(seq) AS seq, key, ingest_ts, CAST(count(*) AS INTEGER) AS copies
+FROM ({_SQL_BOTH_RAW}) GROUP BY topic, key, value, ingest_ts
+"""
+
+# Raw messages arriving after their window closed under a 10-minute delay, in DuckDB SQL.
+LATE_ARRIVALS_SQL = f"""
+WITH m AS (
+  SELECT topic, seq, key, ingest_ts, epoch_us(ingest_ts) AS us,
+         max(epoch_us(ingest_ts)) OVER (PARTITION BY topic ORDER BY seq
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us
+  FROM ({_SQL_BOTH_RAW}))
+SELECT topic, seq, key, ingest_ts, make_timestamp(us - us % 120000000) AS window_start,
+       (prior_us - us) / 1000000.0 AS behind_seconds
+FROM m WHERE prior_us >= us - us % 120000000 + 120000000 + 600000000
+"""
