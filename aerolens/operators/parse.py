@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aerolens.functions.clock import parse_local_time
 from aerolens.functions.numeric import round2, trunc_int
 from aerolens.functions.payload import MISSING, NUMBER, OBJECT, STRING, Doc, with_kinds
-from aerolens.operators.plan import fence, spread
+from aerolens.operators.plan import fence
 
 UNKNOWN = "Unknown"
 KELVIN_OFFSET = 273.15
@@ -64,7 +64,7 @@ AIR_PATHS = [
 
 
 def _with_doc(df: DataFrame, paths: list[str]) -> tuple[DataFrame, Doc]:
-    parsed = spread(df).withColumn(_DOC, F.try_parse_json(F.col("value")))
+    parsed = df.withColumn(_DOC, F.try_parse_json(F.col("value")))
     return with_kinds(parsed, _DOC, "value", paths)
 
 

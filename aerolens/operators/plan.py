@@ -24,12 +24,13 @@ def fence(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over at least the default parallelism before
+    """Spread a batch scan over at least the default parallelism before
     CPU-heavy per-row work.
 
     Large inputs already arrive in more splits than there are cores and
     are left alone; a small file read as one split is redistributed so the
-    parse does not run in a single task.
+    parse does not run in a single task. Meant for plain scans: counting the
+    splits of a scan plans nothing else.
     """
     if df.isStreaming:
         return df
@@ -38,3 +39,9 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def with_json(df: DataFrame, text_col: str, doc_col: str = "doc") -> DataFrame:
+    """Add ``doc_col``, the JSON text of ``text_col`` parsed once into a
+    VARIANT, with later filters kept above the parse (see ``fence``)."""
+    return fence(df.withColumn(doc_col, F.try_parse_json(F.col(text_col))))

@@ -10,6 +10,7 @@ from aerolens.functions import aqi as aqi_fn
 from aerolens.functions.clock import format_local_time, parse_local_time
 from aerolens.functions.payload import NUMBER, Doc
 from aerolens.schemas import AIR_FIELDS, WEATHER_FIELDS
+from aerolens.operators.plan import with_json
 
 UNKNOWN = "Unknown"
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -33,7 +34,7 @@ def encode_air(summary: DataFrame) -> Column:
 
 
 def _decoded(messages: DataFrame) -> tuple[DataFrame, Doc]:
-    df = messages.withColumn("__doc", F.try_parse_json("value"))
+    df = with_json(messages, "value", "__doc")
     return df, Doc(F.col("__doc"), F.col("value"))
 
 

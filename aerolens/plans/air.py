@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerolens.functions import aqi as aqi_fn
 from aerolens.functions.payload import Doc
 from aerolens.operators import parse, score, summarize
+from aerolens.operators.plan import with_json
 from aerolens.sources.tables import read_table
 
 
@@ -30,9 +31,7 @@ def city_window_aqi(spark: SparkSession, base_dir: str) -> DataFrame:
 def _summary_message_pollutants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aggregated air messages that decode to a JSON object, with the four
     scored pollutants as numbers (missing, JSON null or non-number: NULL)."""
-    msgs = read_table(spark, base_dir, "air_summaries").select(
-        "seq", "value", F.try_parse_json("value").alias("doc")
-    )
+    msgs = with_json(read_table(spark, base_dir, "air_summaries").select("seq", "value"), "value")
     doc = Doc(F.col("doc"), F.col("value"))
     return msgs.where(doc.is_object()).select(
         "seq",

@@ -14,6 +14,7 @@ from aerolens.functions import aqi as aqi_fn
 from aerolens.functions.clock import utc_date, utc_hour
 from aerolens.operators import score
 from aerolens.plans import air, weather
+from aerolens.operators.plan import with_json
 
 
 def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,3 +177,71 @@ def city_daily_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
         "mean_aqi",
         "max_aqi",
     )
+
+
+def city_latest_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current conditions per city: the latest aggregated weather message and
+    the latest scored air message, side by side for a dashboard snapshot.
+
+    "Latest" is the largest seq per city, picked with ``max_by`` so each
+    side is one aggregation that combines map-side.
+    """
+    from aerolens.functions.payload import STRING, Doc
+    from aerolens.sources.tables import read_table
+
+    def decoded(table: str):
+        df = with_json(read_table(spark, base_dir, table), "value")
+        doc = Doc(F.col("doc"), F.col("value"))
+        city_ok = doc.is_object() & (doc.kind("$.city") == STRING)
+        picked = df.where(city_ok).withColumn("city", doc.string("$.city"))
+        return picked.where(F.col("city") != F.lit("Unknown")), doc
+
+    w, wdoc = decoded("weather_summaries")
+    w_latest = w.groupBy("city").agg(
+        F.max_by(
+            F.struct(
+                F.col("seq").alias("weather_seq"),
+                wdoc.number("$.temperature").alias("temperature"),
+                wdoc.number("$.humidity").try_cast("int").alias("humidity"),
+                F.col("ingest_ts").alias("w_ts"),
+            ),
+            F.col("seq"),
+        ).alias("w")
+    ).select("city", "w.*")
+    a, adoc = decoded("air_summaries")
+    score = aqi_fn.aqi_score(*[adoc.number(f"$.{p}") for p in ("pm2_5", "pm10", "no2", "o3")])
+    a_latest = a.groupBy("city").agg(
+        F.max_by(
+            F.struct(F.col("seq").alias("air_seq"), score.alias("aqi"), F.col("ingest_ts").alias("a_ts")),
+            F.col("seq"),
+        ).alias("a")
+    ).select("city", "a.*")
+    both = w_latest.join(a_latest, on="city", how="full_outer")
+    return both.select(
+        "city", "weather_seq", "temperature", "humidity", "air_seq", "aqi",
+        F.greatest("w_ts", "a_ts").alias("as_of"),
+    )
+
+
+def city_weather_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city and UTC day, the hottest and the coldest 2-minute window with
+    their temperatures, for heat and frost alerting.
+
+    Ties go to the earlier window. Sentinel ('Unknown') and NULL cities are
+    left out.
+    """
+    df = weather.weather_summary(spark, base_dir).where(
+        F.col("city").isNotNull() & (F.col("city") != F.lit("Unknown"))
+    )
+    day = utc_date(F.col("window_start")).alias("day")
+    hot = F.struct(F.col("temperature"), (-F.unix_micros("window_start")).alias("t"), F.col("window_start"))
+    cold = F.struct((-F.col("temperature")).alias("neg"), (-F.unix_micros("window_start")).alias("t"),
+                    F.col("window_start"), F.col("temperature"))
+    agg = df.groupBy("city", day).agg(
+        F.count(F.lit(1)).alias("windows"), F.max(hot).alias("hot"), F.max(cold).alias("cold")
+    )
+    return agg.select(
+        "city", "day", "windows",
+        F.col("hot.window_start").alias("hottest_window"), F.col("hot.temperature").alias("max_temperature"),
+        F.col("cold.window_start").alias("coldest_window"), F.col("cold.temperature").alias("min_temperature"),
+    )

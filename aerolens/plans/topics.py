@@ -13,6 +13,7 @@ from aerolens.operators import parse, sample, series
 from aerolens.schemas import AIR_TOPIC, WEATHER_TOPIC
 from aerolens.sinks import tables as sink
 from aerolens.sources.tables import read_table
+from aerolens.operators.plan import with_json
 
 RAW_TOPICS = [(WEATHER_TOPIC, "weather_messages"), (AIR_TOPIC, "air_messages")]
 
@@ -114,7 +115,7 @@ def approx_heavy_hitter_cities(spark: SparkSession, base_dir: str, phi: float =
 
 def _decoded_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = _both_raw(spark, base_dir)
-    return msgs.withColumn("doc", F.try_parse_json("value"))
+    return with_json(msgs, "value")
 
 
 def created_at_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,7 +155,7 @@ def payload_key_census(spark: SparkSession, base_dir: str) -> DataFrame:
     df = frames[0]
     for f in frames[1:]:
         df = df.unionByName(f)
-    df = df.withColumn("doc", F.try_parse_json("value"))
+    df = with_json(df, "value")
     doc = Doc(F.col("doc"), F.col("value"))
     objs = df.where(doc.is_object()).select(
         "topic", F.try_variant_get(F.col("doc"), "$", "map<string,variant>").alias("fields")
@@ -194,7 +195,7 @@ def _malformed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         (WEATHER_TOPIC, "weather_messages", parse.weather_malformed),
         (AIR_TOPIC, "air_messages", parse.air_malformed),
     ):
-        msgs = read_table(spark, base_dir, table).withColumn("doc", F.try_parse_json("value"))
+        msgs = with_json(read_table(spark, base_dir, table), "value")
         bad = malformed(Doc(F.col("doc"), F.col("value")))
         frames.append(
             msgs.where(bad).select(

@@ -26,9 +26,11 @@ def weather_summary_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
     from aerolens.functions.payload import Doc
 
-    msgs = read_table(spark, base_dir, "weather_messages")
-    doc = Doc(F.try_parse_json("value"), F.col("value"))
-    with_dt = msgs.withColumn("observed_at", F.timestamp_seconds(doc.integral("$.dt")))
+    from aerolens.operators.plan import fence, with_json
+
+    msgs = with_json(read_table(spark, base_dir, "weather_messages"), "value", "dt_doc")
+    doc = Doc(F.col("dt_doc"), F.col("value"))
+    with_dt = fence(msgs.withColumn("observed_at", F.timestamp_seconds(doc.integral("$.dt"))).drop("dt_doc"))
     rows = parse.weather_rows(with_dt.where(F.col("observed_at").isNotNull()), carry=["observed_at"])
     good = rows.where(F.col("parse_error").isNull())
     out = summarize.weather_summary(good, time_col="observed_at")

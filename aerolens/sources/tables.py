@@ -15,9 +15,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text that every job parses.
+JSON_TABLES = {
+    "weather_messages", "air_messages", "weather_summaries", "air_summaries",
+    "weather_responses", "air_responses",
+}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Batch read of one table under ``base_dir`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
+    """Batch read of one table under ``base_dir`` with its declared schema.
+
+    Tables of JSON text are spread over the cores when the scan has fewer
+    splits than that, since parsing dominates their cost.
+    """
+    from aerolens.operators.plan import spread
+
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(df) if name in JSON_TABLES else df
 
 
 def stream_path(path: str) -> str:
