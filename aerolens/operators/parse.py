@@ -108,11 +108,13 @@ def _coord(doc: Doc, axis: str) -> Column:
     return F.when(~doc.has(path), F.lit(0.0)).otherwise(doc.double(path))
 
 
-def weather_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def weather_rows(messages: DataFrame, carry: Sequence[str] = (), fenced: bool = True) -> DataFrame:
     """Typed weather rows, one per message, sentinels for malformed ones.
 
     Input needs ``seq``, ``value`` and ``ingest_ts``; columns named in
-    ``carry`` are passed through.
+    ``carry`` are passed through. With ``fenced`` (the default) later
+    filters stay above the parse; a caller that never filters the rows or
+    anything derived from them can turn it off so unused fields are pruned.
     """
     source, doc = _with_doc(messages, WEATHER_PATHS)
     bad = weather_malformed(doc)
@@ -127,7 +129,7 @@ def weather_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         .when(doc.has("$.name"), doc.string("$.name"))
         .otherwise(F.lit(UNKNOWN))
     )
-    return fence(source.select(
+    rows = source.select(
         "seq",
         "ingest_ts",
         keep(doc.text_or_default("$.country", UNKNOWN), UNKNOWN).alias("country"),
@@ -146,7 +148,8 @@ def weather_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         F.when(~bad, parse_local_time(doc.string("$.created_at"))).alias("created_at"),
         F.when(bad, snippet(F.col("value"))).alias("parse_error"),
         *carry,
-    ))
+    )
+    return fence(rows) if fenced else rows
 
 
 def air_malformed(doc: Doc) -> Column:
@@ -163,11 +166,11 @@ def air_malformed(doc: Doc) -> Column:
     return ~F.coalesce(ok, F.lit(False))
 
 
-def air_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def air_rows(messages: DataFrame, carry: Sequence[str] = (), fenced: bool = True) -> DataFrame:
     """Typed air rows from the first ``list`` element, sentinels for malformed ones.
 
     Input needs ``seq``, ``value`` and ``ingest_ts``; columns named in
-    ``carry`` are passed through.
+    ``carry`` are passed through. ``fenced`` is as for ``weather_rows``.
     """
     source, doc = _with_doc(messages, AIR_PATHS)
     bad = air_malformed(doc)
@@ -176,7 +179,7 @@ def air_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         return F.when(bad, F.lit(0.0)).otherwise(doc.double(path))
 
     pollutants = ["co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3"]
-    return fence(source.select(
+    rows = source.select(
         "seq",
         "ingest_ts",
         *[measure(f"$.list[0].components.{p}").alias(p) for p in pollutants],
@@ -188,4 +191,5 @@ def air_rows(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         F.when(~bad, doc.text_or_default("$.country", UNKNOWN)).alias("country"),
         F.when(bad, snippet(F.col("value"))).alias("parse_error"),
         *carry,
-    ))
+    )
+    return fence(rows) if fenced else rows

@@ -24,8 +24,13 @@ def air_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def city_window_aqi(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each city's AQI score in each 2-minute ingest window."""
-    return score.window_scores(air_summary(spark, base_dir))
+    """Each city's AQI score in each 2-minute ingest window.
+
+    Nothing filters the parsed rows here, so the parse is left unfenced and
+    Catalyst computes only the four scored pollutants.
+    """
+    rows = parse.air_rows(read_table(spark, base_dir, "air_messages"), fenced=False)
+    return score.window_scores(summarize.air_summary(rows))
 
 
 def _summary_message_pollutants(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,9 +38,9 @@ class SummaryStreamPaths:
 def summary_frame(raw: DataFrame, stream: str, delay_minutes: int) -> DataFrame:
     """Watermarked window summaries of a raw topic stream."""
     if stream == WEATHER:
-        rows = parse.weather_rows(raw).withWatermark("ingest_ts", f"{delay_minutes} minutes")
+        rows = parse.weather_rows(raw, fenced=False).withWatermark("ingest_ts", f"{delay_minutes} minutes")
         return summarize.weather_summary(rows).select(*summarize.WEATHER_SUMMARY_COLUMNS)
-    rows = parse.air_rows(raw).withWatermark("ingest_ts", f"{delay_minutes} minutes")
+    rows = parse.air_rows(raw, fenced=False).withWatermark("ingest_ts", f"{delay_minutes} minutes")
     return summarize.air_summary(rows).select(*summarize.AIR_SUMMARY_COLUMNS)
 
 
