@@ -119,25 +119,37 @@ def provider_category_agreement(spark: SparkSession, base_dir: str) -> DataFrame
 def pm25_outliers(spark: SparkSession, base_dir: str, z: float = 5.0) -> DataFrame:
     """Raw PM2.5 readings far from their city's median by a robust z-score.
 
-    Medians are exact. Their state per city is a map of distinct values to
-    counts, which the two-decimal readings keep small even for a hot city.
+    Median and median absolute deviation are exact. Both come from one
+    histogram of readings per (city, value): two-decimal readings keep it
+    small, and a hot city is spread over its values instead of landing in
+    one reducer. Readings are then compared with their city's statistics
+    through a join that adaptive execution broadcasts when it is small.
     """
+    from aerolens.operators.quantiles import histogram, median_from_histogram
+
     rows = _good_air_rows(spark, base_dir).where(F.col("pm2_5").isNotNull()).select("seq", "city", "pm2_5")
-    med = rows.groupBy("city").agg(F.median("pm2_5").alias("med"))
-    dev = rows.join(med, on="city", how="inner").withColumn("dev", F.abs(F.col("pm2_5") - F.col("med")))
-    mad = dev.groupBy("city").agg(F.median("dev").alias("mad"))
-    scored = dev.join(mad, on="city", how="inner")
+    hist = histogram(rows, ["city"], "pm2_5").checkpoint()
+    med = median_from_histogram(hist, ["city"], "pm2_5", "med")
+    dev_hist = (
+        hist.join(med, on="city", how="inner")
+        .groupBy("city", F.abs(F.col("pm2_5") - F.col("med")).alias("dev"))
+        .agg(F.sum("count").alias("count"))
+    )
+    mad = median_from_histogram(dev_hist, ["city"], "dev", "mad")
+    stats = med.join(mad, on="city", how="inner").where(F.col("mad") > 0)
     scale = F.lit(1.4826) * F.col("mad")
-    out = scored.where((F.col("mad") > 0) & (F.col("dev") > F.lit(z) * scale))
+    scored = rows.join(stats, on="city", how="inner")
+    out = scored.where(F.abs(F.col("pm2_5") - F.col("med")) > F.lit(z) * scale)
     return out.select("seq", "city", "pm2_5", "med", "mad", ((F.col("pm2_5") - F.col("med")) / scale).alias("score"))
 
 
-def approx_pm25_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_pm25_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate PM2.5 median, 90th and 99th percentiles per city and UTC day.
 
-    ``percentile_approx`` keeps a bounded quantile sketch per group; with
-    ``accuracy`` 10,000 the rank error is at most n / 10,000, and groups
-    below that size are answered exactly.
+    ``percentile_approx`` keeps a quantile sketch of bounded size per group
+    and task; with ``accuracy`` 1,000 the rank error stays within n / 1,000,
+    below the one-percent bound, and groups of fewer than 1,000 values are
+    answered exactly.
     """
     from aerolens.functions.clock import utc_date
 
