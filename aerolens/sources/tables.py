@@ -45,17 +45,33 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
+
+
 def stream_table(
     spark: SparkSession,
     base_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of one table: every new file becomes input."""
+    """Streaming read of one table: every new file becomes input.
+
+    A table stored as one file arrives as one split per micro-batch, so its
+    JSON rows are spread over the cores before parsing; a folder of many
+    files is read as it is.
+    """
+    path = table_path(base_dir, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(table_path(base_dir, name)))
+    df = reader.parquet(stream_path(path))
+    if name in JSON_TABLES and _is_single_file(spark, path):
+        return df.repartition(spark.sparkContext.defaultParallelism)
+    return df
 
 
 def stream_folder(
