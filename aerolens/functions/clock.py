@@ -50,10 +50,6 @@ def utc_hour(ts: Column) -> Column:
     return floor_to(ts, 3600)
 
 
-def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds)
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds as a double, microseconds as the fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_SECOND))

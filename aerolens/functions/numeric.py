@@ -27,13 +27,3 @@ def narrow(x: Column) -> Column:
 def trunc_int(x: Column) -> Column:
     """Truncate toward zero into an int; out-of-range values give NULL."""
     return x.try_cast("int")
-
-
-def mean_round2(x: Column, n: Column) -> Column:
-    """Sum of 32-bit narrowed values over ``n`` rows, rounded by ``round2``."""
-    return round2(F.sum(narrow(x)) / n)
-
-
-def mean_trunc(x: Column, n: Column) -> Column:
-    """Integer mean truncated toward zero."""
-    return trunc_int(F.sum(x) / n)
