@@ -41,8 +41,10 @@ def city_daily_air_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 def country_window_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per country and window: cities reporting, readings, mean and worst score."""
     df = _scored(spark, base_dir).where(F.col("city").isNotNull() & F.col("country").isNotNull())
+    # A city has one summary row per window, so counting rows counts
+    # distinct cities without the extra shuffle of a distinct aggregate.
     return df.groupBy("country", "window_start").agg(
-        F.countDistinct("city").alias("cities"),
+        F.count("city").alias("cities"),
         F.sum("n").alias("readings"),
         F.avg("score").alias("mean_aqi"),
         F.max("score").alias("max_aqi"),
