@@ -26,16 +26,26 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+# Probe results that only say whether a key is there, or that a value is
+# not of the one type asked for.
+PRESENT = "present"
+OTHER = "other"
+
+
 def kind_of(node: Column) -> Column:
-    """Classify a VARIANT node: missing (SQL NULL), JSON null, or its type."""
-    schema = F.schema_of_variant(node)
+    """Classify a VARIANT node: missing (SQL NULL), JSON null, or its type.
+
+    The type is read from the first character of the node's JSON text,
+    which is cheap for the leaf values this is used on.
+    """
+    first = F.substring(F.to_json(node), 1, 1)
     return (
         F.when(node.isNull(), F.lit(MISSING))
-        .when(schema == "VOID", F.lit(NULL))
-        .when(schema.startswith("OBJECT"), F.lit(OBJECT))
-        .when(schema.startswith("ARRAY"), F.lit(ARRAY))
-        .when(schema == "STRING", F.lit(STRING))
-        .when(schema == "BOOLEAN", F.lit(BOOLEAN))
+        .when(first == '"', F.lit(STRING))
+        .when(first == "n", F.lit(NULL))
+        .when(first == "{", F.lit(OBJECT))
+        .when(first == "[", F.lit(ARRAY))
+        .when(first.isin("t", "f"), F.lit(BOOLEAN))
         .otherwise(F.lit(NUMBER))
     )
 
@@ -70,7 +80,7 @@ class Doc:
         """
         if self.text is not None:
             return self.doc.isNotNull() & self.text.rlike(r"^\s*\{")
-        return self.doc.isNotNull() & F.schema_of_variant(self.doc).startswith("OBJECT")
+        return F.try_variant_get(self.doc, "$", "struct<>").isNotNull()
 
     def double(self, path: str) -> Column:
         return F.try_variant_get(self.doc, path, "double")
@@ -92,16 +102,34 @@ class Doc:
         return F.when(~self.has(path), F.lit(default)).otherwise(self.string(path))
 
 
-def with_kinds(df: DataFrame, doc_col: str, text_col: str | None, paths: list[str]) -> tuple[DataFrame, Doc]:
-    """Add one column per path holding its kind, and a ``Doc`` that reads
-    kinds from those columns.
+def probe(doc: Column, path: str, how: str) -> Column:
+    """The kind of ``path`` as far as a rule needs it.
+
+    ``"object"`` gives object, missing or other (an empty-struct cast
+    succeeds only on objects and reads none of their fields); ``"leaf"``
+    gives the full kind of a scalar; ``"present"`` only tells present from
+    missing.
+    """
+    node = F.try_variant_get(doc, path, "variant")
+    if how == "object":
+        is_object = F.try_variant_get(doc, path, "struct<>").isNotNull()
+        return F.when(node.isNull(), F.lit(MISSING)).when(is_object, F.lit(OBJECT)).otherwise(F.lit(OTHER))
+    if how == "leaf":
+        return kind_of(node)
+    return F.when(node.isNull(), F.lit(MISSING)).otherwise(F.lit(PRESENT))
+
+
+def with_kinds(
+    df: DataFrame, doc_col: str, text_col: str | None, paths: dict[str, str]
+) -> tuple[DataFrame, Doc]:
+    """Add one column per path holding its probed kind (see ``probe``), and
+    a ``Doc`` that reads kinds from those columns.
 
     Each kind is then derived once per record however often the rules
     consult it; Catalyst does not merge a non-trivial column into a
     projection that references it several times.
     """
     names = {p: f"__kind_{i}" for i, p in enumerate(paths)}
-    plain = Doc(F.col(doc_col))
-    out = df.select("*", *[plain.kind(p).alias(n) for p, n in names.items()])
+    out = df.select("*", *[probe(F.col(doc_col), p, paths[p]).alias(names[p]) for p in paths])
     text = F.col(text_col) if text_col else None
     return out, Doc(F.col(doc_col), text, names)

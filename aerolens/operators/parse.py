@@ -52,18 +52,22 @@ def _absent_or(kind: Column, *allowed: str) -> Column:
     return kind.isin(MISSING, *allowed)
 
 
-WEATHER_PATHS = [
-    "$.main", "$.wind", "$.clouds", "$.coord", "$.main.temp", "$.main.feels_like", "$.wind.speed",
-    "$.main.humidity", "$.main.pressure", "$.clouds.all", "$.visibility", "$.city", "$.name",
-    "$.country", "$.state", "$.neighbourhood", "$.coord.lat", "$.coord.lon",
-]
-AIR_PATHS = [
-    "$.list", "$.list[0]", "$.coord", "$.list[0].components", "$.list[0].main", "$.coord.lat",
-    "$.coord.lon", "$.city", "$.country",
-]
-
-
-def _with_doc(df: DataFrame, paths: list[str]) -> tuple[DataFrame, Doc]:
+# Paths the rules consult, with how much of their kind each rule needs.
+WEATHER_PATHS = {
+    "$.main": "object", "$.wind": "object", "$.clouds": "object", "$.coord": "object",
+    "$.main.temp": "leaf", "$.main.feels_like": "leaf", "$.wind.speed": "leaf",
+    "$.main.humidity": "leaf", "$.main.pressure": "leaf", "$.clouds.all": "leaf", "$.visibility": "leaf",
+    "$.city": "present", "$.name": "present", "$.country": "present", "$.state": "present",
+    "$.neighbourhood": "present", "$.coord.lat": "present", "$.coord.lon": "present",
+}
+AIR_PATHS = {
+    "$.list": "present", "$.list[0]": "object", "$.coord": "object", "$.list[0].components": "object",
+    "$.list[0].main": "object", "$.coord.lat": "present", "$.coord.lon": "present",
+    "$.city": "present", "$.country": "present",
+}
+
+
+def _with_doc(df: DataFrame, paths: dict[str, str]) -> tuple[DataFrame, Doc]:
     parsed = df.withColumn(_DOC, F.try_parse_json(F.col("value")))
     return with_kinds(parsed, _DOC, "value", paths)
 
@@ -154,11 +158,11 @@ def weather_rows(messages: DataFrame, carry: Sequence[str] = (), fenced: bool =
 
 def air_malformed(doc: Doc) -> Column:
     """True when an air record cannot be read."""
-    list_kind = doc.kind("$.list")
-    first_kind = doc.kind("$.list[0]")
+    # A list element 0 resolves only inside an array, so an object there
+    # means the list is an array whose first element is an object.
     ok = (
         doc.is_object()
-        & ((list_kind == MISSING) | ((list_kind == "array") & (first_kind == OBJECT)))
+        & (~doc.has("$.list") | (doc.kind("$.list[0]") == OBJECT))
         & _absent_or(doc.kind("$.coord"), OBJECT)
         & _absent_or(doc.kind("$.list[0].components"), OBJECT)
         & _absent_or(doc.kind("$.list[0].main"), OBJECT)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerolens.config import output_path
 from aerolens.functions.clock import LOCAL_TIME_PATTERN, seconds_between, utc_date, window_start
-from aerolens.functions.payload import NUMBER, STRING, Doc, kind_of
+from aerolens.functions.payload import STRING, Doc
 from aerolens.operators import parse, sample, series
 from aerolens.schemas import AIR_TOPIC, WEATHER_TOPIC
 from aerolens.sinks import tables as sink
@@ -164,7 +164,7 @@ def payload_key_census(spark: SparkSession, base_dir: str) -> DataFrame:
     entries = objs.select("topic", F.explode("fields").alias("key_name", "v"))
     per_key = entries.groupBy("topic", "key_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(kind_of(F.col("v")) == "null", 1).otherwise(0)).cast("long").alias("nulls"),
+        F.sum(F.when(F.is_variant_null(F.col("v")), 1).otherwise(0)).cast("long").alias("nulls"),
     )
     return per_key.join(objects, on="topic", how="inner").select("topic", "key_name", "rows", "nulls", "objects")
 
