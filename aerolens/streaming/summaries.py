@@ -35,13 +35,30 @@ class SummaryStreamPaths:
     metrics: str
 
 
-def summary_frame(raw: DataFrame, stream: str, delay_minutes: int) -> DataFrame:
-    """Watermarked window summaries of a raw topic stream."""
+INGEST_CLOCK = "ingest"
+PROCESSING_CLOCK = "processing"
+
+
+def summary_frame(raw: DataFrame, stream: str, delay_minutes: int, clock: str = INGEST_CLOCK) -> DataFrame:
+    """Watermarked window summaries of a raw topic stream.
+
+    Windows follow the record's ingest time by default. With the
+    processing clock they follow the time each micro-batch runs, so a
+    backlog lands in the current window; the watermark then only holds a
+    window open for ``delay_minutes`` of wall time.
+    """
+    if stream == WEATHER:
+        rows = parse.weather_rows(raw, fenced=False)
+    else:
+        rows = parse.air_rows(raw, fenced=False)
+    time_col = "ingest_ts"
+    if clock == PROCESSING_CLOCK:
+        time_col = "processed_at"
+        rows = rows.withColumn(time_col, F.current_timestamp())
+    rows = rows.withWatermark(time_col, f"{delay_minutes} minutes")
     if stream == WEATHER:
-        rows = parse.weather_rows(raw, fenced=False).withWatermark("ingest_ts", f"{delay_minutes} minutes")
-        return summarize.weather_summary(rows).select(*summarize.WEATHER_SUMMARY_COLUMNS)
-    rows = parse.air_rows(raw, fenced=False).withWatermark("ingest_ts", f"{delay_minutes} minutes")
-    return summarize.air_summary(rows).select(*summarize.AIR_SUMMARY_COLUMNS)
+        return summarize.weather_summary(rows, time_col=time_col).select(*summarize.WEATHER_SUMMARY_COLUMNS)
+    return summarize.air_summary(rows, time_col=time_col).select(*summarize.AIR_SUMMARY_COLUMNS)
 
 
 def start_summary_stream(
@@ -50,9 +67,10 @@ def start_summary_stream(
     paths: SummaryStreamPaths,
     delay_minutes: int = 10,
     available_now: bool = True,
+    clock: str = INGEST_CLOCK,
 ) -> StreamingQuery:
     """Start the summary stream of one topic; returns the running query."""
-    summaries = summary_frame(raw, stream, delay_minutes)
+    summaries = summary_frame(raw, stream, delay_minutes, clock)
     encode = serving.encode_weather if stream == WEATHER else serving.encode_air
 
     def publish(batch: DataFrame, batch_id: int) -> None:

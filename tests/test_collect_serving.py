@@ -166,3 +166,19 @@ def test_stream_matches_batch_on_closed_windows(spark, small_dir):
         assert batch[(r.city, r.window_start)] == tuple(r)
     closed = [k for k in batch if k[1] + dt.timedelta(minutes=12) <= newest]
     assert {(r.city, r.window_start) for r in streamed} >= set(closed)
+
+
+def test_processing_clock_windows_follow_run_time(spark, tmp_path):
+    from aerolens.streaming.summaries import summary_frame
+
+    root = str(tmp_path)
+    land = f"{root}/land"
+    old = dt.datetime(2020, 1, 1, tzinfo=UTC)
+    spark.createDataFrame([(1, "a", _air("a", 4), old), (2, "a", _air("a", 6), old)], ENVELOPE).write.parquet(land)
+    frame = summary_frame(stream_folder(spark, land, ENVELOPE), "air", 0, clock="processing")
+    q = frame.writeStream.format("memory").queryName("proc_clock").outputMode("append").trigger(availableNow=True).start()
+    q.awaitTermination()
+    # The only window is still open at the end of the run, so nothing is emitted,
+    # and the 2020 ingest time played no part in windowing.
+    assert spark.table("proc_clock").count() == 0
+    assert q.lastProgress["eventTime"]["watermark"] > "2026"
