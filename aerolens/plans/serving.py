@@ -187,27 +187,36 @@ UPSERT_SCHEMA = (
 )
 
 
-def aqi_window_upsert(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep scored city windows current as raw air messages arrive.
+WINDOW_UPSERT_COLUMNS = ["city", "window_start", "window_end", "n", "pm2_5", "pm10", "no2", "o3", "aqi", "country"]
+
+
+def upsert_scored_windows(spark: SparkSession, raw_stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Merge scored city windows of a raw air stream into ``table``.
 
     The window aggregation runs in update mode: each micro-batch emits the
     windows it touched, recomputed from the state kept for them, and the
     batch is merged into the table by (city, window_start), rewriting only
     the day partitions it touches. Late rows restate their window instead
-    of adding a row.
+    of adding a row. Without a watermark the state keeps every window; use
+    the RocksDB state store for large key counts.
     """
-    path = output_path(spark, base_dir, "serving", "aqi_windows_current")
-    checkpoint = output_path(spark, base_dir, "_checkpoints", "aqi_window_upsert")
-    stream = stream_table(spark, base_dir, "air_messages", max_files_per_trigger)
-    updates = serving.air_window_serving(summarize.air_summary(parse.air_rows(stream)))
-    cols = ["city", "window_start", "window_end", "n", "pm2_5", "pm10", "no2", "o3", "aqi", "country"]
+    updates = serving.air_window_serving(summarize.air_summary(parse.air_rows(raw_stream, fenced=False)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*cols).withColumn("day", utc_date(F.col("window_start")))
-        sink.upsert(spark, rows, path, ["city", "window_start"], "day", UPSERT_SCHEMA)
+        rows = batch.select(*WINDOW_UPSERT_COLUMNS).withColumn("day", utc_date(F.col("window_start")))
+        sink.upsert(spark, rows, table, ["city", "window_start"], "day", UPSERT_SCHEMA)
 
     drain(updates, checkpoint, merge, output_mode="update")
-    return sink.read_or_empty(spark, path, UPSERT_SCHEMA).select(*cols)
+    return sink.read_or_empty(spark, table, UPSERT_SCHEMA).select(*WINDOW_UPSERT_COLUMNS)
+
+
+def aqi_window_upsert(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a serving table of scored city windows current as raw air
+    messages arrive, restating windows when late rows land."""
+    table = output_path(spark, base_dir, "serving", "aqi_windows_current")
+    checkpoint = output_path(spark, base_dir, "_checkpoints", "aqi_window_upsert")
+    stream = stream_table(spark, base_dir, "air_messages", max_files_per_trigger)
+    return upsert_scored_windows(spark, stream, table, checkpoint)
 
 
 def summary_publish(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -182,3 +182,24 @@ def test_processing_clock_windows_follow_run_time(spark, tmp_path):
     # and the 2020 ingest time played no part in windowing.
     assert spark.table("proc_clock").count() == 0
     assert q.lastProgress["eventTime"]["watermark"] > "2026"
+
+
+def test_upsert_restates_windows_across_deliveries(spark, small_dir, tmp_path):
+    from aerolens.plans.serving import upsert_scored_windows
+    from aerolens.sources.tables import read_table
+
+    msgs = read_table(spark, small_dir, "air_messages")
+    split = msgs.select(F.expr("percentile_disc(0.6) within group (order by seq)")).first()[0]
+    land, table, ckpt = f"{tmp_path}/land", f"{tmp_path}/table", f"{tmp_path}/ckpt"
+    msgs.where(F.col("seq") < split).write.mode("append").parquet(land)
+    first = upsert_scored_windows(spark, stream_folder(spark, land, ENVELOPE), table, ckpt).collect()
+    msgs.where(F.col("seq") >= split).write.mode("append").parquet(land)
+    final = upsert_scored_windows(spark, stream_folder(spark, land, ENVELOPE), table, ckpt).collect()
+    full = {
+        (r.city, r.window_start): (r.n, r.pm2_5, r.aqi, r.country)
+        for r in serving.air_quality_end_to_end(spark, small_dir).collect()
+    }
+    got = {(r.city, r.window_start): (r.n, r.pm2_5, r.aqi, r.country) for r in final}
+    assert len(final) == len(got)
+    assert got == full
+    assert len(first) < len(final)
