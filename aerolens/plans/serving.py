@@ -168,11 +168,21 @@ def air_summary_backfill(
         msgs = msgs.where(day < F.lit(date_to))
     windows = _air_window_rows(parse.air_rows(msgs)).withColumn("day", utc_date(F.col("window_start")))
     path = output_path(spark, base_dir, "serving", "aqi_backfill")
-    sink.replace_partitions(
-        windows.select("day", "city", "window_start", "window_end", "n", "pm2_5", "pm10", "no2", "o3", "aqi"),
-        path,
-        ["day"],
+    columns = ["city", "window_start", "window_end", "n", "pm2_5", "pm10", "no2", "o3", "aqi"]
+    fresh = windows.select(*columns, "day").checkpoint()
+    existing = (
+        [r[0] for r in spark.read.parquet(path).select("day").distinct().collect()]
+        if sink.table_exists(spark, path)
+        else []
     )
+    sink.replace_partitions(fresh, path, ["day"])
+    written = {r[0] for r in fresh.select("day").distinct().collect()}
+    emptied = [
+        d for d in existing
+        if d not in written and (date_from is None or d >= date_from) and (date_to is None or d < date_to)
+    ]
+    if emptied:
+        sink.empty_partitions(spark, path, fresh.schema, "day", emptied)
     table = spark.read.parquet(path)
     if date_from is not None:
         table = table.where(F.col("day") >= F.lit(date_from))

@@ -105,3 +105,34 @@ def upsert(
     merged = both.groupBy(*[F.col(k) for k in key]).agg(winner.alias("__row")).select("__row.*")
     merged = merged.checkpoint()
     replace_partitions(merged, path, [partition_col])
+
+
+def empty_partitions(spark: SparkSession, path: str, schema, partition_col: str, values) -> None:
+    """Replace the given partitions of the Parquet table at ``path`` with no
+    rows, through Spark SQL's static-partition overwrite.
+
+    The table is registered as an external table for the statement and
+    unregistered afterwards; its data stays where it is.
+    """
+    import uuid
+
+    name = f"aerolens_partitions_{uuid.uuid4().hex[:12]}"
+    view = f"{name}_empty"
+    fields = [f for f in schema.fields if f.name != partition_col]
+    part = next(f for f in schema.fields if f.name == partition_col)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*fields, part])
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
+    )
+    try:
+        from pyspark.sql.types import StructType
+
+        spark.createDataFrame([], StructType(fields)).createOrReplaceTempView(view)
+        cols = ", ".join(f"`{f.name}`" for f in fields)
+        for value in values:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = '{value}') SELECT {cols} FROM {view}"
+            )
+    finally:
+        spark.sql(f"DROP VIEW IF EXISTS {view}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
