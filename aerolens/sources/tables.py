@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     from aerolens.operators.plan import spread
 
     df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
-    return spread(df) if name in JSON_TABLES else df
+    return spread(df, df.columns[0]) if name in JSON_TABLES else df
 
 
 def stream_path(path: str) -> str:
@@ -70,7 +70,7 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(stream_path(path))
     if name in JSON_TABLES and _is_single_file(spark, path):
-        return df.repartition(spark.sparkContext.defaultParallelism)
+        return df.repartition(spark.sparkContext.defaultParallelism, df.columns[0])
     return df
 
 
