@@ -3,7 +3,6 @@ stream-versus-batch agreement."""
 
 import datetime as dt
 import json
-from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest

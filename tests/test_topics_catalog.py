@@ -2,8 +2,6 @@
 the small and the odd tables."""
 
 import datetime as dt
-import json
-import math
 import re
 from collections import Counter, defaultdict
 
