@@ -247,3 +247,61 @@ def city_weather_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("hot.window_start").alias("hottest_window"), F.col("hot.temperature").alias("max_temperature"),
         F.col("cold.window_start").alias("coldest_window"), F.col("cold.temperature").alias("min_temperature"),
     )
+
+
+# --- The same rollups stated in DuckDB SQL over the air summary statement. ---
+
+_SQL_SCORED = f"""
+SELECT *, {aqi_fn.sql_aqi_score("pm2_5", "pm10", "no2", "o3")} AS score,
+       CAST(window_start AS DATE) AS day
+FROM ({air.AIR_SUMMARY_SQL})
+"""
+
+_SQL_BAND = (
+    "CASE WHEN score IS NULL THEN 'unknown' WHEN score <= 50 THEN 'good' WHEN score <= 100 THEN 'moderate' "
+    "WHEN score <= 150 THEN 'unhealthy_sensitive' WHEN score <= 200 THEN 'unhealthy' "
+    "WHEN score <= 300 THEN 'very_unhealthy' ELSE 'hazardous' END"
+)
+
+# Daily air rollup per city, in DuckDB SQL.
+CITY_DAILY_AIR_SQL = f"""
+SELECT city, day, count(*) AS windows, sum(n) AS readings, avg(score) AS mean_aqi, max(score) AS max_aqi,
+       avg(pm2_5) AS mean_pm2_5, max(pm2_5) AS max_pm2_5
+FROM ({_SQL_SCORED}) WHERE city IS NOT NULL GROUP BY city, day
+"""
+
+# Per country and window: cities, readings, mean and worst score, in DuckDB SQL.
+COUNTRY_WINDOW_SQL = f"""
+SELECT country, window_start, count(DISTINCT city) AS cities, sum(n) AS readings,
+       avg(score) AS mean_aqi, max(score) AS max_aqi
+FROM ({_SQL_SCORED}) WHERE city IS NOT NULL AND country IS NOT NULL GROUP BY country, window_start
+"""
+
+# City windows per day and band with their share, in DuckDB SQL.
+BAND_COUNTS_SQL = f"""
+SELECT day, band, count(*) AS windows, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+FROM (SELECT day, {_SQL_BAND} AS band FROM ({_SQL_SCORED}) WHERE city IS NOT NULL)
+GROUP BY day, band
+"""
+
+# Top-10 cities per day by worst window score, in DuckDB SQL.
+WORST_CITIES_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, city, max_aqi FROM (
+  SELECT day, city, max_aqi, row_number() OVER (PARTITION BY day ORDER BY max_aqi DESC, city) AS rank
+  FROM (SELECT day, city, max(score) AS max_aqi FROM ({_SQL_SCORED})
+        WHERE city IS NOT NULL AND score IS NOT NULL GROUP BY day, city))
+WHERE rank <= 10
+"""
+
+# Nearest-rank median and 90th percentile per country and day, in DuckDB SQL.
+COUNTRY_PERCENTILES_SQL = f"""
+WITH s AS (
+  SELECT country, day, score,
+         row_number() OVER (PARTITION BY country, day ORDER BY score) AS r,
+         count(*) OVER (PARTITION BY country, day) AS scores
+  FROM ({_SQL_SCORED}) WHERE city IS NOT NULL AND country IS NOT NULL AND score IS NOT NULL)
+SELECT country, day, max(scores) AS scores,
+       max(score) FILTER (WHERE r = (scores + 1) // 2) AS p50,
+       max(score) FILTER (WHERE r = (9 * scores + 9) // 10) AS p90
+FROM s GROUP BY country, day
+"""

@@ -127,3 +127,41 @@ s AS (SELECT key, ingest_ts, sum(new) OVER (PARTITION BY key ORDER BY ingest_ts
 SELECT key, min(ingest_ts) AS session_start, max(ingest_ts) + INTERVAL 10 MINUTE AS session_end, count(*) AS rows
 FROM s GROUP BY key, sid
 """
+
+
+# --- Series jobs stated in DuckDB SQL over the air summary statement. ---
+
+_SQL_SCORED = f"""
+SELECT city, window_start, window_end,
+       {aqi_fn.sql_aqi_score("pm2_5", "pm10", "no2", "o3")} AS score,
+       epoch_us(window_start) // 120000000 AS idx
+FROM ({air.AIR_SUMMARY_SQL}) WHERE city IS NOT NULL
+"""
+
+# Five-window moving average of scores per city, in DuckDB SQL.
+MOVING_AVERAGE_SQL = f"""
+SELECT city, window_start, score AS aqi,
+       avg(score) OVER w AS moving_aqi, CAST(count(score) OVER w AS INTEGER) AS frame_scores
+FROM ({_SQL_SCORED})
+WINDOW w AS (PARTITION BY city ORDER BY window_start ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+# Runs of consecutive windows scoring above 100, in DuckDB SQL.
+EXCEEDANCE_STREAKS_SQL = f"""
+WITH e AS (
+  SELECT *, idx - row_number() OVER (PARTITION BY city ORDER BY window_start) AS run
+  FROM ({_SQL_SCORED}) WHERE score > 100)
+SELECT city, min(window_start) AS streak_start, max(window_end) AS streak_end, count(*) AS windows,
+       max(score) AS peak_aqi
+FROM e GROUP BY city, run
+"""
+
+# Holes of at least 30 windows in each city's air windows, in DuckDB SQL.
+READING_GAPS_SQL = f"""
+WITH g AS (
+  SELECT city, window_start, idx, lag(idx) OVER (PARTITION BY city ORDER BY window_start) AS prev_idx
+  FROM ({_SQL_SCORED}))
+SELECT city, make_timestamp((prev_idx + 1) * 120000000) AS gap_start, window_start AS gap_end,
+       idx - prev_idx - 1 AS missing_windows
+FROM g WHERE idx - prev_idx - 1 >= 30
+"""
