@@ -203,7 +203,8 @@ SELECT seq, ingest_ts,
   CASE WHEN bad THEN NULL WHEN json_type(value, '$.city') IS NULL THEN 'Unknown'
        ELSE json_extract_string(value, '$.city') END AS city,
   CASE WHEN bad THEN NULL WHEN json_type(value, '$.country') IS NULL THEN 'Unknown'
-       ELSE json_extract_string(value, '$.country') END AS country
+       ELSE json_extract_string(value, '$.country') END AS country,
+  CASE WHEN bad THEN substr(value, 1, 100) END AS parse_error
 FROM flagged
 """
 
@@ -259,3 +260,57 @@ SELECT seq,
   {aqi_fn.sql_sub_index(f"(o3 * {aqi_fn.MOLAR_VOLUME!r} / {float(aqi_fn.O3_WEIGHT)!r})", aqi_fn.O3_BANDS)} AS o3_index
 FROM p
 """
+
+
+def _sql_air_summary(keys: str) -> str:
+    """The air summary statement grouped by ``keys`` besides the window."""
+    attrs = [
+        "arg_max(lat, seq) FILTER (WHERE lat IS NOT NULL AND lat <> 0) AS lat",
+        "arg_max(lon, seq) FILTER (WHERE lon IS NOT NULL AND lon <> 0) AS lon",
+        "arg_max(created_at, seq) FILTER (WHERE created_at IS NOT NULL) AS created_at",
+    ]
+    return f"""
+WITH rows AS ({AIR_ROWS_SQL})
+SELECT make_timestamp((epoch_us(ingest_ts) // 120000000) * 120000000) AS window_start,
+       make_timestamp((epoch_us(ingest_ts) // 120000000) * 120000000 + 120000000) AS window_end,
+       {keys}, count(*) AS n,
+       {", ".join(_SQL_MEAN.format(c=c) for c in ("co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3", "aqi"))},
+       {", ".join(attrs)}
+FROM rows GROUP BY 1, 2, {keys}
+"""
+
+
+# Air summary per city, country and window, in DuckDB SQL.
+AIR_SUMMARY_BY_CITY_COUNTRY_SQL = _sql_air_summary("city, country")
+
+# Provider category against the band of each reading's own score, in DuckDB SQL.
+PROVIDER_AGREEMENT_SQL = f"""
+WITH r AS (
+  SELECT aqi, {aqi_fn.sql_aqi_score("pm2_5", "pm10", "no2", "o3")} AS score
+  FROM ({AIR_ROWS_SQL}) WHERE parse_error IS NULL)
+SELECT CASE WHEN aqi = floor(aqi) THEN CAST(aqi AS INTEGER) END AS provider,
+       CASE WHEN score IS NULL THEN NULL WHEN score <= 50 THEN 1 WHEN score <= 100 THEN 2 WHEN score <= 150 THEN 3
+            WHEN score <= 200 THEN 4 WHEN score <= 300 THEN 5 ELSE 6 END AS band,
+       count(*) AS rows
+FROM r GROUP BY 1, 2
+"""
+
+# Ten-minute PM2.5 windows sliding every two minutes, in DuckDB SQL.
+SLIDING_MEAN_SQL = f"""
+WITH r AS (SELECT city, pm2_5, epoch_us(ingest_ts) // 120000000 AS idx FROM ({AIR_ROWS_SQL}) WHERE city IS NOT NULL),
+w AS (SELECT city, pm2_5, idx - k AS start_idx FROM r, range(5) t(k))
+SELECT city, make_timestamp(start_idx * 120000000) AS window_start,
+       make_timestamp(start_idx * 120000000 + 600000000) AS window_end,
+       count(*) AS n, count(pm2_5) AS with_pm, avg(pm2_5) AS mean_pm2_5, max(pm2_5) AS max_pm2_5
+FROM w GROUP BY city, start_idx
+"""
+
+# Robust z-score outliers of PM2.5 per city (z = 5), in DuckDB SQL.
+PM25_OUTLIERS_SQL = f"""
+WITH r AS (SELECT seq, city, pm2_5 FROM ({AIR_ROWS_SQL}) WHERE city IS NOT NULL AND pm2_5 IS NOT NULL),
+m AS (SELECT city, quantile_cont(pm2_5, 0.5) AS med FROM r GROUP BY city),
+d AS (SELECT r.city, quantile_cont(abs(r.pm2_5 - m.med), 0.5) AS mad FROM r JOIN m USING (city) GROUP BY r.city)
+SELECT r.seq, r.city, r.pm2_5, m.med, d.mad, (r.pm2_5 - m.med) / (1.4826 * d.mad) AS score
+FROM r JOIN m USING (city) JOIN d USING (city)
+WHERE d.mad > 0 AND abs(r.pm2_5 - m.med) > 5 * 1.4826 * d.mad
+"""

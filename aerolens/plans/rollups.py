@@ -305,3 +305,19 @@ SELECT country, day, max(scores) AS scores,
        max(score) FILTER (WHERE r = (9 * scores + 9) // 10) AS p90
 FROM s GROUP BY country, day
 """
+
+# The pollutant driving each city window's score, in DuckDB SQL.
+DOMINANT_SQL = f"""
+WITH i AS (
+  SELECT city, window_start,
+    {aqi_fn.sql_sub_index("pm2_5", aqi_fn.PM25_BANDS)} AS a,
+    {aqi_fn.sql_sub_index("pm10", aqi_fn.PM10_BANDS)} AS b,
+    {aqi_fn.sql_sub_index(f"(no2 * {aqi_fn.MOLAR_VOLUME!r} / {float(aqi_fn.NO2_WEIGHT)!r})", aqi_fn.NO2_BANDS)} AS c,
+    {aqi_fn.sql_sub_index(f"(o3 * {aqi_fn.MOLAR_VOLUME!r} / {float(aqi_fn.O3_WEIGHT)!r})", aqi_fn.O3_BANDS)} AS d
+  FROM ({air.AIR_SUMMARY_SQL}))
+SELECT city, window_start,
+  CASE WHEN greatest(a, b, c, d) IS NULL THEN NULL WHEN a = greatest(a, b, c, d) THEN 'pm2_5'
+       WHEN b = greatest(a, b, c, d) THEN 'pm10' WHEN c = greatest(a, b, c, d) THEN 'no2' ELSE 'o3' END AS dominant,
+  greatest(a, b, c, d) AS aqi
+FROM i
+"""

@@ -165,3 +165,16 @@ SELECT city, make_timestamp((prev_idx + 1) * 120000000) AS gap_start, window_sta
        idx - prev_idx - 1 AS missing_windows
 FROM g WHERE idx - prev_idx - 1 >= 30
 """
+
+# Band changes between consecutive scored windows per city, in DuckDB SQL.
+BAND_TRANSITIONS_SQL = f"""
+WITH b AS (
+  SELECT city, window_start, idx,
+    CASE WHEN score <= 50 THEN 'good' WHEN score <= 100 THEN 'moderate' WHEN score <= 150 THEN 'unhealthy_sensitive'
+         WHEN score <= 200 THEN 'unhealthy' WHEN score <= 300 THEN 'very_unhealthy' ELSE 'hazardous' END AS band
+  FROM ({_SQL_SCORED}) WHERE score IS NOT NULL),
+l AS (SELECT *, lag(band) OVER w AS from_band, lag(idx) OVER w AS prev_idx FROM b
+      WINDOW w AS (PARTITION BY city ORDER BY window_start))
+SELECT city, window_start, from_band, band AS to_band, idx - prev_idx AS gap_windows
+FROM l WHERE from_band IS NOT NULL AND from_band <> band
+"""
