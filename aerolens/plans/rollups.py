@@ -321,3 +321,47 @@ SELECT city, window_start,
   greatest(a, b, c, d) AS aqi
 FROM i
 """
+
+_SQL_WEATHER = weather.WEATHER_SUMMARY_SQL
+
+# Weather and air summaries of the same city and window, in DuckDB SQL.
+WINDOW_JOIN_SQL = f"""
+SELECT w.city, w.window_start, w.n AS weather_n, a.n AS air_n, w.temperature, w.humidity, w.wind_speed,
+       a.pm2_5, a.no2, a.score AS aqi
+FROM ({_SQL_WEATHER}) w JOIN ({_SQL_SCORED}) a ON w.city = a.city AND w.window_start = a.window_start
+"""
+
+# Correlation of wind speed and PM2.5 per city over matched windows, in DuckDB SQL.
+WIND_PM_SQL = f"""
+SELECT city, count(*) AS pairs,
+       CASE WHEN count(*) >= 3 AND stddev_samp(wind_speed) > 0 AND stddev_samp(pm2_5) > 0
+            THEN corr(wind_speed, pm2_5) END AS correlation
+FROM ({WINDOW_JOIN_SQL}) WHERE wind_speed IS NOT NULL AND pm2_5 IS NOT NULL GROUP BY city
+"""
+
+# Weather and air per city and day side by side, in DuckDB SQL.
+DAILY_DASHBOARD_SQL = f"""
+WITH w AS (SELECT city, CAST(window_start AS DATE) AS day, count(*) AS weather_windows,
+                  avg(temperature) AS mean_temperature
+           FROM ({_SQL_WEATHER}) WHERE city IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT city, day, count(*) AS air_windows, avg(score) AS mean_aqi, max(score) AS max_aqi
+      FROM ({_SQL_SCORED}) WHERE city IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(w.city, a.city) AS city, coalesce(w.day, a.day) AS day,
+       coalesce(weather_windows, 0) AS weather_windows, coalesce(air_windows, 0) AS air_windows,
+       mean_temperature, mean_aqi, max_aqi
+FROM w FULL OUTER JOIN a ON w.city = a.city AND w.day = a.day
+"""
+
+# Hottest and coldest window per city and day, earlier window on ties, in DuckDB SQL.
+WEATHER_EXTREMES_SQL = f"""
+WITH r AS (
+  SELECT city, CAST(window_start AS DATE) AS day, window_start, temperature,
+         row_number() OVER (PARTITION BY city, CAST(window_start AS DATE) ORDER BY temperature DESC, window_start) AS hot,
+         row_number() OVER (PARTITION BY city, CAST(window_start AS DATE) ORDER BY temperature, window_start) AS cold,
+         count(*) OVER (PARTITION BY city, CAST(window_start AS DATE)) AS windows
+  FROM ({_SQL_WEATHER}) WHERE city IS NOT NULL AND city <> 'Unknown')
+SELECT city, day, max(windows) AS windows,
+       max(window_start) FILTER (WHERE hot = 1) AS hottest_window, max(temperature) FILTER (WHERE hot = 1) AS max_temperature,
+       max(window_start) FILTER (WHERE cold = 1) AS coldest_window, max(temperature) FILTER (WHERE cold = 1) AS min_temperature
+FROM r GROUP BY city, day
+"""

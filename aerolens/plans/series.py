@@ -178,3 +178,18 @@ l AS (SELECT *, lag(band) OVER w AS from_band, lag(idx) OVER w AS prev_idx FROM
 SELECT city, window_start, from_band, band AS to_band, idx - prev_idx AS gap_windows
 FROM l WHERE from_band IS NOT NULL AND from_band <> band
 """
+
+# Window temperatures with holes of up to 5 windows interpolated, in DuckDB SQL.
+GAP_FILL_SQL = f"""
+WITH w AS (
+  SELECT city, window_start, temperature, epoch_us(window_start) // 120000000 AS idx
+  FROM ({weather.WEATHER_SUMMARY_SQL}) WHERE city IS NOT NULL AND city <> 'Unknown'),
+p AS (SELECT city, idx, temperature AS t1, lag(idx) OVER v AS prev_idx, lag(temperature) OVER v AS t0 FROM w
+      WINDOW v AS (PARTITION BY city ORDER BY idx))
+SELECT city, window_start, temperature, false AS filled FROM w
+UNION ALL
+SELECT city, make_timestamp((prev_idx + k) * 120000000) AS window_start,
+       t0 + (t1 - t0) * k / (idx - prev_idx) AS temperature, true AS filled
+FROM p, range(1, 6) r(k)
+WHERE prev_idx IS NOT NULL AND idx - prev_idx - 1 BETWEEN 1 AND 5 AND k <= idx - prev_idx - 1
+"""

@@ -32,7 +32,7 @@ def _use_utc(con) -> None:
         pass
 
 
-def _norm(v):
+def _norm(v, digits=6):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,13 +40,22 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v + 0.0, 6)
+        return round(v + 0.0, digits)
     return v
 
 
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
 def compare(spark_rows, duck, columns):
-    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=repr)
-    b = sorted((tuple(_norm(v) for v in r) for r in duck), key=repr)
+    """Rows must match one to one; floats may differ in the last bits, as
+    sums in another order do."""
+    key = lambda r: repr(tuple(_norm(v, 3) for v in r))
+    a = sorted(([_norm(v, 15) if isinstance(v, float) else _norm(v) for v in r] for r in spark_rows), key=key)
+    b = sorted(([_norm(v, 15) if isinstance(v, float) else _norm(v) for v in r] for r in duck), key=key)
     assert len(a) == len(b), (len(a), len(b))
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not all(_same(p, q) for p, q in zip(x, y))]
     assert not diffs, diffs[:5]
