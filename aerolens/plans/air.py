@@ -314,3 +314,9 @@ SELECT r.seq, r.city, r.pm2_5, m.med, d.mad, (r.pm2_5 - m.med) / (1.4826 * d.mad
 FROM r JOIN m USING (city) JOIN d USING (city)
 WHERE d.mad > 0 AND abs(r.pm2_5 - m.med) > 5 * 1.4826 * d.mad
 """
+
+# Typed air rows in the job's column order, in DuckDB SQL.
+AIR_PARSE_SQL = f"""
+SELECT seq, ingest_ts, co, no, no2, o3, so2, pm2_5, pm10, nh3, aqi, lat, lon, created_at, city, country, parse_error
+FROM ({AIR_ROWS_SQL})
+"""

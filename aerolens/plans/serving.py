@@ -246,3 +246,35 @@ def summary_publish(spark: SparkSession, base_dir: str) -> DataFrame:
         sink.overwrite(msgs, path)
         frames.append(spark.read.parquet(path).select(F.lit(topic).alias("topic"), "city", "window_start", "value"))
     return frames[0].unionByName(frames[1])
+
+
+def _sql_scored_windows() -> str:
+    from aerolens.functions import aqi as aqi_fn
+
+    return f"""
+SELECT window_start, window_end, city, n, co, no, no2, o3, so2, pm2_5, pm10, nh3,
+       {aqi_fn.sql_aqi_score("pm2_5", "pm10", "no2", "o3")} AS aqi, lat, lon, created_at, country
+FROM ({air.AIR_SUMMARY_SQL})
+"""
+
+
+# Scored air serving windows, in DuckDB SQL.
+AIR_WINDOWS_SQL = _sql_scored_windows()
+
+# Weather serving windows, in DuckDB SQL.
+WEATHER_WINDOWS_SQL = f"""
+SELECT window_start, window_end, city, n, country, CAST(NULL AS VARCHAR) AS state, neighbourhood AS neighborhood,
+       temperature, feels_like_temp, wind_speed, humidity, pressure, cloud_cover, visibility, lat, lon, created_at
+FROM ({weather.WEATHER_SUMMARY_SQL})
+"""
+
+# The whole-table backfill, in DuckDB SQL.
+BACKFILL_SQL = f"""
+SELECT CAST(window_start AS DATE) AS day, city, window_start, window_end, n, pm2_5, pm10, no2, o3, aqi
+FROM ({AIR_WINDOWS_SQL})
+"""
+
+# The window upsert's final table, in DuckDB SQL.
+WINDOW_UPSERT_SQL = f"""
+SELECT city, window_start, window_end, n, pm2_5, pm10, no2, o3, aqi, country FROM ({AIR_WINDOWS_SQL})
+"""

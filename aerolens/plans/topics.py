@@ -322,3 +322,23 @@ SELECT topic, seq, key, ingest_ts, make_timestamp(us - us % 120000000) AS window
        (prior_us - us) / 1000000.0 AS behind_seconds
 FROM m WHERE prior_us >= us - us % 120000000 + 120000000 + 600000000
 """
+
+
+def _sql_quarantine() -> str:
+    from aerolens.plans.air import AIR_ROWS_SQL
+    from aerolens.plans.weather import WEATHER_ROWS_SQL
+
+    pick = "seq, ingest_ts, parse_error AS snippet"
+    return f"""
+WITH bad AS (
+  SELECT 'weather' AS topic, {pick} FROM ({WEATHER_ROWS_SQL}) WHERE parse_error IS NOT NULL
+  UNION ALL SELECT 'air' AS topic, {pick} FROM ({AIR_ROWS_SQL}) WHERE parse_error IS NOT NULL),
+len AS (SELECT 'weather' AS topic, seq, length(value) AS length FROM weather_messages
+        UNION ALL SELECT 'air' AS topic, seq, length(value) AS length FROM air_messages)
+SELECT bad.topic, bad.seq, bad.ingest_ts, bad.snippet, CAST(len.length AS INTEGER) AS length
+FROM bad JOIN len ON bad.topic = len.topic AND bad.seq = len.seq
+"""
+
+
+# Malformed raw messages of both topics with snippet and length, in DuckDB SQL.
+QUARANTINE_SQL = _sql_quarantine()

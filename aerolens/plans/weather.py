@@ -141,3 +141,10 @@ SELECT city, make_timestamp((epoch_us(window_start) // 3600000000) * 3600000000)
        avg(CAST(humidity AS DOUBLE)) AS mean_humidity
 FROM ({WEATHER_SUMMARY_SQL}) GROUP BY 1, 2
 """
+
+# Typed weather rows in the job's column order, in DuckDB SQL.
+WEATHER_PARSE_SQL = f"""
+SELECT seq, ingest_ts, country, state, city, neighbourhood, temperature, feels_like_temp, wind_speed,
+       humidity, pressure, cloud_cover, visibility, lat, lon, created_at, parse_error
+FROM ({WEATHER_ROWS_SQL})
+"""
