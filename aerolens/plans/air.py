@@ -164,12 +164,13 @@ def approx_pm25_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1_
 
 
 # Typed air rows from raw messages, stated in DuckDB SQL: the same parsing
-# rules read with JSON path functions instead of VARIANT.
-AIR_ROWS_SQL = """
+# rules read with JSON path functions instead of VARIANT. ``{source}`` is
+# the raw topic or a query over it.
+_AIR_ROWS_TEMPLATE = """
 WITH src AS (
   SELECT seq, ingest_ts, value,
          CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS obj
-  FROM air_messages
+  FROM {source}
 ), kinds AS (
   SELECT *,
     CASE WHEN obj THEN json_type(value, '$.list') END AS k_list,
@@ -208,11 +209,13 @@ SELECT seq, ingest_ts,
 FROM flagged
 """
 
+AIR_ROWS_SQL = _AIR_ROWS_TEMPLATE.format(source="air_messages")
+
 _SQL_MEAN = "CAST(printf('%.2f', sum(CAST(CAST(coalesce({c}, 0) AS FLOAT) AS DOUBLE)) / count(*)) AS DOUBLE) AS {c}"
 
-# Air summary per city and 2-minute window, in DuckDB SQL.
-AIR_SUMMARY_SQL = f"""
-WITH rows AS ({AIR_ROWS_SQL})
+def _air_summary_sql(rows_sql: str) -> str:
+    return f"""
+WITH rows AS ({rows_sql})
 SELECT make_timestamp((epoch_us(ingest_ts) // 120000000) * 120000000) AS window_start,
        make_timestamp((epoch_us(ingest_ts) // 120000000) * 120000000 + 120000000) AS window_end,
        city, count(*) AS n,
@@ -225,6 +228,17 @@ FROM rows
 GROUP BY 1, 2, city
 """
 
+
+# Air summary per city and 2-minute window, in DuckDB SQL.
+AIR_SUMMARY_SQL = _air_summary_sql(AIR_ROWS_SQL)
+
+# Air summary over the raw topic without redelivered copies, in DuckDB SQL.
+AIR_SUMMARY_DEDUPED_SQL = _air_summary_sql(
+    _AIR_ROWS_TEMPLATE.format(
+        source="(SELECT min(seq) AS seq, key, value, ingest_ts FROM air_messages GROUP BY key, value, ingest_ts)"
+    )
+)
+
 # Each city's score per 2-minute window, in DuckDB SQL.
 CITY_WINDOW_AQI_SQL = f"""
 WITH s AS ({AIR_SUMMARY_SQL})

@@ -278,3 +278,54 @@ FROM ({AIR_WINDOWS_SQL})
 WINDOW_UPSERT_SQL = f"""
 SELECT city, window_start, window_end, n, pm2_5, pm10, no2, o3, aqi, country FROM ({AIR_WINDOWS_SQL})
 """
+
+_SQL_OBJECTS = "CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END"
+_SQL_NUMBER = (
+    "CASE WHEN json_type(value, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "THEN CAST(json_extract_string(value, '$.{k}') AS DOUBLE) END"
+)
+_SQL_SCORE_INPUT = (
+    "CASE WHEN json_type(value, '$.{k}') IS NULL THEN 0.0 "
+    "WHEN json_type(value, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "THEN CAST(json_extract_string(value, '$.{k}') AS DOUBLE) END"
+)
+
+
+def _sql_air_serving(where: str) -> str:
+    from aerolens.functions import aqi as aqi_fn
+
+    nums = ", ".join(f"{_SQL_NUMBER.format(k=p)} AS {p}" for p in ("co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3"))
+    score = aqi_fn.sql_aqi_score(*[_SQL_SCORE_INPUT.format(k=p) for p in ("pm2_5", "pm10", "no2", "o3")])
+    text = "CASE WHEN json_type(value, '$.{k}') IS NULL THEN 'Unknown' ELSE json_extract_string(value, '$.{k}') END"
+    return f"""
+SELECT seq, {nums}, {score} AS aqi, {_SQL_NUMBER.format(k="lat")} AS lat, {_SQL_NUMBER.format(k="lon")} AS lon,
+       TRY_STRPTIME(json_extract_string(value, '$.created_at'), '%Y-%m-%d %H:%M:%S') AS created_at,
+       {text.format(k="city")} AS city, {text.format(k="country")} AS country
+FROM (SELECT seq, value FROM air_summaries WHERE {_SQL_OBJECTS} AND {where})
+"""
+
+
+# Scored serving rows of aggregated air messages, in DuckDB SQL.
+AIR_SERVING_SQL = _sql_air_serving("true")
+
+# The same with redelivered copies stored once (smallest seq), in DuckDB SQL.
+AIR_SERVING_DEDUP_SQL = _sql_air_serving("seq IN (SELECT min(seq) FROM air_summaries GROUP BY value)")
+
+_SQL_INTEGRAL = (
+    "CASE WHEN json_type(value, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "AND CAST(json_extract_string(value, '$.{k}') AS DOUBLE) = floor(CAST(json_extract_string(value, '$.{k}') AS DOUBLE)) "
+    "THEN TRY_CAST(CAST(json_extract_string(value, '$.{k}') AS DOUBLE) AS INTEGER) END"
+)
+
+# Weather serving rows of aggregated weather messages, in DuckDB SQL.
+WEATHER_SERVING_SQL = f"""
+SELECT seq, json_extract_string(value, '$.country') AS country, CAST(NULL AS VARCHAR) AS state,
+       json_extract_string(value, '$.city') AS city, json_extract_string(value, '$.neighbourhood') AS neighborhood,
+       {_SQL_NUMBER.format(k="temperature")} AS temperature, {_SQL_NUMBER.format(k="feels_like_temp")} AS feels_like_temp,
+       {_SQL_NUMBER.format(k="wind_speed")} AS wind_speed, {_SQL_INTEGRAL.format(k="humidity")} AS humidity,
+       {_SQL_INTEGRAL.format(k="pressure")} AS pressure, {_SQL_INTEGRAL.format(k="cloud_cover")} AS cloud_cover,
+       {_SQL_INTEGRAL.format(k="visibility")} AS visibility, {_SQL_NUMBER.format(k="lat")} AS lat,
+       {_SQL_NUMBER.format(k="lon")} AS lon,
+       TRY_STRPTIME(json_extract_string(value, '$.created_at'), '%Y-%m-%d %H:%M:%S') AS created_at
+FROM (SELECT seq, value FROM weather_summaries WHERE {_SQL_OBJECTS})
+"""

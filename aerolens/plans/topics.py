@@ -342,3 +342,43 @@ FROM bad JOIN len ON bad.topic = len.topic AND bad.seq = len.seq
 
 # Malformed raw messages of both topics with snippet and length, in DuckDB SQL.
 QUARANTINE_SQL = _sql_quarantine()
+
+_SQL_OBJECT = "CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END"
+
+# How raw messages spell created_at, per topic, UTC day and form, in DuckDB SQL.
+CREATED_AT_FORMS_SQL = f"""
+WITH k AS (
+  SELECT topic, {_SQL_UTC_DAY} AS day,
+         CASE WHEN {_SQL_OBJECT} THEN json_type(value, '$.created_at') END AS kind,
+         CASE WHEN {_SQL_OBJECT} THEN json_extract_string(value, '$.created_at') END AS txt,
+         {_SQL_OBJECT} AS obj
+  FROM ({_SQL_BOTH_RAW}))
+SELECT topic, day,
+  CASE WHEN kind IS NULL THEN 'missing' WHEN kind = 'NULL' THEN 'null' WHEN kind <> 'VARCHAR' THEN 'not_text'
+       WHEN txt = '' THEN 'empty'
+       WHEN regexp_full_match(txt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            AND TRY_STRPTIME(txt, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'padded'
+       WHEN TRY_STRPTIME(txt, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'unpadded' ELSE 'other' END AS form,
+  count(*) AS rows
+FROM k WHERE obj GROUP BY 1, 2, 3
+"""
+
+# Delay from observation time to ingestion per topic and day, in DuckDB SQL.
+INGEST_LAG_SQL = f"""
+WITH d AS (
+  SELECT topic, {_SQL_UTC_DAY} AS day, ingest_ts,
+         CASE WHEN {_SQL_OBJECT} THEN
+           CASE WHEN topic = 'weather' THEN json_type(value, '$.dt') ELSE json_type(value, '$.list[0].dt') END END AS kind,
+         CASE WHEN {_SQL_OBJECT} THEN
+           CASE WHEN topic = 'weather' THEN json_extract_string(value, '$.dt')
+                ELSE json_extract_string(value, '$.list[0].dt') END END AS txt
+  FROM ({_SQL_BOTH_RAW})),
+l AS (
+  SELECT topic, day,
+         CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST(txt AS DOUBLE) = floor(CAST(txt AS DOUBLE))
+              THEN (epoch_us(ingest_ts) - CAST(CAST(txt AS DOUBLE) AS BIGINT) * 1000000) / 1000000.0 END AS lag
+  FROM d)
+SELECT topic, day, count(*) AS rows, count(lag) AS with_lag, avg(lag) AS mean_lag, min(lag) AS min_lag,
+       max(lag) AS max_lag
+FROM l GROUP BY topic, day
+"""
