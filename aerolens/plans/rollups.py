@@ -365,3 +365,12 @@ SELECT city, day, max(windows) AS windows,
        max(window_start) FILTER (WHERE cold = 1) AS coldest_window, max(temperature) FILTER (WHERE cold = 1) AS min_temperature
 FROM r GROUP BY city, day
 """
+
+# Cities ranked within country and day by mean window score, in DuckDB SQL.
+RANK_IN_COUNTRY_SQL = f"""
+WITH m AS (SELECT day, country, city, avg(score) AS mean_aqi FROM ({_SQL_SCORED})
+           WHERE city IS NOT NULL AND country IS NOT NULL AND score IS NOT NULL GROUP BY 1, 2, 3)
+SELECT day, country, city, mean_aqi,
+       CAST(rank() OVER (PARTITION BY day, country ORDER BY mean_aqi DESC) AS INTEGER) AS rank
+FROM m
+"""

@@ -382,3 +382,40 @@ SELECT topic, day, count(*) AS rows, count(lag) AS with_lag, avg(lag) AS mean_la
        max(lag) AS max_lag
 FROM l GROUP BY topic, day
 """
+
+# Top-level keys per topic: rows having each, JSON nulls and objects, in DuckDB SQL.
+KEY_CENSUS_SQL = """
+WITH t AS (
+  SELECT 'weather' AS topic, value FROM weather_messages UNION ALL SELECT 'air', value FROM air_messages
+  UNION ALL SELECT 'weather_summary', value FROM weather_summaries UNION ALL SELECT 'air_summary', value FROM air_summaries),
+o AS (SELECT topic, value FROM t WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END),
+k AS (SELECT topic, value, unnest(json_keys(value)) AS key_name FROM o),
+n AS (SELECT topic, count(*) AS objects FROM o GROUP BY topic)
+SELECT k.topic, key_name, count(*) AS rows,
+       count(*) FILTER (WHERE json_type(json_extract(value, '$."' || key_name || '"')) = 'NULL') AS nulls,
+       max(n.objects) AS objects
+FROM k JOIN n USING (topic) GROUP BY k.topic, key_name
+"""
+
+
+def _sql_range_flags() -> str:
+    from aerolens.plans.air import AIR_ROWS_SQL
+    from aerolens.plans.weather import WEATHER_ROWS_SQL
+
+    def checks(topic, rows_sql, ranges):
+        parts = []
+        for col, (lo, hi) in ranges.items():
+            cond = " OR ".join(
+                c for c in ([f"{col} < {lo!r}"] if lo is not None else []) + ([f"{col} > {hi!r}"] if hi is not None else [])
+            )
+            parts.append(
+                f"SELECT '{topic}' AS topic, seq, '{col}' AS rule, CAST({col} AS DOUBLE) AS value "
+                f"FROM ({rows_sql}) WHERE parse_error IS NULL AND ({cond})"
+            )
+        return " UNION ALL ".join(parts)
+
+    return checks("weather", WEATHER_ROWS_SQL, WEATHER_RANGES) + " UNION ALL " + checks("air", AIR_ROWS_SQL, AIR_RANGES)
+
+
+# Parsed readings outside physical ranges, one row per broken rule, in DuckDB SQL.
+RANGE_FLAGS_SQL = _sql_range_flags()
