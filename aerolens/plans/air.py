@@ -334,3 +334,19 @@ AIR_PARSE_SQL = f"""
 SELECT seq, ingest_ts, co, no, no2, o3, so2, pm2_5, pm10, nh3, aqi, lat, lon, created_at, city, country, parse_error
 FROM ({AIR_ROWS_SQL})
 """
+
+# Nearest-rank PM2.5 quantiles per city and UTC day, in DuckDB SQL; the job's
+# sketch returns these exactly for groups of fewer than 1,000 values.
+PM25_QUANTILES_SQL = f"""
+WITH r AS (
+  SELECT city, CAST(make_timestamp((epoch_us(ingest_ts) // 86400000000) * 86400000000) AS DATE) AS day, pm2_5,
+         row_number() OVER (PARTITION BY city, CAST(make_timestamp((epoch_us(ingest_ts) // 86400000000) * 86400000000) AS DATE)
+                            ORDER BY pm2_5) AS k,
+         count(*) OVER (PARTITION BY city, CAST(make_timestamp((epoch_us(ingest_ts) // 86400000000) * 86400000000) AS DATE)) AS n
+  FROM ({AIR_ROWS_SQL}) WHERE parse_error IS NULL AND city IS NOT NULL AND pm2_5 IS NOT NULL)
+SELECT city, day, max(n) AS n,
+       max(pm2_5) FILTER (WHERE k = (n + 1) // 2) AS p50,
+       max(pm2_5) FILTER (WHERE k = (9 * n + 9) // 10) AS p90,
+       max(pm2_5) FILTER (WHERE k = (99 * n + 99) // 100) AS p99
+FROM r GROUP BY city, day
+"""

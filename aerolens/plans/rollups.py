@@ -374,3 +374,35 @@ SELECT day, country, city, mean_aqi,
        CAST(rank() OVER (PARTITION BY day, country ORDER BY mean_aqi DESC) AS INTEGER) AS rank
 FROM m
 """
+
+# Latest weather and scored air message per city, side by side, in DuckDB SQL.
+LATEST_CONDITIONS_SQL = f"""
+WITH w AS (
+  SELECT json_extract_string(value, '$.city') AS city,
+         arg_max(struct_pack(seq := seq, v := value, t := ingest_ts), seq) AS last
+  FROM weather_summaries
+  WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' AND json_type(value, '$.city') = 'VARCHAR'
+             ELSE false END AND json_extract_string(value, '$.city') <> 'Unknown'
+  GROUP BY 1),
+a AS (
+  SELECT json_extract_string(value, '$.city') AS city,
+         arg_max(struct_pack(seq := seq, v := value, t := ingest_ts), seq) AS last
+  FROM air_summaries
+  WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' AND json_type(value, '$.city') = 'VARCHAR'
+             ELSE false END AND json_extract_string(value, '$.city') <> 'Unknown'
+  GROUP BY 1),
+an AS (
+  SELECT city, last.seq AS air_seq, last.t AS a_ts,
+         {aqi_fn.sql_aqi_score(*[f"(CASE WHEN json_type(last.v, '$.{p}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(last.v, '$.{p}') AS DOUBLE) END)" for p in ("pm2_5", "pm10", "no2", "o3")])} AS aqi
+  FROM a),
+wn AS (
+  SELECT city, last.seq AS weather_seq, last.t AS w_ts,
+         CASE WHEN json_type(last.v, '$.temperature') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract_string(last.v, '$.temperature') AS DOUBLE) END AS temperature,
+         CASE WHEN json_type(last.v, '$.humidity') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN TRY_CAST(trunc(CAST(json_extract_string(last.v, '$.humidity') AS DOUBLE)) AS INTEGER) END AS humidity
+  FROM w)
+SELECT coalesce(wn.city, an.city) AS city, weather_seq, temperature, humidity, air_seq, aqi,
+       CASE WHEN w_ts IS NULL THEN a_ts WHEN a_ts IS NULL THEN w_ts ELSE greatest(w_ts, a_ts) END AS as_of
+FROM wn FULL OUTER JOIN an ON wn.city = an.city
+"""

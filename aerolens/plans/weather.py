@@ -148,3 +148,21 @@ SELECT seq, ingest_ts, country, state, city, neighbourhood, temperature, feels_l
        humidity, pressure, cloud_cover, visibility, lat, lon, created_at, parse_error
 FROM ({WEATHER_ROWS_SQL})
 """
+
+# Weather summary over 2-minute windows of the payload's dt, in DuckDB SQL.
+EVENT_TIME_SUMMARY_SQL = f"""
+WITH rows AS (
+  SELECT r.*, CASE WHEN r.parse_error IS NULL
+                   THEN TRY_CAST(TRY_CAST(json_extract_string(m.value, '$.dt') AS DOUBLE) AS BIGINT) END AS dt
+  FROM ({WEATHER_ROWS_SQL}) r JOIN weather_messages m USING (seq)
+  WHERE CASE WHEN r.parse_error IS NULL AND json_type(m.value, '$.dt') IN {_SQL_NUM}
+             THEN CAST(json_extract_string(m.value, '$.dt') AS DOUBLE)
+                  = floor(CAST(json_extract_string(m.value, '$.dt') AS DOUBLE))
+             ELSE false END)
+SELECT city, make_timestamp((dt // 120) * 120000000) AS window_start,
+       make_timestamp((dt // 120) * 120000000 + 120000000) AS window_end, count(*) AS n,
+       {", ".join(_SQL_WMEAN.format(c=c) for c in ("temperature", "feels_like_temp", "wind_speed"))},
+       {", ".join(_SQL_IMEAN.format(c=c) for c in ("humidity", "pressure"))},
+       arg_min(struct_pack(c := country), seq).c AS country
+FROM rows GROUP BY city, dt // 120
+"""
