@@ -27,3 +27,20 @@ def test_stream_reader_sees_the_same_rows(spark, small_dir, tmp_path):
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0
     assert batch.where(F.col("seq").isNull()).count() == 0
+
+
+def test_kafka_records_become_envelopes(spark):
+    import datetime as dt
+
+    from aerolens.sources.kafka import _envelope
+
+    # made-up records shaped like the Kafka source's rows (binary key and value)
+    records = spark.createDataFrame(
+        [(b"Zürich", '{"city": "Zürich"}'.encode(), "weather-topic", 0, 41, dt.datetime(2025, 9, 24, 10, 0)),
+         (None, b"{}", "weather-topic", 1, 7, dt.datetime(2025, 9, 24, 10, 1))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    env = _envelope(records)
+    assert env.columns == ["seq", "key", "value", "ingest_ts"]
+    rows = sorted(env.collect(), key=lambda r: r.seq)
+    assert [(r.seq, r.key, r.value) for r in rows] == [(7, None, "{}"), (41, "Zürich", '{"city": "Zürich"}')]
