@@ -36,7 +36,7 @@ def test_kafka_records_become_envelopes(spark):
 
     # made-up records shaped like the Kafka source's rows (binary key and value)
     records = spark.createDataFrame(
-        [(b"Zürich", '{"city": "Zürich"}'.encode(), "weather-topic", 0, 41, dt.datetime(2025, 9, 24, 10, 0)),
+        [("Zürich".encode(), '{"city": "Zürich"}'.encode(), "weather-topic", 0, 41, dt.datetime(2025, 9, 24, 10, 0)),
          (None, b"{}", "weather-topic", 1, 7, dt.datetime(2025, 9, 24, 10, 1))],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
     )
