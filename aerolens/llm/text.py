@@ -95,3 +95,25 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def owners(bounds: np.ndarray) -> np.ndarray:
     """The text index of every item, from the items' bounds per text."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+_PLAIN = np.zeros(256, bool)
+_PLAIN[48:58] = _PLAIN[65:91] = _PLAIN[97:123] = _PLAIN[128:] = True
+
+
+def plain(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text without case (A-Z), punctuation and layout: letters, digits and
+    non-ASCII bytes, with one space for whatever lies between. Also returns
+    where each byte came from."""
+    solid = _PLAIN[data]
+    keep = solid.copy()
+    keep[1:] |= solid[:-1]
+    origin = np.flatnonzero(keep)
+    return np.where(solid, LOWER[data], np.uint8(32))[origin], origin
+
+
+def characters(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Byte positions ``at`` in texts ``owner`` as code points from the
+    text's start."""
+    count = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    return count[at] - count[offsets[owner]]
