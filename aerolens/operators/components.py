@@ -1,4 +1,4 @@
-"""Connected components of an edge list by iterative min-label propagation."""
+"""Connected components of an edge list by min-label propagation."""
 
 from __future__ import annotations
 
@@ -6,31 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each vertex of ``edges`` (columns ``src``, ``dst``) with the
     smallest vertex id of its component.
 
-    Every round each vertex takes the smallest label among itself and its
-    neighbours, until no label changes. Labels are checkpointed every round
-    so the plan stays short; the number of rounds grows with the diameter
-    of the largest component, not with the data.
+    Each round a vertex takes the smallest label among its own and its
+    neighbours', and then the label of the vertex which that label names.
+    The second step doubles the distance that labels travel, so rounds grow
+    with the logarithm of a component's diameter. Rounds go on until no label
+    changes; each is checkpointed, which keeps the plan short.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label")).select(
         F.col("src").alias("id"), "label"
     ).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["dst"] == labels["id"], "inner").select(
-            F.col("src").alias("id"), F.col("label").alias("offer")
+    while True:
+        offers = both.join(labels, both["dst"] == labels["id"]).groupBy("src").agg(F.min("label").alias("offer"))
+        nearer = labels.join(offers, labels["id"] == offers["src"]).select(
+            "id", F.col("label").alias("old"), F.least("label", "offer").alias("near")
         )
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, on="id", how="left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
+        named = labels.select(F.col("id").alias("named"), F.col("label").alias("far"))
+        updated = nearer.join(named, nearer["near"] == named["named"]).select(
+            "id", F.least("near", "far").alias("label"), (F.least("near", "far") < F.col("old")).alias("changed")
         ).checkpoint()
-        changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("id", "label")
-        if changed == 0:
-            break
-    return labels
+        if updated.where("changed").isEmpty():
+            return labels
