@@ -39,7 +39,7 @@ class Settings:
     (so there are at most 1 / word_share of them), rarer ones by a join;
     ``class_share``: words at least this frequent get a class of their own
     company; ``classes``: how many classes; ``buckets``: rows of the weight
-    table; ``passes``: gradient passes over the training texts."""
+    table, a power of two of at most 65536; ``passes``: gradient passes over the training texts."""
 
     word_share: float = 1e-6
     class_share: float = 2e-5
@@ -188,7 +188,7 @@ class Model:
     def features(self, tokens: np.ndarray, bounds: np.ndarray, cls: np.ndarray) -> np.ndarray:
         """Buckets of the history features of every token, one row each.
         Before a text's first word the history reads as its end."""
-        rows = np.uint64(len(self.weights))
+        shift = np.uint64(65 - len(self.weights).bit_length())
         word, kind = np.append(tokens, END), np.append(cls, 0).astype(np.uint64)
         at = np.arange(len(tokens))
         begin = np.repeat(bounds[:-1], np.diff(bounds))
@@ -200,7 +200,7 @@ class Model:
             k1 * np.uint64(1024) + k2 + np.uint64(1 << 40),
             (k1 * np.uint64(1024) + k2) * np.uint64(1024) + k3 + np.uint64(1 << 41),
         )
-        return np.stack([(T.mix(m) % rows).astype(np.int64) for m in mixed])
+        return np.stack([(T.mix(m) >> shift).astype(np.uint16) for m in mixed])
 
     def log_classes(self, features: np.ndarray) -> np.ndarray:
         """Natural log of the class probabilities, one row per token."""
@@ -208,7 +208,7 @@ class Model:
         for f in features[1:]:
             score += self.weights[f]
         score -= score.max(axis=1, keepdims=True)
-        score -= np.log(np.exp(score).sum(axis=1, keepdims=True))
+        score -= np.log(np.exp(score) @ np.ones((score.shape[1], 1), score.dtype))
         return score
 
     def classes_of(self, ids: np.ndarray) -> np.ndarray:
@@ -221,13 +221,14 @@ def _descend(model: Model, features: np.ndarray, cls: np.ndarray, power: np.ndar
     error = np.exp(model.log_classes(features))
     error[np.arange(len(cls)), cls] -= 1
     for f in features:
-        order = np.argsort(f)
+        order = np.argsort(f, kind="stable")  # a radix sort for 16 bits
         rows = f[order]
         first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
         slope = np.add.reduceat(error[order], first, axis=0)
         rows = rows[first]
-        power[rows] += (slope * slope).mean(axis=1)
-        model.weights[rows] -= rate * slope / np.sqrt(power[rows] + 1)[:, None]
+        power[rows] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+        slope *= (rate / np.sqrt(power[rows] + 1))[:, None]
+        model.weights[rows] -= slope
         used[rows] += np.diff(np.append(first, len(f)))
 
 
