@@ -104,7 +104,7 @@ def sketch_documents(docs: DataFrame, settings: Settings) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, data, offsets in T.blocks(batch.column("text"), 1 << 19):
+            for at, data, offsets in T.blocks(batch.column("text")):
                 grams, bounds = gram_sets(data, offsets, settings.words)
                 size = np.diff(bounds)
                 full = np.flatnonzero(size)
@@ -264,7 +264,12 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
 
     banded = texts.select("text", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("text").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
-    edges = banded.join(shared, "band").where(F.col("text") != F.col("first")).select(F.col("text").alias("src"), F.col("first").alias("dst")).distinct()
+    # A text's bands name up to ``bands`` first texts. All of these are linked
+    # to the smallest of them, which joins the same texts with far fewer links.
+    firsts = banded.join(shared, "band").groupBy("text").agg(F.collect_set("first").alias("firsts"))
+    edges = firsts.select(
+        F.explode(F.array_union("firsts", F.array("text"))).alias("src"), F.array_min("firsts").alias("dst")
+    ).where(F.col("src") != F.col("dst")).distinct()
     families = connected_components(edges).select(F.col("id").alias("text"), F.col("label").alias("family"))
     members = stored(texts.drop("bands").join(families, "text"))
 
