@@ -75,13 +75,14 @@ def assign_copies(docs: DataFrame, digest=sha256, salts: int = SALTS) -> DataFra
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text: the one with the
     smallest ``doc_id``. Other columns are passed through as they are."""
-    losers = assign_copies(docs.select("doc_id", "text")).where(
+    row = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    lost = assign_copies(docs.select("doc_id", "text")).where(
         ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    ).select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"))
-    marked = docs.withColumn("__digest", sha256(normalised(F.col("text"))))
-    lost = marked["doc_id"].eqNullSafe(losers["__id"]) & (marked["__digest"] == losers["__digest"])
-    rows = marked.join(losers, lost, "left_anti")
-    return rows.dropDuplicates(["doc_id", "__digest"]).drop("__digest")
+    ).select(row.alias("__row"), F.col("digest").alias("__digest"))
+    marked = docs.withColumns({"__row": row, "__digest": sha256(normalised(F.col("text")))})
+    # Both steps need the same rows together, so the texts move once for the two.
+    key = ["__row", "__digest"]
+    return marked.join(lost, key, "left_anti").dropDuplicates(key).select(docs.columns)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
