@@ -26,7 +26,7 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 def _power_table(kind: str, size: int) -> np.ndarray:
     if len(_powers[kind]) < size:
-        steps = np.full(max(size, 1 << 20), _BASE if kind == "up" else _BASE_INVERSE, np.uint64)
+        steps = np.full(max(size, 1 << 19), _BASE if kind == "up" else _BASE_INVERSE, np.uint64)
         steps[0] = 1
         _powers[kind] = np.cumprod(steps, dtype=np.uint64)
     return _powers[kind]
@@ -51,7 +51,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(body, np.uint8) if body else np.empty(0, np.uint8), offsets
 
 
-def blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def blocks(column: pa.Array, max_bytes: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole texts of about ``max_bytes``:
     (index of the first text, bytes, offsets from 0). A longer text is a run
     of its own."""
@@ -92,6 +92,12 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return span_hash(prefix_hash(LOWER[data]), start, end), np.searchsorted(start, offsets)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorting beats a hash table when most differ."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """The text index of every item, from the items' bounds per text."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

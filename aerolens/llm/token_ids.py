@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from aerolens.llm import text as T
 
-SLOTS, WIDTH = 1 << 21, 10
+SLOTS, WIDTH = 1 << 20, 10
 #: Written out in a text, these are ids of their own and may hold borders.
 SPECIAL = ("<|startoftext|>", "<|endoftext|>")
 
@@ -111,7 +111,7 @@ class PieceTokenizer:
         special = np.zeros(len(column), bool)
         for word in SPECIAL:
             special |= pc.fill_null(pc.match_substring(column, word), False).to_numpy(zero_copy_only=False)
-        for at, data, offsets in T.blocks(column, 1 << 22):
+        for at, data, offsets in T.blocks(column, 1 << 19):
             ids, bounds = self._block(data, offsets)
             for i in range(len(offsets) - 1):
                 if special[at + i]:

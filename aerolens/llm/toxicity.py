@@ -59,8 +59,8 @@ def held_buckets(column: pa.Array, chosen: np.ndarray, settings: Settings) -> It
             place = chosen[bucket]
             hit = np.flatnonzero(place >= 0)
             owner = np.searchsorted(offsets, start[hit], "right") - 1
-            found.append(np.unique(owner * len(chosen) + place[hit]))
-        pairs = np.unique(np.concatenate(found))
+            found.append(owner * len(chosen) + place[hit])
+        pairs = T.distinct(np.concatenate(found))
         yield at, len(offsets) - 1, pairs // len(chosen), pairs % len(chosen)
 
 
@@ -80,7 +80,7 @@ class Model:
 
 def _bucket_counts(labelled: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """In how many clean and toxic texts each bucket occurs."""
-    every = np.arange(1 << settings.bucket_bits)
+    every = np.arange(1 << settings.bucket_bits, dtype=np.int32)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, len(every)), np.int64)
@@ -88,8 +88,8 @@ def _bucket_counts(labelled: DataFrame, settings: Settings) -> tuple[np.ndarray,
             label = batch.column("label").to_numpy()
             for at, _, owner, bucket in held_buckets(batch.column("text"), every, settings):
                 toxic = label[at + owner] == 1
-                total[1] += np.bincount(bucket[toxic], minlength=len(every))
-                total[0] += np.bincount(bucket[~toxic], minlength=len(every))
+                np.add.at(total[1], bucket[toxic], 1)
+                np.add.at(total[0], bucket[~toxic], 1)
         used = np.flatnonzero(total.any(axis=0))
         yield pa.record_batch({"bucket": used, "clean": total[0, used], "toxic": total[1, used]})
 
