@@ -18,7 +18,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without the setting gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # As written: the context's own checkpoint folder is a new one for each
+    # application, and progress kept there would be lost on a restart.
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
