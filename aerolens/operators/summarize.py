@@ -41,8 +41,9 @@ def _window(time_col: str, duration: str, slide: str | None = None) -> Column:
     return F.window(F.col(time_col), duration).alias("window")
 
 
-def _flatten_window(df: DataFrame, keys: Sequence[str], rest: Sequence[str]) -> DataFrame:
+def _flatten_window(df: DataFrame, keys: Sequence[str], rest: Sequence[str], keep_window: bool) -> DataFrame:
     return df.select(
+        *(["window"] if keep_window else []),
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         *keys,
@@ -70,8 +71,12 @@ def weather_summary(
     time_col: str = "ingest_ts",
     duration: str = WINDOW,
     order_col: str = "seq",
+    keep_window: bool = False,
 ) -> DataFrame:
-    """Weather summary per key and window from typed weather rows."""
+    """Weather summary per key and window from typed weather rows.
+
+    With ``keep_window`` the ``window`` struct stays as a column; it carries
+    the watermark, which a later streaming join needs."""
     keys = list(keys)
     n = F.count(F.lit(1))
     first_attrs = ["country", "state", "neighbourhood", "lat", "lon"]
@@ -95,7 +100,7 @@ def weather_summary(
         F.col("__first.lon").alias("lon"),
         "created_at",
     ]
-    return _flatten_window(grouped, keys, out)
+    return _flatten_window(grouped, keys, out, keep_window)
 
 
 def air_summary(
@@ -104,8 +109,10 @@ def air_summary(
     time_col: str = "ingest_ts",
     duration: str = WINDOW,
     order_col: str = "seq",
+    keep_window: bool = False,
 ) -> DataFrame:
-    """Air summary per key and window from typed air rows."""
+    """Air summary per key and window from typed air rows; ``keep_window``
+    is as for ``weather_summary``."""
     keys = list(keys)
     n = F.count(F.lit(1))
     attrs = [("country", "text"), ("lat", "number"), ("lon", "number"), ("created_at", "time")]
@@ -123,7 +130,7 @@ def air_summary(
         "created_at",
         *(["country"] if "country" not in keys else []),
     ]
-    return _flatten_window(grouped, keys, out)
+    return _flatten_window(grouped, keys, out, keep_window)
 
 
 WEATHER_SUMMARY_COLUMNS = [

@@ -118,9 +118,7 @@ def run_summary_stream(
 
 def emitted(spark: SparkSession, paths: SummaryStreamPaths, stream: str) -> DataFrame:
     columns = summarize.WEATHER_SUMMARY_COLUMNS if stream == WEATHER else summarize.AIR_SUMMARY_COLUMNS
-    if not sink.table_exists(spark, paths.summaries):
-        return spark.createDataFrame([], summary_schema(stream))
-    return spark.read.parquet(paths.summaries).select(*columns)
+    return sink.read_or_empty(spark, paths.summaries, summary_schema(stream)).select(*columns)
 
 
 def summary_schema(stream: str) -> str:
