@@ -29,6 +29,15 @@ def format_local_time(ts: Column) -> Column:
     return F.date_format(ts, LOCAL_TIME_FORMAT)
 
 
+# Seconds of 0001-01-01 and of the end of 9999, the range of timestamps.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """Timestamp of a count of seconds; NULL outside the years 1 to 9999."""
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
+
+
 def floor_to(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned bucket of ``seconds`` holding ``ts``."""
     step = seconds * MICROS_PER_SECOND

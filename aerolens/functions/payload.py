@@ -1,7 +1,12 @@
 """Access to JSON payload text through Spark's VARIANT type.
 
-A payload is parsed once with ``try_parse_json``; fields are then read by
-path. Three cases are kept apart because the jobs treat them differently:
+A payload is parsed once (``parse_into``); fields are then read by path.
+The parser stops at the end of the first value and ignores what follows, so
+the text is parsed as the first element of an array that a marker closes:
+without the marker there was more text than one value. Of repeated keys the
+last one counts.
+
+Three cases are kept apart because the jobs treat them differently:
 a key that is missing, a key holding JSON null, and a key holding a value of
 the wrong type.
 """
@@ -21,9 +26,20 @@ BOOLEAN = "boolean"
 NUMBER = "number"
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; invalid text gives SQL NULL."""
-    return F.try_parse_json(text)
+END = "end"
+
+
+def parse_into(df: DataFrame, text_col: str, doc_col: str) -> DataFrame:
+    """Add ``doc_col``, the JSON text of ``text_col`` parsed for ``Doc``;
+    invalid text gives SQL NULL."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    closed = F.concat(F.lit("["), F.col(text_col), F.lit(f',"{END}"]'))
+    return df.withColumn(doc_col, F.try_parse_json(closed))
+
+
+def _inside(path: str) -> str:
+    """Where ``path`` of the payload lies in the parsed array."""
+    return "$[0]" + path[1:]
 
 
 # Probe results that only say whether a key is there, or that a value is
@@ -59,7 +75,11 @@ class Doc:
         self.kinds = kinds or {}
 
     def node(self, path: str) -> Column:
-        return F.try_variant_get(self.doc, path, "variant")
+        return F.try_variant_get(self.doc, _inside(path), "variant")
+
+    def fields(self) -> Column:
+        """The payload's top-level keys and values; NULL unless an object."""
+        return F.try_variant_get(self.doc, "$[0]", "map<string,variant>")
 
     def kind(self, path: str) -> Column:
         if path in self.kinds:
@@ -78,15 +98,16 @@ class Doc:
         non-blank character is a brace is an object; this avoids deriving
         the schema of large payloads.
         """
+        complete = F.coalesce(F.try_variant_get(self.doc, "$[1]", "string") == F.lit(END), F.lit(False))
         if self.text is not None:
-            return self.doc.isNotNull() & self.text.rlike(r"^\s*\{")
-        return F.try_variant_get(self.doc, "$", "struct<>").isNotNull()
+            return complete & self.text.rlike(r"^\s*\{")
+        return complete & F.try_variant_get(self.doc, "$[0]", "struct<>").isNotNull()
 
     def double(self, path: str) -> Column:
-        return F.try_variant_get(self.doc, path, "double")
+        return F.try_variant_get(self.doc, _inside(path), "double")
 
     def string(self, path: str) -> Column:
-        return F.try_variant_get(self.doc, path, "string")
+        return F.try_variant_get(self.doc, _inside(path), "string")
 
     def number(self, path: str) -> Column:
         """The value as a double when it is a JSON number, else NULL."""
@@ -95,7 +116,7 @@ class Doc:
     def integral(self, path: str) -> Column:
         """The value as a bigint when it is an integral JSON number."""
         value = self.number(path)
-        return F.when(value == F.floor(value), F.try_variant_get(self.doc, path, "bigint"))
+        return F.when(value == F.floor(value), F.try_variant_get(self.doc, _inside(path), "bigint"))
 
     def text_or_default(self, path: str, default: str) -> Column:
         """Text at ``path``; ``default`` when the key is missing, NULL for JSON null."""
@@ -110,9 +131,9 @@ def probe(doc: Column, path: str, how: str) -> Column:
     gives the full kind of a scalar; ``"present"`` only tells present from
     missing.
     """
-    node = F.try_variant_get(doc, path, "variant")
+    node = F.try_variant_get(doc, _inside(path), "variant")
     if how == "object":
-        is_object = F.try_variant_get(doc, path, "struct<>").isNotNull()
+        is_object = F.try_variant_get(doc, _inside(path), "struct<>").isNotNull()
         return F.when(node.isNull(), F.lit(MISSING)).when(is_object, F.lit(OBJECT)).otherwise(F.lit(OTHER))
     if how == "leaf":
         return kind_of(node)

@@ -6,7 +6,7 @@ numbers, NULL time) that keeps its place in the stream, with the first 100
 characters of the value in ``parse_error`` so it can be inspected and
 replayed. Sentinels are summarized like any other row.
 
-Everything runs as native column expressions over one ``try_parse_json``
+Everything runs as native column expressions over one parse
 per record.
 """
 
@@ -17,9 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.functions.clock import parse_local_time
+from aerolens.functions.clock import from_epoch_seconds, parse_local_time
 from aerolens.functions.numeric import round2, trunc_int
-from aerolens.functions.payload import MISSING, NUMBER, OBJECT, STRING, Doc, with_kinds
+from aerolens.functions.payload import MISSING, NUMBER, OBJECT, STRING, Doc, parse_into, with_kinds
 from aerolens.operators.plan import fence
 
 UNKNOWN = "Unknown"
@@ -68,8 +68,7 @@ AIR_PATHS = {
 
 
 def _with_doc(df: DataFrame, paths: dict[str, str]) -> tuple[DataFrame, Doc]:
-    parsed = df.withColumn(_DOC, F.try_parse_json(F.col("value")))
-    return with_kinds(parsed, _DOC, "value", paths)
+    return with_kinds(parse_into(df, "value", _DOC), _DOC, "value", paths)
 
 
 def weather_malformed(doc: Doc) -> Column:
@@ -112,13 +111,16 @@ def _coord(doc: Doc, axis: str) -> Column:
     return F.when(~doc.has(path), F.lit(0.0)).otherwise(doc.double(path))
 
 
-def weather_rows(messages: DataFrame, carry: Sequence[str] = (), fenced: bool = True) -> DataFrame:
+def weather_rows(
+    messages: DataFrame, carry: Sequence[str] = (), fenced: bool = True, observed: bool = False
+) -> DataFrame:
     """Typed weather rows, one per message, sentinels for malformed ones.
 
     Input needs ``seq``, ``value`` and ``ingest_ts``; columns named in
     ``carry`` are passed through. With ``fenced`` (the default) later
     filters stay above the parse; a caller that never filters the rows or
     anything derived from them can turn it off so unused fields are pruned.
+    ``observed`` adds ``observed_at``, the provider's observation time.
     """
     source, doc = _with_doc(messages, WEATHER_PATHS)
     bad = weather_malformed(doc)
@@ -151,6 +153,7 @@ def weather_rows(messages: DataFrame, carry: Sequence[str] = (), fenced: bool =
         keep(_coord(doc, "lon"), 0.0).alias("lon"),
         F.when(~bad, parse_local_time(doc.string("$.created_at"))).alias("created_at"),
         F.when(bad, snippet(F.col("value"))).alias("parse_error"),
+        *([from_epoch_seconds(doc.integral("$.dt")).alias("observed_at")] if observed else []),
         *carry,
     )
     return fence(rows) if fenced else rows

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolens.functions.payload import parse_into
+
 
 def fence(df: DataFrame) -> DataFrame:
     """Keep later filters above the rows of ``df``.
@@ -23,27 +25,7 @@ def fence(df: DataFrame) -> DataFrame:
     return df.select(packed).select("__row.*")
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a batch scan over at least the default parallelism before
-    CPU-heavy per-row work.
-
-    Large inputs already arrive in more splits than there are cores and
-    are left alone; a small file read as one split is redistributed so the
-    parse does not run in a single task. Meant for plain scans: counting the
-    splits of a scan plans nothing else. Hashing on a unique ``key`` keeps
-    the spread deterministic under task retries without the sort that a
-    round-robin repartition needs for that.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key) if key else df.repartition(cores)
-    return df
-
-
 def with_json(df: DataFrame, text_col: str, doc_col: str = "doc") -> DataFrame:
-    """Add ``doc_col``, the JSON text of ``text_col`` parsed once into a
-    VARIANT, with later filters kept above the parse (see ``fence``)."""
-    return fence(df.withColumn(doc_col, F.try_parse_json(F.col(text_col))))
+    """Add ``doc_col``, the JSON text of ``text_col`` parsed once for
+    ``Doc``, with later filters kept above the parse (see ``fence``)."""
+    return fence(parse_into(df, text_col, doc_col))

@@ -10,7 +10,7 @@ from aerolens.functions import aqi as aqi_fn
 from aerolens.functions.clock import format_local_time, parse_local_time
 from aerolens.functions.payload import NUMBER, Doc
 from aerolens.schemas import AIR_FIELDS, WEATHER_FIELDS
-from aerolens.operators.plan import with_json
+from aerolens.operators.plan import fence, with_json
 
 UNKNOWN = "Unknown"
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -92,23 +92,21 @@ def air_serving_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     df, doc = _decoded(messages)
     good = df.where(doc.is_object())
     pollutants = ["co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3"]
-    score = aqi_fn.aqi_score(
-        _score_input(doc, "$.pm2_5"),
-        _score_input(doc, "$.pm10"),
-        _score_input(doc, "$.no2"),
-        _score_input(doc, "$.o3"),
-    )
+    inputs = {f"__score_{p}": _score_input(doc, f"$.{p}") for p in ("pm2_5", "pm10", "no2", "o3")}
     rows = good.select(
         "seq",
         *[doc.number(f"$.{p}").alias(p) for p in pollutants],
-        score.alias("aqi"),
         doc.number("$.lat").alias("lat"),
         doc.number("$.lon").alias("lon"),
         parse_local_time(doc.string("$.created_at")).alias("created_at"),
         doc.text_or_default("$.city", UNKNOWN).alias("city"),
         doc.text_or_default("$.country", UNKNOWN).alias("country"),
+        *[column.alias(name) for name, column in inputs.items()],
     )
-    return rows, _quarantine(df, doc)
+    # The score names each input once per band; reading them from the JSON
+    # there would make the generated code too large to compile.
+    score = aqi_fn.aqi_score(*[F.col(name) for name in inputs])
+    return fence(rows).withColumn("aqi", score).select(*AIR_SERVING_COLUMNS), _quarantine(df, doc)
 
 
 WEATHER_SERVING_COLUMNS = [

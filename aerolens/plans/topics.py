@@ -158,7 +158,7 @@ def payload_key_census(spark: SparkSession, base_dir: str) -> DataFrame:
     df = with_json(df, "value")
     doc = Doc(F.col("doc"), F.col("value"))
     objs = df.where(doc.is_object()).select(
-        "topic", F.try_variant_get(F.col("doc"), "$", "map<string,variant>").alias("fields")
+        "topic", doc.fields().alias("fields")
     )
     objects = objs.groupBy("topic").agg(F.count(F.lit(1)).alias("objects"))
     entries = objs.select("topic", F.explode("fields").alias("key_name", "v"))
@@ -176,7 +176,7 @@ def ingest_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     dt = F.when(F.col("topic") == WEATHER_TOPIC, doc.integral("$.dt")).otherwise(doc.integral("$.list[0].dt"))
     lag = F.when(
         doc.is_object() & dt.isNotNull(),
-        (F.unix_micros("ingest_ts") - dt * F.lit(1_000_000)) / F.lit(1_000_000.0),
+        F.try_subtract(F.unix_micros("ingest_ts"), F.try_multiply(dt, F.lit(1_000_000))) / F.lit(1_000_000.0),
     )
     rows = df.select("topic", utc_date(F.col("ingest_ts")).alias("day"), lag.alias("lag"))
     return rows.groupBy("topic", "day").agg(

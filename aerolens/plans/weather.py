@@ -24,15 +24,8 @@ def weather_summary_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     observation time ``dt`` instead of ingest time."""
     from pyspark.sql import functions as F
 
-    from aerolens.functions.payload import Doc
-
-    from aerolens.operators.plan import fence, with_json
-
-    msgs = with_json(read_table(spark, base_dir, "weather_messages"), "value", "dt_doc")
-    doc = Doc(F.col("dt_doc"), F.col("value"))
-    with_dt = fence(msgs.withColumn("observed_at", F.timestamp_seconds(doc.integral("$.dt"))).drop("dt_doc"))
-    rows = parse.weather_rows(with_dt.where(F.col("observed_at").isNotNull()), carry=["observed_at"])
-    good = rows.where(F.col("parse_error").isNull())
+    rows = parse.weather_rows(read_table(spark, base_dir, "weather_messages"), observed=True)
+    good = rows.where(F.col("parse_error").isNull() & F.col("observed_at").isNotNull())
     out = summarize.weather_summary(good, time_col="observed_at")
     return out.select(
         "city", "window_start", "window_end", "n", "temperature", "feels_like_temp", "wind_speed",

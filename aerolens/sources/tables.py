@@ -15,6 +15,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Session setting: how many partitions tables of JSON text are spread over
+# before they are parsed. Unset, a scan keeps its own splits, which is right
+# for tables of many files; set it where a table is one small file.
+PARSE_PARTITIONS = "spark.aerolens.parse.partitions"
+
 # Tables whose rows carry JSON text that every job parses.
 JSON_TABLES = {
     "weather_messages", "air_messages", "weather_summaries", "air_summaries",
@@ -25,13 +30,16 @@ JSON_TABLES = {
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of one table under ``base_dir`` with its declared schema.
 
-    Tables of JSON text are spread over the cores when the scan has fewer
-    splits than that, since parsing dominates their cost.
+    Tables of JSON text follow the ``PARSE_PARTITIONS`` setting.
     """
-    from aerolens.operators.plan import spread
+    return _spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name)), name)
+
 
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
-    return spread(df, df.columns[0]) if name in JSON_TABLES else df
+def _spread(df: DataFrame, name: str) -> DataFrame:
+    """``df`` spread as ``PARSE_PARTITIONS`` says. Hashing the unique first
+    column keeps the spread the same when a task is retried."""
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions), df.columns[0]) if partitions and name in JSON_TABLES else df
 
 
 def stream_path(path: str) -> str:
@@ -45,33 +53,18 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
-
-
 def stream_table(
     spark: SparkSession,
     base_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of one table: every new file becomes input.
-
-    A table stored as one file arrives as one split per micro-batch, so its
-    JSON rows are spread over the cores before parsing; a folder of many
-    files is read as it is.
-    """
-    path = table_path(base_dir, name)
+    """Streaming read of one table: every new file becomes input. Tables of
+    JSON text follow the ``PARSE_PARTITIONS`` setting."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(stream_path(path))
-    if name in JSON_TABLES and _is_single_file(spark, path):
-        return df.repartition(spark.sparkContext.defaultParallelism, df.columns[0])
-    return df
+    return _spread(reader.parquet(stream_path(table_path(base_dir, name))), name)
 
 
 def stream_folder(

@@ -43,6 +43,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.aerolens.parse.partitions", "4")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
