@@ -2,6 +2,7 @@
 
     python -m aerolens JOB TABLES_DIR OUTPUT [--format parquet] [--param key=value ...]
     spark-submit --py-files aerolens.zip run_aerolens.py JOB TABLES_DIR OUTPUT
+    python -m aerolens live KAFKA_SERVERS CHECKPOINTS [--tap]
 
 Session settings (master, shuffle partitions, ``spark.checkpoint.dir``)
 come from ``spark-submit`` or the environment; the runner only adds a
@@ -12,11 +13,13 @@ from __future__ import annotations
 
 import argparse
 import ast
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.plans import air, catalog, collect, models, rollups, series, serving, streams, topics, weather
+from aerolens.plans import air, catalog, collect, episodes, models, rollups, series, serving, streams, topics, weather
+from aerolens.streaming.live import run_live
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     f.__name__: f
@@ -38,14 +41,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         topics.reading_range_validation, topics.city_stratified_sample,
         catalog.location_catalog_load, catalog.city_name_collisions, catalog.catalog_duplicates,
         catalog.stale_cities, catalog.label_mismatch, catalog.provider_name_mismatch,
-        collect.weather_lookup, collect.air_lookup, collect.collect_readings,
+        collect.weather_lookup, collect.air_lookup, collect.collect_readings, collect.collect_readings_replay,
+        collect.catalog_sweep,
         collect.sweep_completeness, collect.lookup_failures, collect.sweep_timing,
         serving.load_weather_serving, serving.load_air_serving, serving.air_serving_dedup_load,
         serving.weather_end_to_end, serving.air_quality_end_to_end, serving.air_summary_backfill,
-        serving.aqi_window_upsert, serving.summary_publish,
+        serving.aqi_window_upsert, serving.summary_publish, serving.serving_tables_load,
+        serving.serving_table_reconcile,
         streams.weather_summary_stream, streams.air_summary_stream, streams.summary_streams_entry,
         streams.air_serving_stream, streams.weather_serving_stream, streams.weather_air_stream_join,
         streams.raw_stream_scan, streams.collect_readings_stream,
+        streams.live_streams_with_taps, episodes.pollution_episodes,
         models.provider_category_model, models.aqi_forecast, models.city_pollution_clusters,
     ]
 }
@@ -60,7 +66,22 @@ def _param(text: str) -> tuple[str, object]:
     return key, value
 
 
+def live(argv: list[str]) -> None:
+    """Run the summary streams between Kafka topics until one stops."""
+    parser = argparse.ArgumentParser(prog="aerolens live", description="Summarize the raw Kafka topics as they flow.")
+    parser.add_argument("servers", help="Kafka bootstrap servers")
+    parser.add_argument("checkpoints", help="shared folder that keeps the streams' progress")
+    parser.add_argument("--delay-minutes", type=int, default=10)
+    parser.add_argument("--tap", action="store_true", help="print parsed messages and windows")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("aerolens-live").getOrCreate()
+    run_live(spark, args.servers, args.checkpoints, delay_minutes=args.delay_minutes, tap=args.tap)
+
+
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["live"]:
+        return live(argv[1:])
     parser = argparse.ArgumentParser(prog="aerolens", description="Run one aerolens job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")

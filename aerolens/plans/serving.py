@@ -4,14 +4,18 @@ one-shot jobs from raw messages, backfills, upserts and publishing."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.config import output_path
 from aerolens.functions.clock import utc_date
+from aerolens.functions.payload import Doc
 from aerolens.operators import parse, serving, summarize
+from aerolens.operators.plan import with_json
 from aerolens.plans import air, weather
+from aerolens.schemas import AIR_FIELDS
 from aerolens.sinks import tables as sink
 from aerolens.sources.tables import read_table, stream_table
 from aerolens.streaming.runner import drain
@@ -29,14 +33,16 @@ AIR_SERVING_SCHEMA = (
 QUARANTINE_SCHEMA = "seq bigint, ingest_ts timestamp, snippet string"
 
 
-def _incremental_load(spark, base_dir, source, table, projector, schema, columns):
+def _incremental_load(spark, base_dir, source, table, projector, schema, columns, append=None):
     """Append each new aggregated message to ``table`` once, across runs.
 
     The topic is read as a stream whose checkpoint records what was
     loaded; each micro-batch lands under its own batch partition, so a
     retried batch replaces itself instead of adding copies. Undecodable
     values go to a quarantine table the same way. Every row is written,
-    including a final partial batch.
+    including a final partial batch. ``append`` takes each batch's rows and
+    the table name as well, for a database; after a failure it can see a
+    batch again.
     """
     out = output_path(spark, base_dir, "serving", table)
     bad_out = output_path(spark, base_dir, "quarantine", source)
@@ -46,26 +52,83 @@ def _incremental_load(spark, base_dir, source, table, projector, schema, columns
         rows, bad = projector(batch)
         sink.write_batch(rows, out, batch_id)
         sink.write_batch(bad, bad_out, batch_id)
+        if append:
+            append(rows.select(*columns), table)
 
     drain(stream_table(spark, base_dir, source), checkpoint, load_batch)
     return sink.read_or_empty(spark, out, schema).select(*columns)
 
 
-def load_weather_serving(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_weather_serving(spark: SparkSession, base_dir: str, append=None) -> DataFrame:
     """Decode aggregated weather messages and append serving rows to
     weather_aqi_data exactly once per message."""
     return _incremental_load(
         spark, base_dir, "weather_summaries", "weather_aqi_data",
-        serving.weather_serving_rows, WEATHER_SERVING_SCHEMA, serving.WEATHER_SERVING_COLUMNS,
+        serving.weather_serving_rows, WEATHER_SERVING_SCHEMA, serving.WEATHER_SERVING_COLUMNS, append,
     )
 
 
-def load_air_serving(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_air_serving(spark: SparkSession, base_dir: str, append=None) -> DataFrame:
     """Decode aggregated air messages, score them and append rows to aqi_data
     exactly once per message."""
     return _incremental_load(
         spark, base_dir, "air_summaries", "aqi_data",
-        serving.air_serving_rows, AIR_SERVING_SCHEMA, serving.AIR_SERVING_COLUMNS,
+        serving.air_serving_rows, AIR_SERVING_SCHEMA, serving.AIR_SERVING_COLUMNS, append,
+    )
+
+
+def serving_tables_load(
+    spark: SparkSession, base_dir: str, append: Callable[[DataFrame, str], None] | None = None
+) -> DataFrame:
+    """One scheduled run of both serving loads, weather first, with a report
+    of what each table holds afterwards.
+
+    The air load starts only after the weather load has succeeded.
+    ``append(rows, table_name)`` sends each batch to a database too, for
+    example through ``sinks.jdbc.append_rows``.
+    """
+    reports = []
+    for load, table, source in (
+        (load_weather_serving, "weather_aqi_data", "weather_summaries"),
+        (load_air_serving, "aqi_data", "air_summaries"),
+    ):
+        stored = load(spark, base_dir, append).select("seq", F.lit(1).alias("stored"))
+        bad = sink.read_or_empty(spark, output_path(spark, base_dir, "quarantine", source), QUARANTINE_SCHEMA)
+        reports.append(
+            stored.unionByName(bad.select("seq", F.lit(0).alias("stored"))).agg(
+                F.lit(table).alias("table_name"),
+                F.count(F.lit(1)).alias("messages"),
+                F.count_if(F.col("stored") == 1).alias("loaded"),
+                F.count_if(F.col("stored") == 0).alias("quarantined"),
+                F.max("seq").alias("last_seq"),
+            )
+        )
+    return reports[0].unionByName(reports[1])
+
+
+def serving_table_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded aqi_data rows against the windows recomputed from raw
+    messages, per city and local day.
+
+    Rows of both sides that agree in every aqi_data column are counted
+    together; of each such set, as many as the smaller side has are paired.
+    The rest are surplus (loaded only) or missing (recomputed only).
+    """
+    loaded = load_air_serving(spark, base_dir).select(*AIR_FIELDS, F.lit(1).alias("l"), F.lit(0).alias("r"))
+    again = air_quality_end_to_end(spark, base_dir).select(*AIR_FIELDS, F.lit(0).alias("l"), F.lit(1).alias("r"))
+    same = loaded.unionByName(again).groupBy(*AIR_FIELDS).agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    scored = F.col("aqi").isNotNull()
+
+    def mean(side: str) -> Column:
+        return F.try_divide(F.sum(F.col("aqi") * F.col(side)), F.sum(F.when(scored, F.col(side))))
+
+    return same.groupBy("city", F.to_date("created_at").alias("day")).agg(
+        F.sum("l").alias("loaded"),
+        F.sum("r").alias("recomputed"),
+        F.sum(F.greatest(F.col("r") - F.col("l"), F.lit(0))).alias("missing"),
+        F.sum(F.greatest(F.col("l") - F.col("r"), F.lit(0))).alias("surplus"),
+        mean("l").alias("loaded_aqi"),
+        mean("r").alias("recomputed_aqi"),
     )
 
 
@@ -105,9 +168,13 @@ def air_serving_dedup_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return sink.read_or_empty(spark, out, schema).select(*serving.AIR_SERVING_COLUMNS)
 
 
-def _write_quarantine(spark, base_dir, rows: DataFrame, name: str) -> None:
-    bad = rows.where(F.col("parse_error").isNotNull()).select(
-        "seq", "ingest_ts", F.col("parse_error").alias("snippet"), utc_date(F.col("ingest_ts")).alias("day")
+def _write_quarantine(spark, base_dir, name: str, malformed: Callable[[Doc], Column]) -> None:
+    """Store the malformed messages of a raw topic by day. This is a scan of
+    its own that reads only what the test needs, so that the summary's scan
+    streams straight into its aggregation."""
+    messages = with_json(read_table(spark, base_dir, name), "value")
+    bad = messages.where(malformed(Doc(F.col("doc"), F.col("value")))).select(
+        "seq", "ingest_ts", parse.snippet(F.col("value")).alias("snippet"), utc_date(F.col("ingest_ts")).alias("day")
     )
     sink.replace_partitions(bad, output_path(spark, base_dir, "quarantine", name), ["day"])
 
@@ -118,13 +185,13 @@ def weather_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     The table is partitioned by UTC day of the window; a rerun replaces the
     days it covers, so windows are never stored twice.
     """
-    rows = parse.weather_rows(read_table(spark, base_dir, "weather_messages")).checkpoint()
-    _write_quarantine(spark, base_dir, rows, "weather_messages")
+    rows = parse.weather_rows(read_table(spark, base_dir, "weather_messages"))
+    _write_quarantine(spark, base_dir, "weather_messages", parse.weather_malformed)
     summary = summarize.weather_summary(rows)
     out_rows = serving.weather_window_serving(summary).withColumn("day", utc_date(F.col("window_start")))
     path = output_path(spark, base_dir, "serving", "weather_aqi_data_windows")
     sink.replace_partitions(out_rows, path, ["day"])
-    return spark.read.parquet(path).drop("day")
+    return sink.read_or_empty(spark, path, out_rows.schema).drop("day")
 
 
 def _air_window_rows(rows: DataFrame) -> DataFrame:
@@ -137,12 +204,12 @@ def air_quality_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     Malformed messages are quarantined with their snippet and still count
     in the windows as sentinels. A rerun replaces the days it covers.
     """
-    rows = parse.air_rows(read_table(spark, base_dir, "air_messages")).checkpoint()
-    _write_quarantine(spark, base_dir, rows, "air_messages")
+    rows = parse.air_rows(read_table(spark, base_dir, "air_messages"))
+    _write_quarantine(spark, base_dir, "air_messages", parse.air_malformed)
     out_rows = _air_window_rows(rows).withColumn("day", utc_date(F.col("window_start")))
     path = output_path(spark, base_dir, "serving", "aqi_data_windows")
     sink.replace_partitions(out_rows, path, ["day"])
-    return spark.read.parquet(path).drop("day")
+    return sink.read_or_empty(spark, path, out_rows.schema).drop("day")
 
 
 def air_summary_backfill(

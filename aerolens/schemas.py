@@ -17,7 +17,14 @@ RESPONSES = (
     "requested_at timestamp, status int, body string"
 )
 
+# Recorded provider answers by endpoint and request coordinate.
+RECORDINGS = (
+    "recording_id bigint, endpoint string, latitude double, longitude double, "
+    "recorded_at timestamp, status int, body string"
+)
+
 TABLE_SCHEMAS = {
+    "provider_recordings": RECORDINGS,
     "locations": LOCATIONS,
     "weather_responses": RESPONSES,
     "air_responses": RESPONSES,

@@ -9,15 +9,21 @@ from aerolens.schemas import LOCATIONS_CSV
 from aerolens.sources.tables import read_table
 
 
-def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog_csv(spark: SparkSession, path: str, schema: str = LOCATIONS_CSV) -> DataFrame:
     """Read the catalog CSV with its declared schema, header row first.
 
-    Rows get a ``location_id`` that is stable for a given file: the file's
-    row position is not available to a distributed reader, so the id is
-    the monotonically increasing id of the row, unique within the read.
+    A file that has no ids gets a ``location_id`` from a hash of the row's
+    name, country and coordinates, numbered where a row is repeated, so ids
+    do not depend on how the file is split or ordered. Pass
+    ``schema=LOCATIONS`` for a file that has them.
     """
-    df = spark.read.schema(LOCATIONS_CSV).option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return df.select(F.monotonically_increasing_id().alias("location_id"), *df.columns)
+    reader = spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+    df = reader.csv(path)
+    if "location_id" in df.columns:
+        return df
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    numbered = copies.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return numbered.select(F.xxhash64(*df.columns, "copy").alias("location_id"), *df.columns)
 
 
 def read_catalog(spark: SparkSession, base_dir: str) -> DataFrame:

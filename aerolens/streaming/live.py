@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.operators import serving
+from aerolens.operators import parse, serving
 from aerolens.sources.kafka import read_topic_stream, write_topic
 from aerolens.streaming.summaries import AIR, WEATHER, summary_frame
 from aerolens.streaming.taps import console_tap
@@ -39,7 +39,8 @@ def run_live(
     trigger_seconds: int = 30,
     tap: bool = False,
 ) -> None:
-    """Start both summary streams and block until one of them stops."""
+    """Start both summary streams and block until one of them stops. With
+    ``tap`` the parsed messages and the windows are printed as they flow."""
     plan = {
         WEATHER: (topics.raw_weather, topics.aggregated_weather, serving.encode_weather),
         AIR: (topics.raw_air, topics.aggregated_air, serving.encode_air),
@@ -62,6 +63,8 @@ def run_live(
             .start()
         )
         if tap:
+            parsed = parse.weather_rows(raw) if stream == WEATHER else parse.air_rows(raw)
+            queries.append(console_tap(parsed, f"parsed {stream}"))
             queries.append(console_tap(summaries, f"aggregated {stream}"))
     try:
         spark.streams.awaitAnyTermination()

@@ -11,6 +11,7 @@ by batch id, so a replayed batch replaces itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +69,10 @@ def start_summary_stream(
     delay_minutes: int = 10,
     available_now: bool = True,
     clock: str = INGEST_CLOCK,
+    watch: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the summary stream of one topic; returns the running query."""
+    """Start the summary stream of one topic; returns the running query.
+    ``watch`` sees each published batch of windows."""
     summaries = summary_frame(raw, stream, delay_minutes, clock)
     encode = serving.encode_weather if stream == WEATHER else serving.encode_air
 
@@ -80,6 +83,8 @@ def start_summary_stream(
             F.lit(None).cast("string").alias("key"), encode(batch).alias("value"), "city", "window_start"
         )
         sink.write_batch(messages, paths.topic, batch_id)
+        if watch:
+            watch(batch, batch_id)
         batch.unpersist()
 
     writer = (
