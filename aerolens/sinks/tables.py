@@ -83,14 +83,23 @@ def upsert(
 
     Only partitions that ``updates`` touches are read and rewritten. With
     ``prefer`` set, the row with the smallest ``prefer`` value wins per key;
-    otherwise the update replaces the stored row. The merged partitions are
-    checkpointed before the overwrite so the read never sees a half-written
-    table.
+    otherwise the update replaces the stored row.
+
+    The merged partitions are written beside the table first. If a run ends
+    while it replaces them in the table, the next one finds them there and
+    finishes the replacement before it merges anything.
     """
     from pyspark.sql import functions as F
 
+    pending = f"{path.rstrip('/')}_pending"
+    if table_exists(spark, f"{pending}/_SUCCESS"):
+        unfinished = spark.read.schema(schema).parquet(pending)
+        if not unfinished.isEmpty():
+            replace_partitions(unfinished, path, [partition_col])
+    updates = updates.persist()
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
+        updates.unpersist()
         return
     cols = [c for c in updates.columns]
     fresh = updates.withColumn("__rank", F.lit(0))
@@ -103,8 +112,10 @@ def upsert(
     order = [F.col(prefer), F.col("__rank")] if prefer else [F.col("__rank")]
     winner = F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order))
     merged = both.groupBy(*[F.col(k) for k in key]).agg(winner.alias("__row")).select("__row.*")
-    merged = merged.checkpoint()
-    replace_partitions(merged, path, [partition_col])
+    overwrite(merged, pending)
+    replace_partitions(spark.read.schema(schema).parquet(pending), path, [partition_col])
+    overwrite(spark.createDataFrame([], schema), pending)
+    updates.unpersist()
 
 
 def empty_partitions(spark: SparkSession, path: str, schema, partition_col: str, values) -> None:

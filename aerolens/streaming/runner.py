@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aerolens.sinks.tables import table_exists
+
 
 def drain(
     stream: DataFrame,
@@ -34,12 +37,26 @@ def drain(
     return query
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over all batches
-    of this run."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+class RowsRead:
+    """Rows that a query has read in each batch of its run.
+
+    Spark keeps only the latest progress updates of a query, so ``note`` is to
+    be called in every batch and once more after the last.
+    """
+
+    def __init__(self) -> None:
+        self.query: StreamingQuery | None = None
+        self.by_batch: dict[int, int] = {}
+
+    def note(self) -> None:
+        for progress in self.query.recentProgress if self.query else []:
+            self.by_batch[progress.batchId] = progress.numInputRows
+
+
+def rows_in_open_windows(spark: SparkSession, checkpoint: str) -> int:
+    """Input rows that a windowed count holds in its state, read from the
+    last batch that its checkpoint has committed."""
+    if not table_exists(spark, f"{checkpoint}/commits/0"):
+        return 0
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.agg(F.coalesce(F.sum("value.count"), F.lit(0))).first()[0]

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolens.operators import parse, serving, summarize
 from aerolens.sinks import tables as sink
-from aerolens.streaming.runner import rows_dropped_by_watermark
+from aerolens.streaming.runner import RowsRead, rows_in_open_windows
 
 WEATHER = "weather"
 AIR = "air"
@@ -70,13 +70,17 @@ def start_summary_stream(
     available_now: bool = True,
     clock: str = INGEST_CLOCK,
     watch: Callable[[DataFrame, int], None] | None = None,
+    read: RowsRead | None = None,
 ) -> StreamingQuery:
     """Start the summary stream of one topic; returns the running query.
-    ``watch`` sees each published batch of windows."""
+    ``watch`` sees each published batch of windows; ``read`` collects how
+    many rows each batch has read."""
+    read = read or RowsRead()
     summaries = summary_frame(raw, stream, delay_minutes, clock)
     encode = serving.encode_weather if stream == WEATHER else serving.encode_air
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        read.note()
         batch = batch.persist()
         sink.write_batch(batch, paths.summaries, batch_id)
         messages = batch.select(
@@ -93,17 +97,45 @@ def start_summary_stream(
         .foreachBatch(publish)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    read.query = writer.start()
+    return read.query
 
 
-def record_late_rows(spark: SparkSession, query: StreamingQuery, stream: str, metrics_path: str) -> int:
-    """Append this run's count of rows dropped as late to the metrics table."""
-    dropped = rows_dropped_by_watermark(query)
-    row = spark.createDataFrame(
-        [(stream, str(query.runId), dropped)], "stream string, run_id string, rows_dropped_by_watermark long"
-    )
-    sink.append(row, metrics_path)
-    return dropped
+LATE_SCHEMA = "stream string, run_id string, late_rows long"
+
+
+@dataclass
+class LateRows:
+    """Counts the rows that one run drops because their window had closed.
+
+    Spark's own metric counts them after it has combined the rows of a city
+    and window. Here they are what remains of the rows read after those in
+    emitted windows and those that joined the open ones.
+    """
+
+    spark: SparkSession
+    stream: str
+    paths: SummaryStreamPaths
+
+    def __post_init__(self) -> None:
+        self.read = RowsRead()
+        self.open_before = rows_in_open_windows(self.spark, self.paths.checkpoint)
+
+    def record(self) -> int:
+        """Append the ended run's count to the metrics table."""
+        self.read.note()
+        late = 0
+        if self.read.by_batch:
+            emitted_rows = (
+                sink.read_or_empty(self.spark, self.paths.summaries, summary_schema(self.stream) + ", batch int")
+                .where(F.col("batch") >= min(self.read.by_batch))
+                .agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+            )
+            joined = rows_in_open_windows(self.spark, self.paths.checkpoint) - self.open_before
+            late = sum(self.read.by_batch.values()) - emitted_rows - joined
+        row = self.spark.createDataFrame([(self.stream, str(self.read.query.runId), late)], LATE_SCHEMA)
+        sink.append(row, self.paths.metrics)
+        return late
 
 
 def run_summary_stream(
@@ -115,9 +147,9 @@ def run_summary_stream(
 ) -> DataFrame:
     """Drain the available input, record late rows, and return every
     window the stream has emitted so far."""
-    query = start_summary_stream(raw, stream, paths, delay_minutes)
-    query.awaitTermination()
-    record_late_rows(spark, query, stream, paths.metrics)
+    late = LateRows(spark, stream, paths)
+    start_summary_stream(raw, stream, paths, delay_minutes, read=late.read).awaitTermination()
+    late.record()
     return emitted(spark, paths, stream)
 
 

@@ -149,7 +149,7 @@ def test_stream_windows_close_and_late_rows_drop(spark, tmp_path):
                            (6, "b", _air("b", 1), t(9, 0))], ENVELOPE).write.mode("append").parquet(land)
     out = run_summary_stream(spark, stream_folder(spark, land, ENVELOPE), "air", paths, 0).collect()
     assert sorted((r.city, r.window_start.minute, r.n, r.pm2_5) for r in out) == [("a", 0, 2, 2.0), ("a", 2, 2, 15.0)]
-    dropped = spark.read.parquet(paths.metrics).agg(F.sum("rows_dropped_by_watermark")).first()[0]
+    dropped = spark.read.parquet(paths.metrics).agg(F.sum("late_rows")).first()[0]
     assert dropped == 1
     topic = [json.loads(r.value) for r in spark.read.parquet(paths.topic).collect()]
     assert all(list(m) == ["co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3", "aqi", "lat", "lon",

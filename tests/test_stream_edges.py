@@ -68,3 +68,43 @@ def test_response_of_a_later_batch_joins_its_pair(spark, tmp_path):
     assert sorted((r.topic, r.location_id) for r in later) == sorted([*got, ("weather", 3)])
     batch = {(r.topic, r.sweep_id, r.location_id): r.value for r in collect.collect_readings(spark, d).collect()}
     assert all(json.loads(batch[r.topic, r.sweep_id, r.location_id]) == json.loads(r.value) for r in later)
+
+
+def test_late_rows_are_counted_one_by_one(spark, tmp_path):
+    d = str(tmp_path)
+    path = streams.summary_paths(spark, d, streams.AIR, "summary_d10").metrics
+
+    def run():
+        streams.air_summary_stream(spark, d)
+        return sorted(r.late_rows for r in spark.read.parquet(path).collect())
+
+    _write(spark, d, "air_messages", [_message(1, 0), _message(2, 5), _message(3, 3600), _message(4, 3601, "Bergen")])
+    assert run() == [0]
+    _write(spark, d, "air_messages", [_message(i, i) for i in range(10, 20)] + [_message(30, 3602), _message(31, 9000)])
+    assert run() == [0, 10]
+    assert run() == [0, 0, 10]
+
+
+def test_interrupted_merge_loses_nothing(spark, tmp_path, monkeypatch):
+    from aerolens.sinks import tables as sink
+
+    path, schema = str(tmp_path / "t"), "k int, v string, day int"
+
+    def merge(rows):
+        sink.upsert(spark, spark.createDataFrame(rows, schema), path, ["k"], "day", schema)
+
+    merge([(1, "a", 1), (2, "b", 1), (3, "c", 2)])
+    replace = sink.replace_partitions
+
+    def broken(df, target, partition_by):
+        replace(df.where("k = 9"), target, partition_by)
+        (tmp_path / "t" / "day=1").rename(tmp_path / "lost")
+        raise OSError("the cluster went away")
+
+    monkeypatch.setattr(sink, "replace_partitions", broken)
+    with pytest.raises(OSError):
+        merge([(2, "B", 1)])
+    monkeypatch.setattr(sink, "replace_partitions", replace)
+    merge([(2, "B", 1)])
+    rows = spark.read.schema(schema).parquet(path).collect()
+    assert sorted(map(tuple, rows)) == [(1, "a", 1), (2, "B", 1), (3, "c", 2)]
