@@ -2,9 +2,10 @@
 
 The connector jar (spark-sql-kafka) must be on the classpath. Records are
 normalised to the envelope every job reads: ``seq``, ``key``, ``value``
-(UTF-8 text) and ``ingest_ts`` (the record timestamp). ``seq`` is the
-partition offset; raw topics are keyed by city, so all records of a city
-share a partition and offsets order them by arrival.
+(UTF-8 text) and ``ingest_ts`` (the record timestamp). ``seq`` joins the
+offset with the partition number, which makes it unique in the topic. Raw
+topics are keyed by city, so all records of a city share a partition and
+``seq`` orders them by arrival.
 """
 
 from __future__ import annotations
@@ -13,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Room for partition numbers below the offset in ``seq``.
+MAX_PARTITIONS = 65_536
+
+
 def _envelope(records: DataFrame) -> DataFrame:
     return records.select(
-        F.col("offset").alias("seq"),
+        (F.col("offset") * F.lit(MAX_PARTITIONS) + F.col("partition")).alias("seq"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("ingest_ts"),

@@ -12,8 +12,8 @@ def test_catalog_csv_declared_schema(spark, tmp_path):
     path.write_text("name,country_name,latitude,longitude\nZürich ,CH,47.37,8.54\n,XX,1.0,2.0\nBad,YY,95.0,not-a-number\n")
     df = read_catalog_csv(spark, str(path))
     assert df.columns == ["location_id", "name", "country_name", "latitude", "longitude"]
-    rows = df.orderBy("location_id").collect()
-    assert [r.name for r in rows] == ["Zürich ", None, "Bad"]
+    rows = df.orderBy("latitude").collect()
+    assert [r.name for r in rows] == [None, "Zürich ", "Bad"]
     assert rows[2].latitude == 95.0 and rows[2].longitude is None
     assert df.select("location_id").distinct().count() == 3
 
@@ -43,4 +43,6 @@ def test_kafka_records_become_envelopes(spark):
     env = _envelope(records)
     assert env.columns == ["seq", "key", "value", "ingest_ts"]
     rows = sorted(env.collect(), key=lambda r: r.seq)
-    assert [(r.seq, r.key, r.value) for r in rows] == [(7, None, "{}"), (41, "Zürich", '{"city": "Zürich"}')]
+    assert [(r.seq, r.key, r.value) for r in rows] == [
+        (7 * 65536 + 1, None, "{}"), (41 * 65536, "Zürich", '{"city": "Zürich"}')
+    ]
