@@ -1,4 +1,4 @@
-"""Exact medians from value histograms.
+"""Exact medians and percentiles from value histograms.
 
 A median per group over raw rows would merge every task's partial state
 for a group in one reducer. Counting rows per (group, value) first spreads
@@ -37,3 +37,24 @@ def median_from_histogram(hist: DataFrame, groups: Sequence[str], value: str, ou
         F.min(F.when(F.col("__upto") >= hi, F.col(value))).alias("__hi"),
     )
     return picked.select(*groups, ((F.col("__lo") + F.col("__hi")) / F.lit(2.0)).alias(out))
+
+
+def percentiles_from_histogram(hist: DataFrame, groups: Sequence[str], value: str, percents: dict[str, int]) -> DataFrame:
+    """Nearest-rank percentiles per group from (groups, value, count) rows.
+
+    Column ``name`` of ``percents`` is the smallest value that at least that
+    percentage of the group's rows does not exceed; ``count`` is their number.
+    """
+    whole = Window.partitionBy(*groups)
+    ranked = hist.select(
+        *groups, value, "count",
+        F.sum("count").over(whole.orderBy(value)).alias("__upto"),
+        F.sum("count").over(whole).alias("__n"),
+    )
+    return ranked.groupBy(*groups).agg(
+        F.sum("count").alias("count"),
+        *[
+            F.min(F.when(F.col("__upto") * 100 >= F.col("__n") * percent, F.col(value))).alias(name)
+            for name, percent in percents.items()
+        ],
+    )

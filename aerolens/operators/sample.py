@@ -13,43 +13,31 @@ def stratified_sample(df: DataFrame, stratum: str, id_col: str, fraction: float,
     """Exactly ``ceil(fraction * m)`` rows of each stratum of ``m`` rows.
 
     Each row gets a pseudo-random rank from a hash of its id and the seed,
-    so the choice is repeatable and independent of row order. Rather than
-    sorting whole strata, ranks are binned: a histogram per stratum (one
-    row per stratum and bin) finds the bin holding the cut, every row below
-    it is taken, and only the rows of that one bin are ordered.
+    so the choice is repeatable and independent of row order. The sample is
+    every row up to its stratum's last rank. That rank is found without
+    sorting whole strata: a histogram of ranks names the bin that holds it,
+    and only the rows of that bin are ordered. This first pass reads ids and
+    strata alone; the other columns are read once, for the final filter.
     """
     rank = F.xxhash64(F.col(id_col), F.lit(seed)).bitwiseAND(F.lit((1 << HASH_BITS) - 1))
-    ranked = df.withColumn("__r", rank).withColumn("__bin", F.shiftright(F.col("__r"), HASH_BITS - BIN_BITS))
-
-    hist = ranked.groupBy(stratum, "__bin").agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(stratum).orderBy("__bin")
-    cum = hist.select(
-        stratum,
-        "__bin",
-        F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__upto"),
-        F.sum("__c").over(Window.partitionBy(stratum)).alias("__m"),
-    )
-    need = F.ceil(F.lit(fraction) * F.col("__m")).cast("long")
-    lagged = cum.withColumn("__need", need).withColumn(
-        "__prev", F.coalesce(F.lag("__upto").over(w), F.lit(0))
+    ranks = df.select(F.col(stratum).alias("stratum"), rank.alias("rank"), F.col(id_col).alias("id")).withColumn(
+        "bin", F.shiftright("rank", HASH_BITS - BIN_BITS)
     )
-    plan = lagged.select(
-        stratum,
-        "__bin",
-        F.when(F.col("__upto") <= F.col("__need"), F.lit("all"))
-        .when(F.col("__prev") < F.col("__need"), F.lit("part"))
-        .otherwise(F.lit("none"))
-        .alias("__take"),
-        (F.col("__need") - F.col("__prev")).alias("__left"),
-    ).where(F.col("__take") != "none")
 
-    chosen = ranked.join(plan, on=[stratum, "__bin"], how="inner")
-    whole_bins = chosen.where(F.col("__take") == "all")
-    wp = Window.partitionBy(stratum, "__bin").orderBy("__r", id_col)
-    cut_bin = (
-        chosen.where(F.col("__take") == "part")
-        .withColumn("__rn", F.row_number().over(wp))
-        .where(F.col("__rn") <= F.col("__left"))
+    bins = ranks.groupBy("stratum", "bin").agg(F.count(F.lit(1)).alias("rows"))
+    whole = Window.partitionBy("stratum")
+    upto = F.sum("rows").over(whole.orderBy("bin"))
+    wanted = F.ceil(F.lit(fraction) * F.sum("rows").over(whole)).cast("long")
+    missing = F.col("wanted") - (F.col("upto") - F.col("rows"))
+    last_bins = (
+        bins.select("stratum", "bin", "rows", upto.alias("upto"), wanted.alias("wanted"))
+        .where(missing.between(F.lit(1), F.col("rows")))
+        .select(F.col("stratum").alias("of"), F.col("bin").alias("last_bin"), missing.alias("missing"))
+    )
+    in_bin = ranks.join(last_bins, F.col("stratum").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("last_bin")))
+    place = F.row_number().over(Window.partitionBy("stratum").orderBy("rank", "id"))
+    last = in_bin.withColumn("place", place).where(F.col("place") == F.col("missing")).select(
+        F.col("stratum").alias("__of"), F.struct("rank", "id").alias("__last")
     )
-    cols = [c for c in df.columns]
-    return whole_bins.select(*cols).unionByName(cut_bin.select(*cols))
+    taken = F.struct(rank.alias("rank"), F.col(id_col).alias("id")) <= F.col("__last")
+    return df.join(last, F.col(stratum).eqNullSafe(F.col("__of")) & taken).select(*df.columns)

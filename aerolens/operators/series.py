@@ -86,64 +86,25 @@ def sessions(
     Returns keys, ``session_start`` (first timestamp), ``session_last`` (last
     timestamp) and ``rows``.
 
-    Rows are first sessionized inside time buckets of one gap length, so a
-    window partition holds one key's rows of one bucket only. Because a
-    bucket is as long as the gap, an empty bucket always ends a session, and
-    a session can only continue across the boundary into the next bucket.
-    The per-bucket summaries (one row per key and bucket) are then chained:
-    a bucket's first session joins the last session of the nearest earlier
-    bucket that either holds several sessions or starts a new one.
+    Rows of one key in one time bucket as long as the gap always share a
+    session, so they are first combined into one row per key and bucket.
+    What is left to order grows with elapsed time, not with messages.
     """
     keys = list(keys)
-    gap_micros = gap_seconds * MICROS_PER_SECOND
-    micros = F.unix_micros(F.col(ts_col))
-    # Equal timestamps always share a session: count them once.
-    points = df.groupBy(*keys, micros.alias("t")).agg(F.count(F.lit(1)).alias("rows"))
-    points = points.withColumn("bucket", F.floor(F.col("t") / F.lit(gap_micros)).cast("long"))
-
-    wb = Window.partitionBy(*keys, "bucket").orderBy("t")
-    prev_t = F.lag("t").over(wb)
-    starts = points.withColumn(
-        "__new", F.when(prev_t.isNull() | (F.col("t") - prev_t >= F.lit(gap_micros)), 1).otherwise(0)
-    ).withColumn("local_sid", F.sum("__new").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
-    local = starts.groupBy(*keys, "bucket", "local_sid").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.sum("rows").alias("rows")
-    )
-
-    per_bucket = local.groupBy(*keys, "bucket").agg(
-        F.count(F.lit(1)).alias("n_local"),
-        F.min("first_t").alias("bucket_first"),
-        F.max("last_t").alias("bucket_last"),
-    )
-    wk = Window.partitionBy(*keys).orderBy("bucket")
-    prev_last = F.lag("bucket_last").over(wk)
-    chained = per_bucket.withColumn(
-        "merges", F.coalesce(F.col("bucket_first") - prev_last < F.lit(gap_micros), F.lit(False))
-    )
-    is_break = (F.col("n_local") > 1) | ~F.col("merges")
-    root = F.last(
-        F.when(is_break, F.struct(F.col("bucket").alias("b"), F.col("n_local").alias("s"))),
-        ignorenulls=True,
-    ).over(wk.rowsBetween(Window.unboundedPreceding, -1))
-    roots = chained.select(*[F.col(k).alias(f"__r_{k}") for k in keys], F.col("bucket").alias("__r_bucket"),
-                           "merges", root.alias("root"))
-
-    # Keys may be NULL (one group of their own), so they join null-safe.
-    cond = F.col("bucket") == F.col("__r_bucket")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"__r_{k}"))
-    joined = local.join(roots, on=cond, how="inner")
-    own = F.struct(F.col("bucket").alias("b"), F.col("local_sid").alias("s"))
-    session_id = F.when((F.col("local_sid") == 1) & F.col("merges"), F.col("root")).otherwise(own)
-    out = joined.groupBy(*keys, session_id.alias("sid")).agg(
-        F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.sum("rows").alias("rows")
-    )
-    return out.select(
-        *keys,
-        F.timestamp_micros(F.col("first_t")).alias("session_start"),
-        F.timestamp_micros(F.col("last_t")).alias("session_last"),
-        F.col("rows").cast("long").alias("rows"),
+    gap_micros = F.lit(gap_seconds * MICROS_PER_SECOND)
+    t = F.unix_micros(F.col(ts_col))
+    buckets = df.groupBy(*keys, (t - F.pmod(t, gap_micros)).alias("bucket")).agg(
+        F.min(t).alias("first_t"), F.max(t).alias("last_t"), F.count(F.lit(1)).alias("rows")
     )
+    in_time = Window.partitionBy(*keys).orderBy("bucket")
+    silence = F.col("first_t") - F.lag("last_t").over(in_time)
+    opens = F.when(silence < gap_micros, 0).otherwise(1)
+    numbered = buckets.withColumn("opens", opens).withColumn("session", F.sum("opens").over(in_time))
+    return numbered.groupBy(*keys, "session").agg(
+        F.timestamp_micros(F.min("first_t")).alias("session_start"),
+        F.timestamp_micros(F.max("last_t")).alias("session_last"),
+        F.sum("rows").alias("rows"),
+    ).drop("session")
 
 
 def prior_max(
@@ -151,23 +112,19 @@ def prior_max(
     partition: Sequence[str],
     order_col: str,
     value_col: str,
-    blocks: int,
+    block_span: int,
 ) -> DataFrame:
     """Add ``prior_max``: the largest ``value_col`` among rows of the same
     partition with a smaller ``order_col`` (NULL for the first row).
 
     A running maximum over a whole table in arrival order would run in one
-    task. Instead rows are cut into ``blocks`` ranges of ``order_col`` by
-    approximate quantiles; each block computes its running maximum on its
-    own, and the maxima of all earlier blocks come from a small per-block
-    table.
+    task. Instead each range of ``block_span`` values of the integer
+    ``order_col`` computes its running maximum on its own, and the maxima of
+    all earlier ranges come from a table with one row per range.
     """
     partition = list(partition)
-    splits = df.approxQuantile(order_col, [i / blocks for i in range(1, blocks)], 0.001) if blocks > 1 else []
-    block = F.lit(0)
-    for s in sorted(set(splits)):
-        block = block + F.when(F.col(order_col).cast("double") >= F.lit(float(s)), 1).otherwise(0)
-    tagged = df.withColumn("__block", block)
+    order = F.col(order_col)
+    tagged = df.withColumn("__block", order - F.pmod(order, F.lit(block_span)))
 
     block_max = tagged.groupBy(*partition, "__block").agg(F.max(value_col).alias("__bmax"))
     wb = Window.partitionBy(*partition).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)

@@ -59,17 +59,17 @@ def aqi_score(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _distinct_messages(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """Raw messages with redelivered copies removed (equal key, value and
-    ingest_ts; the smallest seq is kept)."""
-    msgs = read_table(spark, base_dir, table)
-    return msgs.groupBy("key", "value", "ingest_ts").agg(F.min("seq").alias("seq"))
-
-
 def air_summary_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Air summary per city and window after removing redelivered copies."""
-    rows = parse.air_rows(_distinct_messages(spark, base_dir, "air_messages"))
-    return summarize.air_summary(rows).select(*summarize.AIR_SUMMARY_COLUMNS)
+    """Air summary per city and window after removing redelivered copies.
+
+    Messages equal in key, value and ingest time count once, with their
+    smallest seq. They are parsed first: a digest stands for the value from
+    then on, so its text is never shuffled.
+    """
+    messages = read_table(spark, base_dir, "air_messages").withColumn("digest", F.sha2("value", 256))
+    rows = parse.air_rows(messages, carry=("key", "digest"))
+    distinct = rows.groupBy(*[c for c in rows.columns if c != "seq"]).agg(F.min("seq").alias("seq"))
+    return summarize.air_summary(distinct).select(*summarize.AIR_SUMMARY_COLUMNS)
 
 
 def air_summary_by_city_country(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aerolens.functions import aqi as aqi_fn
 from aerolens.functions.clock import utc_date, utc_hour
 from aerolens.operators import score
+from aerolens.operators.quantiles import histogram, percentiles_from_histogram
 from aerolens.plans import air, weather
 from aerolens.operators.plan import with_json
 
@@ -89,10 +90,9 @@ def country_aqi_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     df = _scored(spark, base_dir).where(
         F.col("city").isNotNull() & F.col("country").isNotNull() & F.col("score").isNotNull()
     )
-    return df.groupBy("country", utc_date(F.col("window_start")).alias("day")).agg(
-        F.count(F.lit(1)).alias("scores"),
-        F.expr("percentile_disc(0.5) within group (order by score)").alias("p50"),
-        F.expr("percentile_disc(0.9) within group (order by score)").alias("p90"),
+    scores = histogram(df.withColumn("day", utc_date(F.col("window_start"))), ["country", "day"], "score")
+    return percentiles_from_histogram(scores, ["country", "day"], "score", {"p50": 50, "p90": 90}).withColumnRenamed(
+        "count", "scores"
     )
 
 

@@ -49,15 +49,17 @@ def dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def late_arrivals(spark: SparkSession, base_dir: str, delay_minutes: int = 10, blocks: int = 64) -> DataFrame:
+def late_arrivals(
+    spark: SparkSession, base_dir: str, delay_minutes: int = 10, block_span: int = 1_000_000
+) -> DataFrame:
     """Raw messages that arrive after their window closed under a watermark delay.
 
     The newest ingest time seen before each row (in seq order) is computed
-    per topic with a block-wise running maximum, so no single task sorts a
-    whole topic.
+    per topic over ranges of ``block_span`` seq values, so no single task
+    sorts a whole topic.
     """
     msgs = _both_raw(spark, base_dir).select("topic", "seq", "key", "ingest_ts")
-    with_prior = series.prior_max(msgs, ["topic"], "seq", "ingest_ts", blocks)
+    with_prior = series.prior_max(msgs, ["topic"], "seq", "ingest_ts", block_span)
     start = window_start(F.col("ingest_ts"))
     close = F.timestamp_micros(F.unix_micros(start) + F.lit((120 + delay_minutes * 60) * 1_000_000))
     late = with_prior.where(F.col("prior_max") >= close)
@@ -71,21 +73,24 @@ def late_arrivals(spark: SparkSession, base_dir: str, delay_minutes: int = 10, b
     )
 
 
+def _key_counts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Rows per raw topic and key, and rows per topic as ``total``."""
+    counts = _both_raw(spark, base_dir).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("rows"))
+    return counts, counts.groupBy("topic").agg(F.sum("rows").alias("total"))
+
+
 def key_skew_profile(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """Top-k keys per raw topic with their share of rows."""
-    msgs = _both_raw(spark, base_dir)
-    counts = msgs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy("topic"))
-    ranked = counts.select(
-        "topic",
-        "key",
-        "rows",
-        (F.col("rows") / total).alias("share"),
-        F.row_number()
-        .over(Window.partitionBy("topic").orderBy(F.col("rows").desc(), F.col("key").asc()))
-        .alias("rank"),
+    """Top-k keys per raw topic with their share of rows.
+
+    Each task keeps its own first ``k`` keys before they meet, so no task
+    holds all keys of a topic.
+    """
+    counts, totals = _key_counts(spark, base_dir)
+    by_rows = Window.partitionBy("topic").orderBy(F.col("rows").desc(), F.col("key").asc())
+    top = counts.withColumn("rank", F.row_number().over(by_rows)).where(F.col("rank") <= k)
+    return top.join(totals, "topic").select(
+        "topic", "rank", "key", "rows", (F.col("rows") / F.col("total")).alias("share")
     )
-    return ranked.where(F.col("rank") <= k).select("topic", "rank", "key", "rows", "share")
 
 
 def approx_distinct_cities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,11 +111,9 @@ def approx_heavy_hitter_cities(spark: SparkSession, base_dir: str, phi: float =
     Counts per key are combined map-side before the shuffle, so a hot key
     costs one partial count per task; the counts returned are exact.
     """
-    msgs = _both_raw(spark, base_dir)
-    counts = msgs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = F.sum("est_rows").over(Window.partitionBy("topic"))
-    with_total = counts.withColumn("__total", total)
-    return with_total.where(F.col("est_rows") >= F.lit(phi) * F.col("__total")).select("topic", "key", "est_rows")
+    counts, totals = _key_counts(spark, base_dir)
+    heavy = counts.join(totals, "topic").where(F.col("rows") >= F.lit(phi) * F.col("total"))
+    return heavy.select("topic", "key", F.col("rows").alias("est_rows"))
 
 
 def _decoded_raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,7 +145,11 @@ def created_at_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payload_key_census(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top-level JSON keys per topic: rows having each key, JSON nulls, and objects."""
+    """Top-level JSON keys per topic: rows having each key, JSON nulls, and objects.
+
+    Every object adds an entry without a name beside those of its keys, so one
+    pass over the messages counts both keys and objects.
+    """
     tables = [
         ("weather", "weather_messages"),
         ("air", "air_messages"),
@@ -157,16 +164,17 @@ def payload_key_census(spark: SparkSession, base_dir: str) -> DataFrame:
         df = df.unionByName(f)
     df = with_json(df, "value")
     doc = Doc(F.col("doc"), F.col("value"))
-    objs = df.where(doc.is_object()).select(
-        "topic", doc.fields().alias("fields")
+    of_keys = F.transform(
+        F.map_entries(doc.fields()),
+        lambda e: F.struct(e["key"].alias("key_name"), F.is_variant_null(e["value"]).alias("is_null")),
     )
-    objects = objs.groupBy("topic").agg(F.count(F.lit(1)).alias("objects"))
-    entries = objs.select("topic", F.explode("fields").alias("key_name", "v"))
-    per_key = entries.groupBy("topic", "key_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.is_variant_null(F.col("v")), 1).otherwise(0)).cast("long").alias("nulls"),
+    of_object = F.array(F.struct(F.lit(None).cast("string").alias("key_name"), F.lit(False).alias("is_null")))
+    entries = df.where(doc.is_object()).select("topic", F.explode(F.concat(of_object, of_keys)).alias("entry"))
+    counted = entries.groupBy("topic", "entry.key_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("entry.is_null").alias("nulls")
     )
-    return per_key.join(objects, on="topic", how="inner").select("topic", "key_name", "rows", "nulls", "objects")
+    objects = F.max(F.when(F.col("key_name").isNull(), F.col("rows"))).over(Window.partitionBy("topic"))
+    return counted.withColumn("objects", objects).where(F.col("key_name").isNotNull())
 
 
 def ingest_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
