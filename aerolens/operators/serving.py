@@ -3,6 +3,8 @@ projecting serving rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,9 +73,9 @@ def weather_serving_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, _quarantine(df, doc)
 
 
-def _quarantine(df: DataFrame, doc: Doc) -> DataFrame:
+def _quarantine(df: DataFrame, doc: Doc, carry: Sequence[str] = ()) -> DataFrame:
     return df.where(~doc.is_object()).select(
-        "seq", "ingest_ts", F.substring("value", 1, 100).alias("snippet")
+        "seq", "ingest_ts", F.substring("value", 1, 100).alias("snippet"), *carry
     )
 
 
@@ -83,11 +85,11 @@ def _score_input(doc: Doc, path: str) -> Column:
     return F.when(doc.node(path).isNull(), F.lit(0.0)).when(doc.kind(path) == NUMBER, doc.double(path))
 
 
-def air_serving_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def air_serving_rows(messages: DataFrame, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Scored air serving rows from aggregated air messages.
 
     Returns (rows, quarantine). The provider ``aqi`` key is replaced by the
-    computed score.
+    computed score. Columns named in ``carry`` are passed through.
     """
     df, doc = _decoded(messages)
     good = df.where(doc.is_object())
@@ -102,11 +104,13 @@ def air_serving_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         doc.text_or_default("$.city", UNKNOWN).alias("city"),
         doc.text_or_default("$.country", UNKNOWN).alias("country"),
         *[column.alias(name) for name, column in inputs.items()],
+        *carry,
     )
     # The score names each input once per band; reading them from the JSON
     # there would make the generated code too large to compile.
     score = aqi_fn.aqi_score(*[F.col(name) for name in inputs])
-    return fence(rows).withColumn("aqi", score).select(*AIR_SERVING_COLUMNS), _quarantine(df, doc)
+    scored = fence(rows).withColumn("aqi", score)
+    return scored.select(*AIR_SERVING_COLUMNS, *carry), _quarantine(df, doc, carry)
 
 
 WEATHER_SERVING_COLUMNS = [

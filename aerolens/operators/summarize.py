@@ -103,6 +103,10 @@ def weather_summary(
     return _flatten_window(grouped, keys, out, keep_window)
 
 
+def _air_sum(measure: str) -> Column:
+    return F.sum(narrow(F.coalesce(F.col(measure), F.lit(0.0))))
+
+
 def air_summary(
     rows: DataFrame,
     keys: Sequence[str] = ("city",),
@@ -118,7 +122,7 @@ def air_summary(
     attrs = [("country", "text"), ("lat", "number"), ("lon", "number"), ("created_at", "time")]
     aggs = [
         n.alias("n"),
-        *[F.sum(narrow(F.coalesce(F.col(m), F.lit(0.0)))).alias(f"__sum_{m}") for m in AIR_MEASURES],
+        *[_air_sum(m).alias(f"__sum_{m}") for m in AIR_MEASURES],
         *[_last_present(a, order_col, kind) for a, kind in attrs if a not in keys],
     ]
     grouped = rows.groupBy(_window(time_col, duration), *keys).agg(*aggs)
@@ -133,6 +137,35 @@ def air_summary(
     return _flatten_window(grouped, keys, out, keep_window)
 
 
+# The pollutants that the air-quality score is made of.
+SCORED = ["pm2_5", "pm10", "no2", "o3"]
+
+
+def air_parts(rows: DataFrame) -> DataFrame:
+    """What ``air_summary`` needs of these rows for a window's score, in a form
+    that can be added to that of other rows: per city and window, row count,
+    sums, and the last present country with its seq."""
+    country = F.when(_present(F.col("country"), "text"), F.struct("seq", "country"))
+    grouped = rows.groupBy(_window("ingest_ts", WINDOW), "city").agg(
+        F.count(F.lit(1)).alias("n"), *[_air_sum(m).alias(f"sum_{m}") for m in SCORED], F.max(country).alias("last_country")
+    )
+    return _flatten_window(grouped, ["city"], ["n", *[f"sum_{m}" for m in SCORED], "last_country"], False)
+
+
+def add_air_parts(parts: DataFrame, keep: Sequence[str], *more: Column) -> DataFrame:
+    """One row per city and window from several ``air_parts``; ``keep`` names
+    columns that depend on the window."""
+    return parts.groupBy("window_start", "window_end", "city", *keep).agg(
+        F.sum("n").alias("n"), *[F.sum(f"sum_{m}").alias(f"sum_{m}") for m in SCORED],
+        F.max("last_country").alias("last_country"), *more,
+    )
+
+
+def air_part_means() -> list[Column]:
+    """The rounded means of ``air_summary`` from the columns of ``air_parts``."""
+    return [round2(F.col(f"sum_{m}") / F.col("n")).alias(m) for m in SCORED]
+
+
 WEATHER_SUMMARY_COLUMNS = [
     "window_start", "window_end", "city", "n", "country", "state", "neighbourhood",
     "temperature", "feels_like_temp", "wind_speed", "humidity", "pressure", "cloud_cover",

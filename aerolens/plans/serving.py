@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.config import output_path
+from aerolens.functions.aqi import aqi_score
 from aerolens.functions.clock import utc_date
 from aerolens.functions.payload import Doc
 from aerolens.operators import parse, serving, summarize
@@ -132,40 +133,24 @@ def serving_table_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-MESSAGE_BUCKETS = 64
-
-
 def air_serving_dedup_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load aggregated air messages into aqi_data, storing redelivered copies once.
 
-    A message's identity is the SHA-256 of its exact value bytes. Each
-    micro-batch is merged into the table by identity, keeping the row with
-    the smallest seq; the table is bucketed by identity so a merge rewrites
-    only the buckets the batch touches.
+    A message's identity is the SHA-256 of its exact value bytes; of equal
+    messages the one with the smallest seq is stored.
     """
     out = output_path(spark, base_dir, "serving", "aqi_data_by_message")
     bad_out = output_path(spark, base_dir, "quarantine", "air_summaries_by_message")
     checkpoint = output_path(spark, base_dir, "_checkpoints", "load_aqi_data_by_message")
-    schema = AIR_SERVING_SCHEMA + ", message_id string, bucket int"
-    bad_schema = QUARANTINE_SCHEMA + ", message_id string, bucket int"
-
-    def identify(df: DataFrame) -> DataFrame:
-        mid = F.sha2(F.col("value"), 256)
-        return df.withColumn("message_id", mid).withColumn(
-            "bucket", F.pmod(F.xxhash64(mid), F.lit(MESSAGE_BUCKETS)).cast("int")
-        )
+    identity = ", message_id string, batch bigint"
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = identify(batch)
-        rows, bad = serving.air_serving_rows(tagged)
-        ids = tagged.select("seq", "message_id", "bucket")
-        rows = rows.join(ids, on="seq", how="inner")
-        sink.upsert(spark, rows, out, ["message_id"], "bucket", schema, prefer="seq")
-        bad = bad.join(ids, on="seq", how="inner")
-        sink.upsert(spark, bad, bad_out, ["message_id"], "bucket", bad_schema, prefer="seq")
+        rows, bad = serving.air_serving_rows(batch.withColumn("message_id", F.sha2("value", 256)), ["message_id"])
+        sink.add_distinct(spark, rows, out, "message_id", "seq", batch_id, AIR_SERVING_SCHEMA + identity)
+        sink.add_distinct(spark, bad, bad_out, "message_id", "seq", batch_id, QUARANTINE_SCHEMA + identity)
 
     drain(stream_table(spark, base_dir, "air_summaries"), checkpoint, load_batch)
-    return sink.read_or_empty(spark, out, schema).select(*serving.AIR_SERVING_COLUMNS)
+    return sink.read_or_empty(spark, out, AIR_SERVING_SCHEMA + identity).select(*serving.AIR_SERVING_COLUMNS)
 
 
 def _write_quarantine(spark, base_dir, name: str, malformed: Callable[[Doc], Column]) -> None:
@@ -258,32 +243,42 @@ def air_summary_backfill(
     return table.select("day", "city", "window_start", "window_end", "n", "pm2_5", "pm10", "no2", "o3", "aqi")
 
 
+WINDOW_UPSERT_COLUMNS = ["city", "window_start", "window_end", "n", "pm2_5", "pm10", "no2", "o3", "aqi", "country"]
 UPSERT_SCHEMA = (
     "city string, window_start timestamp, window_end timestamp, n bigint, pm2_5 double, "
-    "pm10 double, no2 double, o3 double, aqi double, country string, day date"
+    "pm10 double, no2 double, o3 double, aqi double, country string, "
+    "sum_pm2_5 double, sum_pm10 double, sum_no2 double, sum_o3 double, "
+    "last_country struct<seq: bigint, country: string>, batch bigint, day date"
 )
 
 
-WINDOW_UPSERT_COLUMNS = ["city", "window_start", "window_end", "n", "pm2_5", "pm10", "no2", "o3", "aqi", "country"]
-
-
 def upsert_scored_windows(spark: SparkSession, raw_stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Merge scored city windows of a raw air stream into ``table``.
 
-    The window aggregation runs in update mode: each micro-batch emits the
-    windows it touched, recomputed from the state kept for them, and the
-    batch is merged into the table by (city, window_start), rewriting only
-    the day partitions it touches. Late rows restate their window instead
-    of adding a row. Without a watermark the state keeps every window; use
-    the RocksDB state store for large key counts.
+    The table keeps each window's sums beside its means. A micro-batch is
+    summed per window, and the sums are added to those of the windows it
+    touches, in their day partitions; the stream itself keeps no state. Late
+    rows restate their window instead of adding a row. Each window names the
+    batch that changed it last, so a repeated batch is not added twice.
     """
-    updates = serving.air_window_serving(summarize.air_summary(parse.air_rows(raw_stream, fenced=False)))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*WINDOW_UPSERT_COLUMNS).withColumn("day", utc_date(F.col("window_start")))
-        sink.upsert(spark, rows, table, ["city", "window_start"], "day", UPSERT_SCHEMA)
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        def merge(new: DataFrame, stored: DataFrame) -> DataFrame:
+            done = stored.where(F.col("batch") == batch_id).select(
+                F.col("city").alias("done_city"), F.col("window_start").alias("done_start")
+            )
+            same = F.col("city").eqNullSafe(F.col("done_city")) & (F.col("window_start") == F.col("done_start"))
+            both = new.join(done, same, "left_anti").unionByName(stored.select(new.columns))
+            totals = summarize.add_air_parts(both, ["day"], F.max("batch").alias("batch"))
+            windows = totals.select("*", *summarize.air_part_means(), "last_country.country")
+            return windows.withColumn("aqi", aqi_score(*[F.col(p) for p in summarize.SCORED]))
+
+        parts = summarize.air_parts(parse.air_rows(batch)).select(
+            "*", F.lit(batch_id).cast("long").alias("batch"), utc_date(F.col("window_start")).alias("day")
+        )
+        sink.upsert(spark, parts, table, ["city", "window_start"], "day", UPSERT_SCHEMA, merge)
 
-    drain(updates, checkpoint, merge, output_mode="update")
+    drain(raw_stream, checkpoint, load_batch)
     return sink.read_or_empty(spark, table, UPSERT_SCHEMA).select(*WINDOW_UPSERT_COLUMNS)
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -65,11 +66,30 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     A re-executed batch rewrites the same partition, so sink output stays
     exactly-once together with the stream's checkpoint.
     """
-    from pyspark.sql import functions as F
-
     replace_partitions(df.withColumn("batch", F.lit(batch_id)), path, [*partition_by, "batch"])
 
 
+def finish_replacement(spark: SparkSession, path: str, partition_col: str, schema: str) -> None:
+    """Complete a ``replace_safely`` of the table at ``path`` that was cut off."""
+    pending = f"{path.rstrip('/')}_pending"
+    if table_exists(spark, f"{pending}/_SUCCESS"):
+        unfinished = spark.read.schema(schema).parquet(pending)
+        if not unfinished.isEmpty():
+            replace_partitions(unfinished, path, [partition_col])
+
+
+def replace_safely(spark: SparkSession, df: DataFrame, path: str, partition_col: str, schema: str) -> None:
+    """Replace the partitions that ``df`` has rows for, even if ``df`` reads them.
+
+    The rows are written beside the table first. If a run ends while it
+    replaces the partitions, ``finish_replacement`` finds them there.
+    """
+    pending = f"{path.rstrip('/')}_pending"
+    overwrite(df, pending)
+    replace_partitions(spark.read.schema(schema).parquet(pending), path, [partition_col])
+    overwrite(spark.createDataFrame([], schema), pending)
+
+
 def upsert(
     spark: SparkSession,
     updates: DataFrame,
@@ -77,47 +97,57 @@ def upsert(
     key: Sequence[str],
     partition_col: str,
     schema: str,
-    prefer: str | None = None,
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> None:
     """Merge ``updates`` into the partitioned table at ``path`` by ``key``.
 
-    Only partitions that ``updates`` touches are read and rewritten. With
-    ``prefer`` set, the row with the smallest ``prefer`` value wins per key;
-    otherwise the update replaces the stored row.
-
-    The merged partitions are written beside the table first. If a run ends
-    while it replaces them in the table, the next one finds them there and
-    finishes the replacement before it merges anything.
+    Only partitions that ``updates`` touches are read and rewritten. An
+    update replaces the stored row with its key, unless ``merge(updates,
+    stored)`` says what becomes of the rows of both. A merge that was cut off
+    is completed before anything else is merged.
     """
-    from pyspark.sql import functions as F
-
-    pending = f"{path.rstrip('/')}_pending"
-    if table_exists(spark, f"{pending}/_SUCCESS"):
-        unfinished = spark.read.schema(schema).parquet(pending)
-        if not unfinished.isEmpty():
-            replace_partitions(unfinished, path, [partition_col])
+    finish_replacement(spark, path, partition_col, schema)
     updates = updates.persist()
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        updates.unpersist()
-        return
-    cols = [c for c in updates.columns]
-    fresh = updates.withColumn("__rank", F.lit(0))
-    if table_exists(spark, path):
-        old = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(touched))
-        old = old.select(*cols).withColumn("__rank", F.lit(1))
-        both = fresh.unionByName(old)
-    else:
-        both = fresh
-    order = [F.col(prefer), F.col("__rank")] if prefer else [F.col("__rank")]
-    winner = F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order))
-    merged = both.groupBy(*[F.col(k) for k in key]).agg(winner.alias("__row")).select("__row.*")
-    overwrite(merged, pending)
-    replace_partitions(spark.read.schema(schema).parquet(pending), path, [partition_col])
-    overwrite(spark.createDataFrame([], schema), pending)
+    if touched:
+        stored = read_or_empty(spark, path, schema).where(F.col(partition_col).isin(touched))
+        merged = merge(updates, stored) if merge else _latest(updates, stored, key)
+        replace_safely(spark, merged, path, partition_col, schema)
     updates.unpersist()
 
 
+def _latest(updates: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    both = updates.withColumn("__age", F.lit(0)).unionByName(stored.withColumn("__age", F.lit(1)))
+    winner = F.min_by(F.struct(*updates.columns), "__age").alias("__row")
+    return both.groupBy(*key).agg(winner).select("__row.*")
+
+
+def add_distinct(
+    spark: SparkSession, rows: DataFrame, path: str, key: str, order: str, batch_id: int, schema: str
+) -> None:
+    """Add the rows of a micro-batch whose ``key`` the table at ``path`` lacks.
+
+    Of rows with one key, that with the smallest ``order`` is stored. New keys
+    land under the partition of their batch, so a batch costs a scan of the
+    stored keys and no rewriting. Only when a smaller ``order`` arrives after
+    its copy was stored is the copy replaced, in the partition that holds it.
+    A repeated batch changes nothing.
+    """
+    finish_replacement(spark, path, "batch", schema)
+    stored = read_or_empty(spark, path, schema).where(F.col("batch") != batch_id)
+    known = stored.select(key, F.col(order).alias("__stored"), F.col("batch").alias("__batch"))
+    first = rows.groupBy(key).agg(F.min_by(F.struct(*rows.columns), order).alias("__row")).select("__row.*")
+    checked = first.join(known, key, "left").select(*rows.columns, "__stored", "__batch").persist()
+    write_batch(checked.where(F.col("__batch").isNull()).select(*rows.columns), path, batch_id)
+    earlier = checked.where(F.col(order) < F.col("__stored"))
+    touched = [r[0] for r in earlier.select("__batch").distinct().collect()]
+    if touched:
+        others = stored.where(F.col("batch").isin(touched)).join(earlier.select(key), key, "left_anti")
+        moved = earlier.select(*rows.columns, F.col("__batch").alias("batch"))
+        replace_safely(spark, others.unionByName(moved), path, "batch", schema)
+    checked.unpersist()
+
+
 def empty_partitions(spark: SparkSession, path: str, schema, partition_col: str, values) -> None:
     """Replace the given partitions of the Parquet table at ``path`` with no
     rows, through Spark SQL's static-partition overwrite.

@@ -108,3 +108,34 @@ def test_interrupted_merge_loses_nothing(spark, tmp_path, monkeypatch):
     merge([(2, "B", 1)])
     rows = spark.read.schema(schema).parquet(path).collect()
     assert sorted(map(tuple, rows)) == [(1, "a", 1), (2, "B", 1), (3, "c", 2)]
+
+
+def test_copies_are_stored_once_across_batches(spark, tmp_path):
+    from aerolens.sinks import tables as sink
+
+    path, schema = str(tmp_path / "t"), "seq bigint, id string, note string, batch bigint"
+
+    def add(batch_id, rows):
+        df = spark.createDataFrame(rows, "seq bigint, id string, note string")
+        sink.add_distinct(spark, df, path, "id", "seq", batch_id, schema)
+        return sorted(map(tuple, spark.read.schema(schema).parquet(path).collect()))
+
+    assert add(0, [(5, "a", "x"), (4, "b", "y"), (6, "a", "x")]) == [(4, "b", "y", 0), (5, "a", "x", 0)]
+    after = [(2, "a", "x", 0), (4, "b", "y", 0), (8, "c", "z", 1)]
+    second = [(2, "a", "x"), (8, "c", "z"), (9, "b", "y")]
+    assert add(1, second) == after
+    assert add(1, second) == after
+    assert add(2, []) == after
+
+
+def test_repeated_batch_is_not_added_to_its_windows_again(spark, tmp_path, monkeypatch):
+    from aerolens.plans import serving
+
+    table = str(tmp_path / "t")
+    batches = [[_message(1, 0), _message(2, 10)], [_message(3, 20), _message(4, 500, "Bergen")]]
+    after = [{"Oslo": 2}, {"Oslo": 3, "Bergen": 1}]
+    for i in (0, 1, 1):
+        frame = spark.createDataFrame(batches[i], schemas.ENVELOPE)
+        monkeypatch.setattr(serving, "drain", lambda stream, checkpoint, load, i=i, frame=frame: load(frame, i))
+        rows = serving.upsert_scored_windows(spark, None, table, "unused").collect()
+        assert {r.city: r.n for r in rows} == after[i]
