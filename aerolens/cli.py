@@ -18,7 +18,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.plans import air, catalog, collect, episodes, models, rollups, series, serving, streams, topics, weather
+from aerolens.plans import (
+    air, archive, catalog, collect, episodes, fallback, models, rollups, series, serving, streams, topics, weather,
+)
 from aerolens.streaming.live import run_live
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -47,7 +49,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         serving.load_weather_serving, serving.load_air_serving, serving.air_serving_dedup_load,
         serving.weather_end_to_end, serving.air_quality_end_to_end, serving.air_summary_backfill,
         serving.aqi_window_upsert, serving.summary_publish, serving.serving_tables_load,
-        serving.serving_table_reconcile,
+        serving.serving_table_reconcile, archive.serving_table_archive, fallback.air_fallback_nearest,
         streams.weather_summary_stream, streams.air_summary_stream, streams.summary_streams_entry,
         streams.air_serving_stream, streams.weather_serving_stream, streams.weather_air_stream_join,
         streams.raw_stream_scan, streams.collect_readings_stream,
