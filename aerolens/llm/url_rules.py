@@ -2,8 +2,8 @@
 
 A rule names a host and a path prefix and covers the host's subdomains. With
 the host's labels reversed, ``blog.example.org`` + ``/es/7`` gives the keys
-``org/es/7``, ``org,example/es/7`` and ``org,example,blog/es/7``, one for each
-host that a rule could name, and a rule covers exactly the keys that start
+``org/es/7``, ``org?example/es/7`` and ``org?example?blog/es/7``, one for each
+host that a rule could name (no host holds a ``?``), and a rule covers exactly the keys that start
 with its own: an interval in sort order. Intervals of prefixes nest, so a
 sweep over sorted keys and rules needs only a stack of the rules that are
 open; the top of the stack is the longest that fits.
@@ -46,14 +46,14 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def reversed_host(host: Column) -> Column:
-    return F.array_join(F.reverse(F.split(host, r"\.", -1)), ",")
+    return F.array_join(F.reverse(F.split(host, r"\.", -1)), "?")
 
 
 def _host_keys(host: Column, path: Column) -> Column:
     """A key for the host itself and for each domain above it."""
     labels = F.reverse(F.split(host, r"\.", -1))
     return F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat(F.array_join(F.slice(labels, F.lit(1), n), ","), path)
+        F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat(F.array_join(F.slice(labels, F.lit(1), n), "?"), path)
     )
 
 

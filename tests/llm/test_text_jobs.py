@@ -94,11 +94,11 @@ def test_secrets_are_found_once_and_kept_in_the_ledger(spark, tmp_path):
 
 
 def test_longest_url_rule_wins(spark):
-    urls = ["http://a.Example.org/es/1?q", "http://example.org/en/12", "http://example.org", None, "no url", "https://x.com/fr/", "http://forg/"]
+    urls = ["http://a.Example.org/es/1?q", "http://example.org/en/12", "http://example.org", None, "no url", "https://x.com/fr/", "http://forg/", "http://org,example/es/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     rules = spark.createDataFrame([(i, *r) for i, r in enumerate(url_rules.RULES)], "rule_id long, host string, path string, verdict string")
     found = {r["page_id"]: r["rule"] for r in url_rules.judge(pages, rules).collect()}
-    assert found == {0: "example.org/es/", 1: "example.org/en/1", 2: None, 3: None, 4: None, 5: "com/fr/", 6: None}
+    assert found == {0: "example.org/es/", 1: "example.org/en/1", 2: None, 3: None, 4: None, 5: "com/fr/", 6: None, 7: None}
 
 
 def test_benchmark_passage_with_edits_is_found(spark):
@@ -123,9 +123,18 @@ def test_held_out_accuracy(spark, data_root, job, label):
     assert sum(r["predicted"] == r[label] for r in rows) >= 0.9 * len(rows)
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert exact_dedup.assign_copies(empty).count() == 0
     assert near_duplicates.near_duplicates(empty).count() == 0
     assert packing.pack(empty, packing.default_tokenizer()).count() == 0
     assert language_model.score(empty.selectExpr("*", "true AS training")).count() == 0
+    assert secret_scan.scan_history(empty, str(tmp_path / "ledger")).count() == 0
+    assert empty.select(licenses.license_column(spark, empty["text"])).count() == 0
+    bench = spark.createDataFrame([], "item_id long, text string")
+    one = spark.createDataFrame([(1, BODY)], empty.schema)
+    assert [r["found"] for r in one.select(decontaminate.leak_column(bench, one["text"]).alias("found")).collect()] == [[]]
+    rules = spark.createDataFrame([], "rule_id long, host string, path string, verdict string")
+    page = spark.createDataFrame([(1, "http://example.org/")], "page_id long, url string")
+    assert url_rules.judge(page.limit(0), rules).count() == 0
+    assert [(r["rule"], r["verdict"]) for r in url_rules.judge(page, rules).collect()] == [(None, "allow")]
