@@ -58,5 +58,8 @@ def rows_in_open_windows(spark: SparkSession, checkpoint: str) -> int:
     last batch that its checkpoint has committed."""
     if not table_exists(spark, f"{checkpoint}/commits/0"):
         return 0
+    # The state reader needs a service that Spark starts with the session's
+    # query manager; a restarted application may not have used that yet.
+    _ = spark.streams
     state = spark.read.format("statestore").load(checkpoint)
     return state.agg(F.coalesce(F.sum("value.count"), F.lit(0))).first()[0]
