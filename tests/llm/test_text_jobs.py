@@ -5,6 +5,7 @@ import math
 import os
 import re
 
+import pyarrow as pa
 import pytest
 
 from aerolens.llm import (
@@ -115,6 +116,50 @@ def test_license_sentences(spark):
     assert {r["doc_id"]: [(f["license"], f["start"], f["end"]) for f in r["found"]] for r in rows} == {1: [("MIT", 5, 35)], 2: []}
 
 
+# Notices made up for the test.
+@pytest.mark.parametrize("text, want", [
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("Foo is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+    ("// SPDX-License-Identifier: GPL-2.0-only\nint x;", ["GPL-2.0"]),
+    ("/* SPDX-License-Identifier: LGPL-2.1-or-later */", ["LGPL-2.1-or-later"]),
+    ("# SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+    ('license = "BSD-3-Clause"', ["BSD-3-Clause"]),
+    ("## License\n\nMPL 2.0\n", ["MPL-2.0"]),
+    ("Released under GPLv3.", ["GPL-3.0"]),
+    ("License: GPL-2.0+\n", ["GPL-2.0-or-later"]),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) "
+     "any later version.", ["LGPL-2.1-or-later"]),
+    ("you can redistribute it under the terms of the GNU Affero General Public License, version 3.", ["AGPL-3.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+    ("The author has waived all copyright and related or neighboring rights to this work.", ["CC0-1.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("The text is available under the Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"]),
+    ("It is not licensed under the MIT License.", []),
+    ("A license from the town; work done under MIT supervision, published by MIT.", []),
+])
+def test_license_notices(text, want):
+    found = licenses.LicenseRules(licenses.LICENSE_TEXTS).find(pa.array(["licensed under", text, "MIT"])).to_pylist()
+    assert [[f["license"] for f in row] for row in found] == [[], want, []]
+
+
+def test_bsd_conditions_tell_the_licenses_apart():
+    two = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+    three = two + """3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+"""
+    found = licenses.LicenseRules(licenses.LICENSE_TEXTS).find(pa.array([two, three])).to_pylist()
+    assert [[f["license"] for f in row] for row in found] == [["BSD-2-Clause"], ["BSD-3-Clause"]]
+
+
 @pytest.mark.parametrize("job, label", [(toxicity.document_toxicity, "toxic"), (quality.document_quality, "quality")])
 def test_held_out_accuracy(spark, data_root, job, label):
     folder = os.path.join(data_root, "sf0.01")
