@@ -110,6 +110,24 @@ def test_benchmark_passage_with_edits_is_found(spark):
     assert {r["doc_id"]: [f["item_id"] for f in r["found"]] for r in leaks} == {1: [9], 2: [], 3: []}
 
 
+def test_partial_quotes_and_short_items_are_found():
+    # A passage made up for the test.
+    item = "the quick brown fox jumps over the lazy dog while seven wizards quietly boil a large pot of vegetable soup for all their guests"
+    index = decontaminate.ProbeIndex([(1, item), (2, "What is 2+2?"), (3, "Nie"), (4, "首都是哪里")], decontaminate.Settings())
+    quotes = [f"unrelated {item[at : at + 54]} words" for at in range(len(item) - 53)]
+    assert [[f["item_id"] for f in row] for row in index.leaks(pa.array(quotes)).to_pylist()] == [[1]] * len(quotes)
+    texts = ["So: what is 2 + 2", "what is 2+22", "nie, niemals", "niemals", "中国的首都是哪里呢", item[:30], ""]
+    assert [[f["item_id"] for f in row] for row in index.leaks(pa.array(texts)).to_pylist()] == [[2], [], [3], [], [4], [], []]
+
+
+def test_edits_close_together_are_found():
+    # A passage made up for the test.
+    item = "seven wizards quietly boil a large pot of vegetable soup for all their old guests"
+    index = decontaminate.ProbeIndex([(1, item)], decontaminate.Settings())
+    found = index.leaks(pa.array([item.replace("pot of", "bat if").replace("large", "larger")])).to_pylist()
+    assert [[(f["item_id"], f["edits"]) for f in row] for row in found] == [[(1, 4)]]
+
+
 def test_license_sentences(spark):
     docs = spark.createDataFrame([(1, "é x.\nReleased under the MIT License."), (2, None)], "doc_id long, text string")
     rows = docs.select("doc_id", licenses.license_column(spark, docs["text"]).alias("found")).collect()
