@@ -49,6 +49,17 @@ class Costs:
         return cost + (self.truncated if fault == TRUNCATED and edit != DELETE else 0)
 
 
+def _catch_up(costs: Costs) -> dict[tuple[int, int], int]:
+    """For two states, the most that it costs the first to do whatever the
+    second does from then on."""
+    insert, delete = costs.insert, costs.delete
+    return {
+        (ANSWERED, BRIEFED): 0, (OPEN, BRIEFED): 0, (OPEN, ANSWERED): 0,
+        (ASKED, BRIEFED): insert, (ASKED, ANSWERED): insert, (ANSWERED, ASKED): insert, (OPEN, ASKED): insert,
+        (ANSWERED, OPEN): delete, (ASKED, OPEN): insert + delete,  # A system turn that only OPEN can keep.
+    }
+
+
 def _steps(state: int, initial: str, fault: str | None, costs: Costs) -> list[tuple[int, int, str]]:
     """How a row can be taken from ``state``: for each state that it can lead
     to, the least cost and the edits, which are insertions and then the row's."""
@@ -90,6 +101,7 @@ class Repair:
 
     def __init__(self, costs: Costs):
         self.costs = costs
+        self.catch_up = _catch_up(costs)
         self.root = _Edit(None, None, "")
         self.survivors = {OPEN: (0, 0, self.root)}
 
@@ -104,7 +116,9 @@ class Repair:
                 way = (cost + more, rank, letters, edit)
                 if to not in found or way[:3] < found[to][:3]:
                     found[to] = way
-        return self._advance(found, row)
+        # What can no longer win would keep the rest undecided.
+        lost = {b for (a, b), cost in self.catch_up.items() if a in found and b in found and found[a][0] + cost < found[b][0]}
+        return self._advance({to: way for to, way in found.items() if to not in lost}, row)
 
     def end(self) -> Iterator[tuple[object, str]]:
         """Yields the rest, completed by insertions after the last row."""

@@ -184,7 +184,7 @@ def test_a_long_conversation_leaves_the_tree_as_it_is_decided():
     waiting = 0
     for i in range(20_000):
         waiting += 1 - sum(1 for _ in repair.take(i, "ua"[i % 2], "truncated" if i % 50 == 0 else None))
-        assert waiting < 200
+        assert waiting < 60
 
 
 TALK = [
