@@ -3,6 +3,7 @@
     python -m aerolens JOB TABLES_DIR OUTPUT [--format parquet] [--param key=value ...]
     spark-submit --py-files aerolens.zip run_aerolens.py JOB TABLES_DIR OUTPUT
     python -m aerolens live KAFKA_SERVERS CHECKPOINTS [--tap]
+    python -m aerolens load TABLES_DIR JDBC_URL [--user NAME] [--driver CLASS]
 
 Session settings (master, shuffle partitions, ``spark.checkpoint.dir``)
 come from ``spark-submit`` or the environment; the runner only adds a
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import ast
+import os
 import sys
 from collections.abc import Callable
 
@@ -21,8 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolens.plans import (
     air, archive, catalog, collect, episodes, fallback, models, rollups, series, serving, streams, topics, weather,
 )
+from aerolens.sinks import jdbc
 from aerolens.streaming.live import run_live
 
+# Environment variable holding the password of the serving database.
+DATABASE_PASSWORD_ENV = "AEROLENS_DATABASE_PASSWORD"
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     f.__name__: f
     for f in [
@@ -80,8 +86,25 @@ def live(argv: list[str]) -> None:
     run_live(spark, args.servers, args.checkpoints, delay_minutes=args.delay_minutes, tap=args.tap)
 
 
+def load(argv: list[str]) -> None:
+    """Bring both serving tables of a database up to date, weather first."""
+    parser = argparse.ArgumentParser(prog="aerolens load", description="Load new summaries into the serving database.")
+    parser.add_argument("tables_dir", help="folder holding the aggregated topics")
+    parser.add_argument("url", help="JDBC address of the database")
+    parser.add_argument("--user")
+    parser.add_argument("--driver", help="class of the JDBC driver, which must be on the classpath")
+    parser.add_argument("--batch-size", type=int, default=50, help="rows of one insert")
+    args = parser.parse_args(argv)
+    settings = {"user": args.user, "driver": args.driver, "password": os.environ.get(DATABASE_PASSWORD_ENV)}
+    append = jdbc.appender(args.url, {k: v for k, v in settings.items() if v}, args.batch_size)
+    spark = SparkSession.builder.appName("aerolens-load").getOrCreate()
+    serving.serving_tables_load(spark, args.tables_dir, append).show(truncate=False)
+
+
 def main(argv: list[str] | None = None) -> None:
     argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["load"]:
+        return load(argv[1:])
     if argv[:1] == ["live"]:
         return live(argv[1:])
     parser = argparse.ArgumentParser(prog="aerolens", description="Run one aerolens job.")

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.config import output_path
-from aerolens.plans.serving import AIR_WINDOWS_SQL, air_quality_end_to_end
+from aerolens.plans.serving import AIR_WINDOWS_SQL, merge_windows, scored_windows
 from aerolens.sinks import tables as sink
 
 
 def serving_table_archive(spark: SparkSession, base_dir: str, keep_days: int = 3) -> DataFrame:
     """Load the scored windows of the raw air messages, move those that start
     more than ``keep_days`` days before the newest day to the archive, and
-    report in which store each window is."""
-    loaded = air_quality_end_to_end(spark, base_dir)
-    live = output_path(spark, base_dir, "serving", "aqi_data_windows")
+    report in which store each window is. The live table belongs to this job."""
+    live = output_path(spark, base_dir, "serving", "aqi_data_archived_daily")
+    loaded = merge_windows(spark, scored_windows(spark, base_dir), live)
     archive = output_path(spark, base_dir, "archive", "aqi_data_windows")
     schema = loaded.schema.add("day", "date")
     archive_days(spark, live, archive, schema, keep_days)

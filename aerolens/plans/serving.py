@@ -41,9 +41,9 @@ def _incremental_load(spark, base_dir, source, table, projector, schema, columns
     loaded; each micro-batch lands under its own batch partition, so a
     retried batch replaces itself instead of adding copies. Undecodable
     values go to a quarantine table the same way. Every row is written,
-    including a final partial batch. ``append`` takes each batch's rows and
-    the table name as well, for a database; after a failure it can see a
-    batch again.
+    including a final partial batch. ``append`` takes each batch's rows, the
+    table name and the batch id as well, for a database. After a failure it can
+    see a batch again, under the same id.
     """
     out = output_path(spark, base_dir, "serving", table)
     bad_out = output_path(spark, base_dir, "quarantine", source)
@@ -54,7 +54,7 @@ def _incremental_load(spark, base_dir, source, table, projector, schema, columns
         sink.write_batch(rows, out, batch_id)
         sink.write_batch(bad, bad_out, batch_id)
         if append:
-            append(rows.select(*columns), table)
+            append(rows.select(*columns), table, batch_id)
 
     drain(stream_table(spark, base_dir, source), checkpoint, load_batch)
     return sink.read_or_empty(spark, out, schema).select(*columns)
@@ -79,14 +79,14 @@ def load_air_serving(spark: SparkSession, base_dir: str, append=None) -> DataFra
 
 
 def serving_tables_load(
-    spark: SparkSession, base_dir: str, append: Callable[[DataFrame, str], None] | None = None
+    spark: SparkSession, base_dir: str, append: Callable[[DataFrame, str, int], None] | None = None
 ) -> DataFrame:
     """One scheduled run of both serving loads, weather first, with a report
     of what each table holds afterwards.
 
     The air load starts only after the weather load has succeeded.
-    ``append(rows, table_name)`` sends each batch to a database too, for
-    example through ``sinks.jdbc.append_rows``.
+    ``append(rows, table_name, batch_id)`` sends each batch to a database too,
+    for example that of ``sinks.jdbc.appender``.
     """
     reports = []
     for load, table, source in (
@@ -116,7 +116,7 @@ def serving_table_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     The rest are surplus (loaded only) or missing (recomputed only).
     """
     loaded = load_air_serving(spark, base_dir).select(*AIR_FIELDS, F.lit(1).alias("l"), F.lit(0).alias("r"))
-    again = air_quality_end_to_end(spark, base_dir).select(*AIR_FIELDS, F.lit(0).alias("l"), F.lit(1).alias("r"))
+    again = scored_windows(spark, base_dir).select(*AIR_FIELDS, F.lit(0).alias("l"), F.lit(1).alias("r"))
     same = loaded.unionByName(again).groupBy(*AIR_FIELDS).agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
     scored = F.col("aqi").isNotNull()
 
@@ -167,16 +167,22 @@ def _write_quarantine(spark, base_dir, name: str, malformed: Callable[[Doc], Col
 def weather_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw weather messages to weather_aqi_data windows in one batch job.
 
-    The table is partitioned by UTC day of the window; a rerun replaces the
-    days it covers, so windows are never stored twice.
+    A rerun replaces the windows it computes again and keeps those whose
+    messages have left the topic.
     """
     rows = parse.weather_rows(read_table(spark, base_dir, "weather_messages"))
     _write_quarantine(spark, base_dir, "weather_messages", parse.weather_malformed)
-    summary = summarize.weather_summary(rows)
-    out_rows = serving.weather_window_serving(summary).withColumn("day", utc_date(F.col("window_start")))
-    path = output_path(spark, base_dir, "serving", "weather_aqi_data_windows")
-    sink.replace_partitions(out_rows, path, ["day"])
-    return sink.read_or_empty(spark, path, out_rows.schema).drop("day")
+    windows = serving.weather_window_serving(summarize.weather_summary(rows))
+    return merge_windows(spark, windows, output_path(spark, base_dir, "serving", "weather_aqi_data_windows"))
+
+
+def merge_windows(spark: SparkSession, windows: DataFrame, path: str) -> DataFrame:
+    """Store ``windows`` in the serving table at ``path``, which is partitioned
+    by their UTC day: each replaces the stored one of its city and start, and
+    all others stay. Returns the whole table."""
+    by_day = windows.withColumn("day", utc_date(F.col("window_start")))
+    sink.upsert(spark, by_day, path, ["city", "window_start"], "day", by_day.schema)
+    return sink.read_or_empty(spark, path, by_day.schema).drop("day")
 
 
 def _air_window_rows(rows: DataFrame) -> DataFrame:
@@ -187,14 +193,16 @@ def air_quality_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw air messages to scored aqi_data windows in one batch job.
 
     Malformed messages are quarantined with their snippet and still count
-    in the windows as sentinels. A rerun replaces the days it covers.
+    in the windows as sentinels. A rerun replaces the windows it computes again
+    and keeps those whose messages have left the topic.
     """
-    rows = parse.air_rows(read_table(spark, base_dir, "air_messages"))
     _write_quarantine(spark, base_dir, "air_messages", parse.air_malformed)
-    out_rows = _air_window_rows(rows).withColumn("day", utc_date(F.col("window_start")))
-    path = output_path(spark, base_dir, "serving", "aqi_data_windows")
-    sink.replace_partitions(out_rows, path, ["day"])
-    return sink.read_or_empty(spark, path, out_rows.schema).drop("day")
+    return merge_windows(spark, scored_windows(spark, base_dir), output_path(spark, base_dir, "serving", "aqi_data_windows"))
+
+
+def scored_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scored windows of all air messages that the topic holds."""
+    return _air_window_rows(parse.air_rows(read_table(spark, base_dir, "air_messages")))
 
 
 def air_summary_backfill(

@@ -7,6 +7,8 @@ partial batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 
@@ -27,15 +29,16 @@ def append_rows(
     )
 
 
-def foreach_batch_appender(url: str, table: str, properties: dict[str, str], batch_size: int = 50):
-    """A ``foreachBatch`` callback appending each micro-batch to ``table``.
-
-    JDBC appends are at-least-once under retries; tables keyed on
-    (city, window_start) or seq should be loaded through a staging table and
-    a merge on that key when exactly-once matters.
-    """
+def appender(url: str, properties: dict[str, str], batch_size: int = 50) -> Callable[[DataFrame, str, int], None]:
+    """For the serving loads: append each batch to the database's table of the
+    same name. A batch that comes again within this run is skipped; one that a
+    crash cut off is sent again by the next run, so a database that must not
+    hold a row twice needs a unique key on its tables."""
+    sent = set()
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        append_rows(batch, url, table, properties, batch_size)
+    def append(rows: DataFrame, table: str, batch_id: int) -> None:
+        if (table, batch_id) not in sent:
+            append_rows(rows, url, table, properties, batch_size)
+            sent.add((table, batch_id))
 
     return append

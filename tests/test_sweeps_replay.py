@@ -73,7 +73,7 @@ def test_catalog_ids_do_not_depend_on_row_order(spark, tmp_path):
 def test_scheduled_load_and_reconciliation(spark, small_dir):
     sent = []
     report = {r.table_name: r for r in serving.serving_tables_load(
-        spark, small_dir, lambda rows, table: sent.append((table, rows.count()))).collect()}
+        spark, small_dir, lambda rows, table, batch_id: sent.append((table, rows.count()))).collect()}
     for table, source in (("weather_aqi_data", "weather_summaries"), ("aqi_data", "air_summaries")):
         r = report[table]
         assert r.messages == read_table(spark, small_dir, source).count() == r.loaded + r.quarantined
