@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["locations", "weather_responses", "air_responses", "weather_messages", "air_messages",
-          "weather_summaries", "air_summaries"]
+          "weather_summaries", "air_summaries", "provider_recordings"]
 
 
 def duck_rows(base_dir: str, sql: str, columns: list[str]):
