@@ -58,3 +58,23 @@ def percentiles_from_histogram(hist: DataFrame, groups: Sequence[str], value: st
             for name, percent in percents.items()
         ],
     )
+
+
+def thin_histogram(hist: DataFrame, groups: Sequence[str], value: str, steps: int = 50) -> DataFrame:
+    """A summary of each group's histogram in at most ``steps`` rows and one more.
+
+    Of n rows, every (n / steps + 1)th in order of value and the last are kept,
+    each with the count of those passed over before it. Summaries of several
+    groups can be put together like histograms. A percentile read from them is
+    one of the values, and its rank is off by at most the sum of n / steps,
+    rounded down for each group; groups of fewer than ``steps`` rows are exact.
+    """
+    whole = Window.partitionBy(*groups)
+    ranked = hist.select(
+        *groups, value, "count", F.sum("count").over(whole.orderBy(value)).alias("__upto"), F.sum("count").over(whole).alias("__n")
+    )
+    step = F.floor(F.col("__n") / steps) + 1
+    passed = F.floor(F.col("__upto") / step) > F.floor((F.col("__upto") - F.col("count")) / step)
+    kept = ranked.where(passed | (F.col("__upto") == F.col("__n")))
+    before = F.lag("__upto", 1, 0).over(whole.orderBy(value))
+    return kept.select(*groups, value, (F.col("__upto") - before).alias("count"))
