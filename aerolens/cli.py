@@ -21,7 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.plans import (
-    air, archive, catalog, collect, episodes, fallback, models, rollups, series, serving, streams, topics, weather,
+    air, alerts, archive, catalog, collect, context, drift, episodes, fallback, feed, maps, models, percentiles, rollups,
+    series, serving, streams, topics, weather,
 )
 from aerolens.sinks import jdbc
 from aerolens.streaming.live import run_live
@@ -61,6 +62,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         streams.raw_stream_scan, streams.collect_readings_stream,
         streams.live_streams_with_taps, episodes.pollution_episodes,
         models.provider_category_model, models.aqi_forecast, models.city_pollution_clusters,
+        alerts.silent_city_alerts, feed.provider_feed, context.air_with_latest_weather,
+        percentiles.pm25_range_percentiles, maps.pollution_map, drift.pm25_follows_neighbour,
+        drift.pm25_level_shifts, drift.wind_drop_pm25_rise,
     ]
 }
 

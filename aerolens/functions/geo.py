@@ -42,9 +42,13 @@ def grid_cell(lat: str, lon: str, radius_km: float) -> Column:
 
 def near_cells(lat: str, lon: str, radius_km: float) -> Column:
     """All cells that can hold a place within ``radius_km``, as an array."""
-    x, y, z = _axes(lat, lon, radius_km)
     steps = (-1, 0, 1)
-    return F.array(*[
-        F.struct((x + i).alias("x"), (y + j).alias("y"), (z + k).alias("z"))
-        for i in steps for j in steps for k in steps
-    ])
+
+    def around(cell: Column) -> Column:
+        return F.array(*[
+            F.struct((cell["x"] + i).alias("x"), (cell["y"] + j).alias("y"), (cell["z"] + k).alias("z"))
+            for i in steps for j in steps for k in steps
+        ])
+
+    # Through an array of one cell, so that its place is worked out once.
+    return F.flatten(F.transform(F.array(grid_cell(lat, lon, radius_km)), around))

@@ -24,6 +24,17 @@ def air_fallback_nearest(spark: SparkSession, base_dir: str) -> DataFrame:
     Places need a catalog row with coordinates on the globe. Where nobody in
     the sweep has a score, source, distance and score are NULL.
     """
+    places = scored_places(spark, base_dir).checkpoint()
+    holes = places.where(F.col("aqi").isNull()).drop("aqi")
+    sources = nearest_sources(holes, places.where(F.col("aqi").isNotNull()))
+    return holes.join(sources, ["sweep_id", "lat", "lon"], "left").select(
+        "sweep_id", "location_id", "source_location_id", "distance_km", "aqi"
+    )
+
+
+def scored_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every place that a sweep asked about and whose coordinates lie on the
+    globe, with the score of its latest air reply, or NULL."""
     catalog = read_catalog(spark, base_dir).select(
         "location_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
     ).where(F.col("lat").between(-90.0, 90.0) & F.col("lon").between(-180.0, 180.0))
@@ -37,12 +48,7 @@ def air_fallback_nearest(spark: SparkSession, base_dir: str) -> DataFrame:
         "sweep_id", "location_id", *[doc.number(f"$.list[0].components.{p}").alias(p) for p in SCORED]
     ))
     scores = inputs.select("sweep_id", "location_id", aqi_score(*[F.col(p) for p in SCORED]).alias("aqi"))
-    places = asked.join(catalog, "location_id").join(scores, ["sweep_id", "location_id"], "left").checkpoint()
-    holes = places.where(F.col("aqi").isNull()).drop("aqi")
-    sources = nearest_sources(holes, places.where(F.col("aqi").isNotNull()))
-    return holes.join(sources, ["sweep_id", "lat", "lon"], "left").select(
-        "sweep_id", "location_id", "source_location_id", "distance_km", "aqi"
-    )
+    return asked.join(catalog, "location_id").join(scores, ["sweep_id", "location_id"], "left")
 
 
 def nearest_sources(holes: DataFrame, scored: DataFrame, first_radius_km: float = 100.0) -> DataFrame:
@@ -91,8 +97,8 @@ def _sql_number(pollutant: str) -> str:
     )
 
 
-# The nearest score for each place without one, comparing all places of a sweep, in DuckDB SQL.
-NEAREST_SCORES_SQL = f"""
+# The score of every place in every sweep that asked about it, with coordinates in radians, in DuckDB SQL.
+SCORED_PLACES_SQL = f"""
 WITH latest AS (
   SELECT sweep_id, location_id, status, body FROM air_responses
   QUALIFY row_number() OVER (PARTITION BY sweep_id, location_id ORDER BY requested_at DESC, response_id DESC) = 1),
@@ -100,11 +106,15 @@ inputs AS (
   SELECT sweep_id, location_id, {", ".join(_sql_number(p) for p in SCORED)}
   FROM latest WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
 scores AS (SELECT sweep_id, location_id, {sql_aqi_score(*SCORED)} AS aqi FROM inputs),
-asked AS (SELECT sweep_id, location_id FROM weather_responses UNION SELECT sweep_id, location_id FROM air_responses),
-places AS (
-  SELECT a.sweep_id, a.location_id, radians(l.latitude) AS lat, radians(l.longitude) AS lon, s.aqi
+asked AS (SELECT sweep_id, location_id FROM weather_responses UNION SELECT sweep_id, location_id FROM air_responses)
+SELECT a.sweep_id, a.location_id, radians(l.latitude) AS lat, radians(l.longitude) AS lon, s.aqi
   FROM asked a JOIN locations l USING (location_id) LEFT JOIN scores s USING (sweep_id, location_id)
-  WHERE l.latitude BETWEEN -90 AND 90 AND l.longitude BETWEEN -180 AND 180),
+  WHERE l.latitude BETWEEN -90 AND 90 AND l.longitude BETWEEN -180 AND 180
+"""
+
+# The nearest score for each place without one, comparing all places of a sweep, in DuckDB SQL.
+NEAREST_SCORES_SQL = f"""
+WITH places AS ({SCORED_PLACES_SQL}),
 pairs AS (
   SELECT h.sweep_id, h.location_id, s.location_id AS source_location_id, s.aqi,
          2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0, pow(sin((s.lat - h.lat) / 2), 2)

@@ -68,7 +68,9 @@ def provider_source() -> type[DataSource]:
                 if tuple(span["last"].values()) > after and tuple(span["first"].values()) <= upto
             ]
 
-        def read(self, part: Answers):
+        def read(self, part: Answers | None):
+            if part is None:  # What Spark passes for an empty list of parts.
+                return
             import pyarrow as pa
             import pyarrow.compute as pc
             import pyarrow.parquet as pq
