@@ -65,6 +65,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         alerts.silent_city_alerts, feed.provider_feed, context.air_with_latest_weather,
         percentiles.pm25_range_percentiles, maps.pollution_map, drift.pm25_follows_neighbour,
         drift.pm25_level_shifts, drift.wind_drop_pm25_rise,
+        topics.late_row_report, serving.lookups_to_serving,
     ]
 }
 

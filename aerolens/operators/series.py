@@ -112,26 +112,33 @@ def prior_max(
     partition: Sequence[str],
     order_col: str,
     value_col: str,
-    block_span: int,
+    block_rows: int = 100_000,
 ) -> DataFrame:
-    """Add ``prior_max``: the largest ``value_col`` among rows of the same
-    partition with a smaller ``order_col`` (NULL for the first row).
+    """Add ``prior_max``, the largest ``value_col`` among rows of the same
+    partition with a smaller ``order_col`` (NULL for the first row), and
+    ``rows_before``, their number.
 
     A running maximum over a whole table in arrival order would run in one
-    task. Instead each range of ``block_span`` values of the integer
-    ``order_col`` computes its running maximum on its own, and the maxima of
-    all earlier ranges come from a table with one row per range.
+    task. Instead each range of the integer ``order_col`` that holds about
+    ``block_rows`` rows computes its running maximum on its own, and what lies
+    before it comes from a table with one row per range. Partitions are meant
+    to be few, such as topics: their extents are sent to every task.
     """
     partition = list(partition)
     order = F.col(order_col)
-    tagged = df.withColumn("__block", order - F.pmod(order, F.lit(block_span)))
-
-    block_max = tagged.groupBy(*partition, "__block").agg(F.max(value_col).alias("__bmax"))
-    wb = Window.partitionBy(*partition).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    before = block_max.select(*partition, "__block", F.max("__bmax").over(wb).alias("__before"))
-
-    wr = Window.partitionBy(*partition, "__block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    inside = tagged.withColumn("__inside", F.max(value_col).over(wr))
-    out = inside.join(before, on=[*partition, "__block"], how="left")
-    prior = F.greatest(F.col("__inside"), F.col("__before"))
-    return out.withColumn("prior_max", prior).drop("__block", "__inside", "__before")
+    extent = df.groupBy(*partition).agg(F.min(order).alias("__first"), ((F.max(order) - F.min(order) + 1) / F.count(order)).alias("__step"))
+    block = F.floor((order - F.col("__first")) / F.greatest(F.col("__step") * block_rows, F.lit(1.0)))
+    tagged = df.join(F.broadcast(extent), partition).withColumn("__block", block).drop("__first", "__step")
+
+    blocks = tagged.groupBy(*partition, "__block").agg(F.max(value_col).alias("__bmax"), F.count(F.lit(1)).alias("__rows"))
+    earlier = Window.partitionBy(*partition).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select(
+        *partition, "__block", F.max("__bmax").over(earlier).alias("__before"), F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__count")
+    )
+    inside = Window.partitionBy(*partition, "__block").orderBy(order_col)
+    ranked = tagged.withColumns({
+        "__inside": F.max(value_col).over(inside.rowsBetween(Window.unboundedPreceding, -1)), "__place": F.row_number().over(inside) - 1
+    })
+    return ranked.join(before, [*partition, "__block"], "left").withColumns({
+        "prior_max": F.greatest("__inside", "__before"), "rows_before": F.col("__count") + F.col("__place")
+    }).drop("__block", "__inside", "__place", "__before", "__count")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from aerolens.config import output_path
 from aerolens.functions.aqi import aqi_score
-from aerolens.functions.clock import utc_date
+from aerolens.functions.clock import utc_date, window_start
 from aerolens.functions.payload import Doc
 from aerolens.operators import parse, serving, summarize
 from aerolens.operators.plan import with_json
 from aerolens.plans import air, weather
+from aerolens.plans.collect import collect_readings_replay, replayed_topics
 from aerolens.schemas import AIR_FIELDS
 from aerolens.sinks import tables as sink
 from aerolens.sources.tables import read_table, stream_table
@@ -205,6 +206,42 @@ def scored_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return _air_window_rows(parse.air_rows(read_table(spark, base_dir, "air_messages")))
 
 
+LOOKUP_TABLES = {"weather": "weather_aqi_data", "air": "aqi_data"}
+
+
+def lookups_to_serving(
+    spark: SparkSession, base_dir: str, first_sweep: int | None = None, last_sweep: int | None = None
+) -> DataFrame:
+    """The whole flow from stored provider lookups to both serving tables.
+
+    The sweeps asked for, all by default, are published to the raw topics. The
+    windows that they reach are then summarized from everything the topics hold
+    and merged into the tables, so sweeps can be loaded together or one by one,
+    and again. Within a topic, messages follow one another by time, sweep and
+    location. Returns all rows of both tables.
+    """
+    published = collect_readings_replay(spark, base_dir, first_sweep, last_sweep)
+    start = window_start(F.col("ingest_ts"))
+    reached = published.select(start.alias("start")).distinct()
+    topics = replayed_topics(spark, base_dir).withColumn("seq", F.struct("ingest_ts", "sweep_id", "location_id"))
+    messages = topics.join(reached, start == F.col("start"), "left_semi")
+
+    def table(topic: str, windows: DataFrame) -> DataFrame:
+        name = LOOKUP_TABLES[topic]
+        stored = merge_windows(spark, windows, output_path(spark, base_dir, "serving", "lookups", name))
+        numbers = {"temperature": "double", "humidity": "int", "wind_speed": "double", "pm2_5": "double", "aqi": "double"}
+        return stored.select(
+            F.lit(name).alias("table_name"), "city", "window_start", "n", "country", "lat", "lon", "created_at",
+            *[F.col(c) if c in stored.columns else F.lit(None).cast(t).alias(c) for c, t in numbers.items()],
+        )
+
+    weather_rows = parse.weather_rows(messages.where(F.col("topic") == "weather"))
+    air_rows = parse.air_rows(messages.where(F.col("topic") == "air"))
+    return table("weather", serving.weather_window_serving(summarize.weather_summary(weather_rows))).unionByName(
+        table("air", _air_window_rows(air_rows))
+    )
+
+
 def air_summary_backfill(
     spark: SparkSession,
     base_dir: str,

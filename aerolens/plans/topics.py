@@ -3,6 +3,8 @@ key census, timestamps and malformed records."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,17 +51,15 @@ def dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def late_arrivals(
-    spark: SparkSession, base_dir: str, delay_minutes: int = 10, block_span: int = 1_000_000
-) -> DataFrame:
+def late_arrivals(spark: SparkSession, base_dir: str, delay_minutes: int = 10) -> DataFrame:
     """Raw messages that arrive after their window closed under a watermark delay.
 
     The newest ingest time seen before each row (in seq order) is computed
-    per topic over ranges of ``block_span`` seq values, so no single task
-    sorts a whole topic.
+    per topic over ranges of seq values, so no single task sorts a whole
+    topic.
     """
     msgs = _both_raw(spark, base_dir).select("topic", "seq", "key", "ingest_ts")
-    with_prior = series.prior_max(msgs, ["topic"], "seq", "ingest_ts", block_span)
+    with_prior = series.prior_max(msgs, ["topic"], "seq", "ingest_ts")
     start = window_start(F.col("ingest_ts"))
     close = F.timestamp_micros(F.unix_micros(start) + F.lit((120 + delay_minutes * 60) * 1_000_000))
     late = with_prior.where(F.col("prior_max") >= close)
@@ -73,6 +73,35 @@ def late_arrivals(
     )
 
 
+LATE_REPORT = "rows bigint, late array<bigint>, topic string, run int"
+
+
+def late_row_report(
+    spark: SparkSession, base_dir: str, runs: int = 4, delays: Sequence[int] = (0, 5, 10, 30, 120)
+) -> DataFrame:
+    """How many raw messages would have come too late under several watermark
+    delays (in minutes), to choose the delay.
+
+    Each topic is taken in order of arrival, in ``runs`` equal parts. A message
+    is late if an earlier one, of any part, was sent as long as the delay after
+    the end of the message's own window. The figures are kept by topic and run.
+    """
+    msgs = _both_raw(spark, base_dir).select("topic", "seq", "ingest_ts")
+    ordered = series.prior_max(msgs, ["topic"], "seq", "ingest_ts")
+    totals = msgs.groupBy("topic").agg(F.count(F.lit(1)).alias("total"))
+    run = F.floor(F.col("rows_before") * runs / F.col("total")).cast("int") + 1
+    over = F.unix_micros("prior_max") - F.unix_micros(window_start(F.col("ingest_ts"))) - 120 * 1_000_000
+    late = [F.count_if(over >= delay * 60 * 1_000_000) for delay in delays]
+    # One row for each topic, so that the join moves no messages.
+    figures = ordered.join(F.broadcast(totals), "topic").groupBy("topic", run.alias("run")).agg(F.count(F.lit(1)).alias("rows"), F.array(*late).alias("late"))
+    path = output_path(spark, base_dir, "late_rows", f"{runs}_runs", "_".join(map(str, delays)))
+    sink.replace_partitions(figures, path, ["topic", "run"])
+    each = F.arrays_zip(F.array(*[F.lit(d) for d in delays]).alias("delay_minutes"), F.col("late").alias("late_rows"))
+    return sink.read_or_empty(spark, path, LATE_REPORT).select("topic", "run", "rows", F.explode(each).alias("d")).select(
+        "topic", "run", F.col("d.delay_minutes").alias("delay_minutes"), "rows", F.col("d.late_rows").alias("late_rows")
+    )
+
+
 def _key_counts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Rows per raw topic and key, and rows per topic as ``total``."""
     counts = _both_raw(spark, base_dir).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("rows"))
@@ -332,6 +361,19 @@ FROM m WHERE prior_us >= us - us % 120000000 + 120000000 + 600000000
 """
 
 
+# Late rows by topic, quarter of the topic and watermark delay, in DuckDB SQL.
+LATE_REPORT_SQL = f"""
+WITH m AS (
+  SELECT topic, (row_number() OVER w - 1) * 4 // count(*) OVER (PARTITION BY topic) + 1 AS run,
+         max(epoch_us(ingest_ts)) OVER (PARTITION BY topic ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - (epoch_us(ingest_ts) // 120000000 + 1) * 120000000 AS over
+  FROM ({_SQL_BOTH_RAW}) WINDOW w AS (PARTITION BY topic ORDER BY seq))
+SELECT topic, CAST(run AS INTEGER) AS run, delay_minutes, count(*) AS rows,
+       count(*) FILTER (WHERE over >= delay_minutes * CAST(60000000 AS BIGINT)) AS late_rows
+FROM m, (SELECT unnest([0, 5, 10, 30, 120]) AS delay_minutes) GROUP BY ALL
+"""
+
+
 def _sql_quarantine() -> str:
     from aerolens.plans.air import AIR_ROWS_SQL
     from aerolens.plans.weather import WEATHER_ROWS_SQL

@@ -4,9 +4,12 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from aerolens import cli, schemas
 from aerolens.plans import archive, serving
+from aerolens.plans.collect import replayed_topics
 from aerolens.sinks import jdbc
 from aerolens.streaming.runner import await_all
 
@@ -73,3 +76,31 @@ def test_one_failed_stream_stops_the_others(spark, tmp_path):
     with pytest.raises(Exception, match="made to fail"):
         await_all([endless, failing])
     assert not endless.isActive
+
+
+def test_sweeps_reach_the_serving_tables_together_or_one_by_one(spark, odd_dir, tmp_path):
+    """Both ways give what the raw topics give when they are loaded as tables."""
+    tables = {}
+    for way in ("together", "apart"):
+        tables[way] = str(tmp_path / way)
+        for name in ("locations", "weather_responses", "air_responses"):
+            spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{tables[way]}/{name}.parquet")
+
+    def rows(df):
+        return sorted(repr(tuple(r)) for r in df.collect())
+
+    once = rows(serving.lookups_to_serving(spark, tables["together"]))
+    sweeps = [r[0] for r in spark.read.parquet(f"{odd_dir}/weather_responses.parquet").select("sweep_id").distinct().collect()]
+    middle = sorted(sweeps)[len(sweeps) // 2]
+    serving.lookups_to_serving(spark, tables["apart"], first_sweep=middle)
+    assert rows(serving.lookups_to_serving(spark, tables["apart"], last_sweep=middle)) == once
+
+    topics = replayed_topics(spark, tables["together"])
+    in_order = Window.partitionBy("topic").orderBy("ingest_ts", "sweep_id", "location_id")
+    for topic in ("weather", "air"):
+        messages = topics.withColumn("seq", F.row_number().over(in_order).cast("long")).where(F.col("topic") == topic)
+        messages.select("seq", "key", "value", "ingest_ts").write.parquet(f"{tables['together']}/{topic}_messages.parquet")
+    windows = serving.air_quality_end_to_end(spark, tables["together"])
+    numbers = windows.select(F.lit("aqi_data"), "city", "window_start", "n", "country", "lat", "lon", "created_at",
+                             *[F.lit(None)] * 3, "pm2_5", "aqi")
+    assert rows(numbers) == [row for row in once if row.startswith("('aqi_data'")]
