@@ -11,6 +11,7 @@ Positions are code points from 0, ends exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +38,10 @@ RULES = (
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 
-LEDGER_SCHEMA = "blob string, rules string, spans array<struct<start:int,rank:int,kind:string,end:int>>"
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+LEDGER_SCHEMA = f"blob string, rules string, spans {SPANS}"
+# Matches whose positions are added up in one go.
+BLOCK = 128
 
 
 def rule_version(rules: tuple[Rule, ...]) -> str:
@@ -53,18 +57,39 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     judged = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.length)
     steps = F.zip_with(F.slice(gaps, 1, F.size(whole)), F.arrays_zip(whole.alias("n"), judged.alias("judged")),
                        lambda gap, m: F.struct(gap.alias("gap"), m["n"].alias("n"), m["judged"].alias("judged")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>").alias("out"))
+    found = _once(steps, lambda m: _running_spans(m, rule, rank))
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(SPANS))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_spans(steps: Column, rule: Rule, rank: int) -> Column:
+    """Add up the lengths of ``steps`` (gap, n, judged) to the positions of the
+    matches that are long enough. Appending copies an array, so this is done in
+    blocks, whose own positions are added up afterwards."""
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out"))
 
     def add(done: Column, m: Column) -> Column:
         begin = done["at"] + m["gap"]
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), (begin + m["n"]).alias("end"))
-        return F.struct(
-            (begin + m["n"]).alias("at"),
-            F.when(m["judged"] >= rule.least, F.array_append(done["out"], span)).otherwise(done["out"]).alias("out"),
-        )
+        out = F.when(m["judged"] >= rule.least, F.array_append(done["out"], span)).otherwise(done["out"])
+        return F.struct((begin + m["n"]).alias("at"), out.alias("out"))
+
+    def follow(done: Column, block: Column) -> Column:
+        return F.struct((done["at"] + block["at"]).alias("at"), F.array_append(done["out"], done["at"]).alias("out"))
+
+    def shifted(block: Column, by: Column) -> Column:
+        return F.transform(block["out"], lambda s: F.struct(
+            (s["start"] + by).alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), (s["end"] + by).alias("end")
+        ))
 
-    found = F.aggregate(steps, start, add, lambda done: done["out"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(start["out"])
+    first = F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK))
+    blocks = F.transform(first, lambda i: F.aggregate(F.slice(steps, i, BLOCK), none, add))
+    nowhere = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out"))
+    return _once(blocks, lambda b: F.flatten(F.zip_with(b, F.aggregate(b, nowhere, follow, lambda done: done["out"]), shifted)))
 
 
 def find_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
@@ -88,7 +113,8 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None, rules: tuple[Rule, ..
 
 def scan_history(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Scan what is new in ``docs`` (text and any other columns), append it
-    to the ledger in ``ledger_dir`` and return ``docs`` with ``spans``.
+    to the ledger in ``ledger_dir`` and return ``docs`` with ``spans``, in place
+    of a column of that name. Null text counts as empty.
     A crashed run leaves whole entries or none, so it can be repeated."""
     spark = docs.sparkSession
     spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger_dir)
@@ -96,7 +122,7 @@ def scan_history(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RUL
     scan_unseen(docs, ledger, rules).write.mode("append").parquet(ledger_dir)
     entries = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir).where(F.col("rules") == rule_version(rules))
     found = entries.where(F.size("spans") > 0).dropDuplicates(["blob"]).select(F.col("blob").alias("__blob"), F.col("spans").alias("__spans"))
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    none = F.array().cast(SPANS)
     return (
         docs.withColumn("__own", blob_of(F.col("text")))
         .join(found, F.col("__own") == F.col("__blob"), "left")
