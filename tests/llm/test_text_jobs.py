@@ -120,6 +120,31 @@ def test_partial_quotes_and_short_items_are_found():
     assert [[f["item_id"] for f in row] for row in index.leaks(pa.array(texts)).to_pylist()] == [[2], [], [3], [], [4], [], []]
 
 
+def test_what_many_items_share_is_no_leak():
+    # Questions made up for the test: one opening, and an ending of its own for each.
+    opening = "Which of the following statements is true about the"
+    endings = [" ".join(f"{w}{i * k % 97}" for k, w in enumerate(("river", "stone", "cloud", "lamp", "tower", "green", "salt", "moon"), 3)) for i in range(2000)]
+    items = [(i, f"{opening} {ending}?") for i, ending in enumerate(endings)] + [(9000, f"{opening} {endings[7]}?")]
+    index = decontaminate.ProbeIndex(items, decontaminate.Settings())
+    texts = [f"He asked: {opening} case. " * 2000, f"So {opening} {endings[7]} then", f"{endings[8]} without the opening"]
+    found = [{f["item_id"] for f in row} for row in index.leaks(pa.array(texts)).to_pylist()]
+    assert found[0] == set()
+    assert {7, 9000} <= found[1] and 8 in found[2]
+
+
+def test_many_secrets_in_one_text_keep_their_places(spark):
+    # Digests and credentials made up for the test.
+    lines = [f"{i:032x}  file{i}\npassword = 'notreal{i:04}' token:short" for i in range(700)]
+    docs = spark.createDataFrame([(1, " é ".join(lines)), (2, None), (3, "")], "doc_id long, text string")
+    found = {r["doc_id"]: r["found"] for r in docs.select("doc_id", secret_scan.find_secrets(docs["text"]).alias("found")).collect()}
+    want = [
+        (m.start(), rank, rule.kind, m.end()) for rank, rule in enumerate(secret_scan.RULES)
+        for m in re.finditer(rule.pattern, " é ".join(lines)) if len(m.group(rule.group)) >= rule.least
+    ]
+    assert [tuple(s) for s in found[1]] == sorted(want) and len(want) == 1400
+    assert not found[2] and not found[3]
+
+
 def test_edits_close_together_are_found():
     # A passage made up for the test.
     item = "seven wizards quietly boil a large pot of vegetable soup for all their old guests"
