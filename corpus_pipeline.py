@@ -14,6 +14,9 @@ from aerolens.llm import decontaminate, exact_dedup, near_duplicates, packing, t
 from aerolens.llm.tables import read_table, stored
 
 TOXIC = 0.3
+# Characters of the shortest passage that gives a document away. One-word
+# answers and the like occur in clean documents too.
+LEAST_LEAK = 20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,9 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Without the documents that contain passages of the benchmark."""
+    """Without the documents that contain passages of the benchmark of at
+    least ``LEAST_LEAK`` characters."""
     leaks = decontaminate.leak_column(read_table(spark, tables_dir, "benchmark"), F.col("text"))
-    return docs.where(F.size(leaks) == 0)
+    return docs.where(~F.exists(leaks, lambda leak: leak["end"] - leak["start"] >= LEAST_LEAK))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
