@@ -205,3 +205,28 @@ def test_summaries_count_faults_and_edits(spark):
         ("K", "user", "user", None), ("D", "user", None, "duplicate"), ("R", "user", "assistant", None),
     ]
     assert conversation_repair.summaries(rows.where("false")).collect() == []
+
+
+def test_every_document_has_its_share_of_the_mix(spark, small_dir):
+    rows = {r["doc_id"]: r for r in source_mix.document_mix(spark, small_dir).collect()}
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "source", "text").collect()
+    assert rows.keys() == {r["doc_id"] for r in docs}
+    words, taken = {}, {}
+    for r in docs:
+        size = len(re.findall(WORD, r["text"] or ""))
+        assert rows[r["doc_id"]]["size"] == size and rows[r["doc_id"]]["taken"] <= 2 * size
+        words[r["source"]] = words.get(r["source"], 0) + size
+        taken[r["source"]] = taken.get(r["source"], 0) + rows[r["doc_id"]]["taken"]
+    names = sorted(words)
+    weight = {name: (3, 1, 2)[i % 3] for i, name in enumerate(names)}
+    # The common level at which the targets, cut at twice their source, add up.
+    low, high = 0.0, 10.0 * sum(words.values())
+    for _ in range(200):
+        level = (low + high) / 2
+        total = sum(min(2 * words[n], level * weight[n]) for n in names)
+        low, high = (level, high) if total < 1.5 * sum(words.values()) else (low, level)
+    for r in docs:
+        name, row = r["source"], rows[r["doc_id"]]
+        assert row["source_size"] == words[name]
+        assert row["target"] == pytest.approx(min(2 * words[name], low * weight[name]))
+        assert abs(taken[name] - row["target"]) <= 16
