@@ -171,3 +171,12 @@ def test_temperature_gap_fill(spark, mid_dir):
     assert got.keys() == expected.keys()
     for k, (t, f) in expected.items():
         assert got[k][1] == f and _close(got[k][0], t)
+
+
+def test_a_city_without_variation_has_no_correlation(spark):
+    rows = [("Calm", 2.0, pm) for pm in (1.0, 2.0, 3.0)] + [("Even", w, 7.1) for w in (1.0, 2.0, 3.0)]
+    rows += [("Windy", w, 10.0 - 2 * w) for w in (1.0, 2.0, 4.0)] + [("Short", 1.0, 2.0), ("Short", 2.0, 3.0), ("Short", None, 4.0)]
+    windows = spark.createDataFrame(rows, "city string, wind_speed double, pm2_5 double")
+    got = {r.city: (r.pairs, r.correlation) for r in rollups.wind_pm_correlations(windows).collect()}
+    assert got.pop("Windy") == (3, pytest.approx(-1.0))
+    assert got == {"Calm": (3, None), "Even": (3, None), "Short": (2, None)}
