@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.clock import MICROS_PER_SECOND
 from aerolens.functions.geo import EARTH_RADIUS_KM, distance_km, grid_cell, near_cells
+from aerolens.functions.numeric import correlation
 from aerolens.plans import air, weather
 
 BLOCK_HOURS = 6
@@ -32,8 +33,12 @@ def pm25_follows_neighbour(
         F.avg("pm2_5").alias("level"), F.max(F.when(on_globe, F.struct("window_start", "lat", "lon"))).alias("seen")
     ).checkpoint()
     places = blocks.groupBy("city").agg(F.max("seen").alias("seen")).where(F.col("seen").isNotNull()).select("city", "seen.lat", "seen.lon")
-    pairs = neighbours(places, radius_km)
+    return closest_leads(blocks, neighbours(places, radius_km), lags, least_blocks)
 
+
+def closest_leads(blocks: DataFrame, pairs: DataFrame, lags: int, least_blocks: int) -> DataFrame:
+    """For each city the one of its neighbours (``pairs``: city, neighbour)
+    whose ``blocks`` (city, block, level) its own follow most closely."""
     own = blocks.select("city", "block", F.col("level").alias("later"))
     other = blocks.select(
         F.col("city").alias("neighbour"), F.col("level").alias("earlier"),
@@ -42,7 +47,7 @@ def pm25_follows_neighbour(
     both = pairs.join(own, "city").join(other, ["neighbour", "block"])
     varies = (F.min("later") < F.max("later")) & (F.min("earlier") < F.max("earlier"))
     found = both.groupBy("city", "neighbour", "lag").agg(
-        F.count(F.lit(1)).alias("blocks"), F.when(varies, F.corr("earlier", "later")).alias("correlation")
+        F.count(F.lit(1)).alias("blocks"), F.when(varies, correlation("earlier", "later")).alias("correlation")
     ).where((F.col("blocks") >= least_blocks) & (F.col("correlation") > 0))
     # Rounded, as the last digits of a correlation depend on the order of its terms.
     closest = F.min_by(F.struct("neighbour", "lag", "correlation", "blocks"), F.struct(-F.round("correlation", 12), "lag", "neighbour"))

@@ -54,3 +54,12 @@ def test_a_long_series_is_cut_in_good_time():
     times = pd.date_range("2025-01-01", periods=len(level), freq="2min")
     found = drift.segmenter(10)(pd.DataFrame({"city": "Oslo", "window_start": times, "pm2_5": level}))
     assert len(found) >= 2
+
+
+def test_a_level_neighbour_is_not_followed(spark):
+    rising = [1.0, 4.0, 2.0, 8.0, 5.0, 7.0, 3.0, 9.0]
+    levels = {"Level": [5.0] * 8, "Leads": rising, "Follows": [6.0, *rising[:-1]]}
+    blocks = spark.createDataFrame([(c, b, x) for c, xs in levels.items() for b, x in enumerate(xs)], "city string, block long, level double")
+    pairs = spark.createDataFrame([("Follows", "Level"), ("Follows", "Leads"), ("Level", "Leads")], "city string, neighbour string")
+    found = [tuple(r) for r in drift.closest_leads(blocks, pairs, 4, 6).collect()]
+    assert found == [("Follows", "Leads", 6, pytest.approx(1.0), 7)]
