@@ -127,9 +127,24 @@ def test_what_many_items_share_is_no_leak():
     items = [(i, f"{opening} {ending}?") for i, ending in enumerate(endings)] + [(9000, f"{opening} {endings[7]}?")]
     index = decontaminate.ProbeIndex(items, decontaminate.Settings())
     texts = [f"He asked: {opening} case. " * 2000, f"So {opening} {endings[7]} then", f"{endings[8]} without the opening"]
-    found = [{f["item_id"] for f in row} for row in index.leaks(pa.array(texts)).to_pylist()]
+    rows = index.leaks(pa.array(texts)).to_pylist()
+    found = [{f["item_id"] for f in row if not f["shared"]} for row in rows]
     assert found[0] == set()
     assert {7, 9000} <= found[1] and 8 in found[2]
+    assert {f["item_id"] for f in rows[0]} == {f["item_id"] for f in rows[1]} == {i for i, _ in items}
+
+
+def test_items_of_common_phrases_are_found():
+    # Questions made up for the test: all but one number is the same in each.
+    items = [(i, f"In which year did team {i:03} win the northern cup for the first time, and who was the captain of its squad then?") for i in range(60)]
+    index = decontaminate.ProbeIndex(items, decontaminate.Settings())
+    number = items[41][1].index("041")
+    texts = [f"é Quiz: {items[41][1]} Nobody knew.", items[41][1][number - 20 : number + 35], items[41][1].replace("northern", "nothern"), "In which year did it snow?"]
+    rows = index.leaks(pa.array(texts)).to_pylist()
+    for row in rows[:3]:
+        assert 41 in {f["item_id"] for f in row if not f["shared"]}
+    assert [(f["start"], f["end"]) for f in rows[0] if f["item_id"] == 41] == [(8, 8 + len(items[41][1]) - 1)]
+    assert {f["item_id"] for f in rows[0]} == set(range(60)) and not rows[3]
 
 
 def test_many_secrets_in_one_text_keep_their_places(spark):
