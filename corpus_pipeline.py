@@ -41,9 +41,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without the documents that contain passages of the benchmark of at
-    least ``LEAST_LEAK`` characters."""
+    least ``LEAST_LEAK`` characters. A phrase that many items share, such as
+    the opening of a question, gives none of them away."""
     leaks = decontaminate.leak_column(read_table(spark, tables_dir, "benchmark"), F.col("text"))
-    return docs.where(~F.exists(leaks, lambda leak: leak["end"] - leak["start"] >= LEAST_LEAK))
+    return docs.where(~F.exists(leaks, lambda leak: ~leak["shared"] & (leak["end"] - leak["start"] >= LEAST_LEAK)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -35,3 +35,13 @@ def test_sequences_hold_what_the_filters_keep(spark, small_dir):
     for r in pieces:
         lengths[r["doc_id"]] = lengths.get(r["doc_id"], 0) + r["length"]
     assert lengths == {r["doc_id"]: r["doc_tokens"] for r in pieces}
+
+
+def test_quoted_items_of_common_phrases_are_dropped(spark, tmp_path):
+    # Questions made up for the test: all but one number is the same in each.
+    items = [(i, f"In which year did team {i:03} win the northern cup for the first time, and who was its captain then?") for i in range(60)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [f"Quiz night. {items[41][1]} Nobody knew.", "We saw them win the northern cup for the first time, and who was its coach?", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert [r["doc_id"] for r in kept.collect()] in ([1], [1, 2])
