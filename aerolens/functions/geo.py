@@ -24,20 +24,29 @@ def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-def _axes(lat: str, lon: str, radius_km: float) -> list[Column]:
-    """Cell number along each axis. An edge is as long as the straight line
-    between two places ``radius_km`` apart, and a little more for rounding."""
-    chord = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
-    edge = max(chord * 1.0001, 0.001)
+def _chord(radius_km: float) -> float:
+    """Length of the straight line between two places ``radius_km`` apart."""
+    return 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+
+
+def _cube(lat: str, lon: str, edge: float) -> Column:
     phi, lam = F.radians(lat), F.radians(lon)
-    point = [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
-    return [F.floor(p * F.lit(EARTH_RADIUS_KM / edge)) for p in point]
+    point = {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
+    return F.struct(*[F.floor(p * F.lit(EARTH_RADIUS_KM / edge)).alias(axis) for axis, p in point.items()])
 
 
 def grid_cell(lat: str, lon: str, radius_km: float) -> Column:
-    """The grid cell of a place."""
-    x, y, z = _axes(lat, lon, radius_km)
-    return F.struct(x.alias("x"), y.alias("y"), z.alias("z"))
+    """The grid cell of a place. Its edge is as long as the straight line
+    between two places ``radius_km`` apart, and a little more for rounding."""
+    return _cube(lat, lon, max(_chord(radius_km) * 1.0001, 0.001))
+
+
+def block(lat: str, lon: str, radius_km: float) -> Column:
+    """A cell so small that all places in it lie within ``radius_km`` of each
+    other. Below a metre, each place is a block of its own."""
+    if radius_km < 0.001:
+        return F.struct(F.col(lat).alias("x"), F.col(lon).alias("y"))
+    return _cube(lat, lon, _chord(radius_km) * 0.9999 / math.sqrt(3))
 
 
 def near_cells(lat: str, lon: str, radius_km: float) -> Column:

@@ -11,10 +11,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest vertex id of its component.
 
     Each round a vertex takes the smallest label among its own and its
-    neighbours', and then the label of the vertex which that label names.
-    The second step doubles the distance that labels travel, so rounds grow
-    with the logarithm of a component's diameter. Rounds go on until no label
-    changes; each is checkpointed, which keeps the plan short.
+    neighbours'. The vertex that a label names also takes the smallest label
+    that any bearer of its own was offered, so that all of them follow it.
+    Then each takes the label of the vertex which its label names. Labels so
+    travel in leaps, whatever the order of the ids: a chain of 200,000
+    vertices needs about 20 rounds. Rounds go on until no label changes; each
+    is checkpointed, which keeps the plan short.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
@@ -26,6 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nearer = labels.join(offers, labels["id"] == offers["src"]).select(
             "id", F.col("label").alias("old"), F.least("label", "offer").alias("near")
         )
+        passed_on = nearer.groupBy(F.col("old").alias("bearer")).agg(F.min("near").alias("passed"))
+        nearer = nearer.join(passed_on, F.col("id") == F.col("bearer"), "left").select(
+            "id", "old", F.least("near", "passed").alias("near")
+        )
         named = labels.select(F.col("id").alias("named"), F.col("label").alias("far"))
         updated = nearer.join(named, nearer["near"] == named["named"]).select(
             "id", F.least("near", "far").alias("label"), (F.least("near", "far") < F.col("old")).alias("changed")

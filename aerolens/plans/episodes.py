@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolens.functions.geo import distance_km, grid_cell, near_cells
+from aerolens.functions.geo import block, distance_km, grid_cell, near_cells
 from aerolens.operators import serving
 from aerolens.operators.components import connected_components
 from aerolens.plans import air
@@ -38,10 +38,13 @@ def episodes(windows: DataFrame, gap_hours: float, radius_km: float) -> DataFram
     ``window_start``, ``window_end`` and ``aqi``. Rows without a city or with
     coordinates off the globe are left out.
 
-    Windows are never compared pair by pair. Those of one place are first
-    joined into stretches without a longer pause than the gap; two stretches
-    of near places are linked when less than the gap lies between them,
-    which is when some two of their windows are.
+    Windows are never compared pair by pair. A block is an area so small that
+    all its places are near each other, so its windows without a longer pause
+    than the gap belong together: they are one wave. Waves of different
+    blocks are linked through their places. The windows of a place are joined
+    into stretches without a longer pause than the gap; two stretches of near
+    places are linked when no more than the gap lies between them, which is
+    when some two of their windows are.
     """
     gap = max(int(gap_hours * MICROS_PER_HOUR), 1)
     placed = windows.where(
@@ -51,20 +54,19 @@ def episodes(windows: DataFrame, gap_hours: float, radius_km: float) -> DataFram
     parts = placed.groupBy("lat", "lon", F.floor(at / F.lit(gap)).alias("bucket"), "city").agg(
         F.min(at).alias("first"), F.max(at).alias("last"), F.max("window_end").alias("episode_end"),
         F.count(F.lit(1)).alias("windows"), F.max("aqi").alias("peak_aqi"),
-    ).checkpoint()
+    ).withColumn("block", block("lat", "lon", radius_km)).checkpoint()
 
-    spots = parts.groupBy("lat", "lon", "bucket").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    in_time = Window.partitionBy("lat", "lon").orderBy("bucket")
-    pause = F.col("first") - F.lag("last").over(in_time)
-    starts = spots.withColumn("opens", F.when(pause.isNull() | (pause > gap), F.col("first")))
-    stretch = F.struct(F.last("opens", ignorenulls=True).over(in_time).alias("since"), "lat", "lon")
-    spots = starts.select("*", stretch.alias("stretch")).checkpoint()
+    waves = _without_pause(parts, ["block"], gap).withColumn(
+        "wave", F.when(F.col("opens").isNotNull(), F.monotonically_increasing_id())
+    )
+    so_far = Window.partitionBy("block").orderBy("bucket")
+    waves = waves.select("block", "bucket", F.last("wave", ignorenulls=True).over(so_far).alias("wave")).checkpoint()
 
-    labels = connected_components(_links(spots, gap, radius_km))
+    labels = connected_components(_links(parts, waves, gap, radius_km))
     members = (
-        parts.join(spots.select("lat", "lon", "bucket", "stretch"), ["lat", "lon", "bucket"])
-        .join(labels.withColumnRenamed("id", "stretch"), "stretch", "left")
-        .withColumn("episode", F.coalesce("label", "stretch"))
+        parts.join(waves, ["block", "bucket"])
+        .join(labels.withColumnRenamed("id", "wave"), "wave", "left")
+        .withColumn("episode", F.coalesce("label", "wave"))
     )
     cities = members.groupBy("episode", "city").agg(
         F.min("first").alias("first"), F.max("episode_end").alias("episode_end"),
@@ -80,28 +82,42 @@ def episodes(windows: DataFrame, gap_hours: float, radius_km: float) -> DataFram
     ).drop("episode")
 
 
-def _links(spots: DataFrame, gap: int, radius_km: float) -> DataFrame:
-    """Pairs of stretches of different near places that meet in time."""
-    places = spots.select("lat", "lon").distinct()
-    left = places.select(F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
+def _without_pause(parts: DataFrame, where: list[str], gap: int) -> DataFrame:
+    """First and last window of each bucket of ``where``; ``opens`` is set to
+    the first one where a pause longer than the gap lies before it."""
+    in_time = Window.partitionBy(*where).orderBy("bucket")
+    pause = F.col("first") - F.lag("last").over(in_time)
+    buckets = parts.groupBy(*where, "bucket").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return buckets.withColumn("opens", F.when(pause.isNull() | (pause > gap), F.col("first")))
+
+
+def _links(parts: DataFrame, waves: DataFrame, gap: int, radius_km: float) -> DataFrame:
+    """Pairs of waves of different blocks that have near places which meet in time."""
+    places = parts.select("lat", "lon", "block").distinct()
+    left = places.select(F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), F.col("block").alias("a_block"),
                          F.explode(near_cells("lat", "lon", radius_km)).alias("cell"))
-    right = places.select(F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"),
+    right = places.select(F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), F.col("block").alias("b_block"),
                           grid_cell("lat", "lon", radius_km).alias("cell"))
     near = left.join(right, "cell").where(
-        (F.struct("a_lat", "a_lon") < F.struct("b_lat", "b_lon"))
-        & (distance_km("a_lat", "a_lon", "b_lat", "b_lon") <= radius_km)
+        (F.col("a_block") < F.col("b_block")) & (distance_km("a_lat", "a_lon", "b_lat", "b_lon") <= radius_km)
+    ).select("a_lat", "a_lon", "b_lat", "b_lon")
+
+    so_far = Window.partitionBy("lat", "lon", "block").orderBy("bucket")
+    stretches = _without_pause(parts, ["lat", "lon", "block"], gap).withColumn(
+        "since", F.last("opens", ignorenulls=True).over(so_far)
+    ).groupBy("lat", "lon", "block", "since").agg(
+        F.min("bucket").alias("bucket"), (F.max("last") + F.lit(gap)).alias("until")
     )
     slot = gap * SLOT_GAPS
-    spans = spots.groupBy("stretch").agg((F.max("last") + F.lit(gap)).alias("until"))
-    spans = spans.select(
-        "stretch", "until", "stretch.lat", "stretch.lon",
-        F.explode(F.sequence(F.floor(F.col("stretch.since") / slot), F.floor(F.col("until") / slot))).alias("slot"),
-    )
-    a = spans.select(F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), "slot",
-                     F.col("stretch").alias("src"), F.col("until").alias("a_until"))
-    b = spans.select(F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "slot",
-                     F.col("stretch").alias("dst"), F.col("until").alias("b_until"))
+    spans = stretches.join(waves, ["block", "bucket"]).select(
+        "lat", "lon", "wave", "since", "until",
+        F.explode(F.sequence(F.floor(F.col("since") / slot), F.floor(F.col("until") / slot))).alias("slot"),
+    ).checkpoint()
+    a = spans.select(F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), "slot", F.col("wave").alias("src"),
+                     F.col("since").alias("a_since"), F.col("until").alias("a_until"))
+    b = spans.select(F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "slot", F.col("wave").alias("dst"),
+                     F.col("since").alias("b_since"), F.col("until").alias("b_until"))
     met = near.join(a, ["a_lat", "a_lon"]).join(b, ["b_lat", "b_lon", "slot"])
     return met.where(
-        (F.col("src.since") <= F.col("b_until")) & (F.col("dst.since") <= F.col("a_until"))
-    ).select("src", "dst")
+        (F.col("a_since") <= F.col("b_until")) & (F.col("b_since") <= F.col("a_until"))
+    ).select("src", "dst").distinct()

@@ -97,3 +97,15 @@ def test_connected_components_chain(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (10, 11), (20, 20)], "src long, dst long")
     labels = {r.id: r.label for r in components.connected_components(edges).collect()}
     assert labels == {1: 1, 2: 1, 3: 1, 4: 1, 10: 10, 11: 10}
+
+
+def test_connected_components_in_few_rounds(spark, monkeypatch):
+    """A long chain whose ids are in no order, beside a short one."""
+    ids = list(range(2, 3002))
+    random.Random(5).shuffle(ids)
+    edges = spark.createDataFrame([*zip(ids, ids[1:]), (1, 5000)], "src long, dst long")
+    rounds, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda df: rounds.append(1) or checkpoint(df))
+    labels = {r.id: r.label for r in components.connected_components(edges).collect()}
+    assert labels == {**dict.fromkeys(ids, 2), 1: 1, 5000: 1}
+    assert len(rounds) <= 20
