@@ -70,6 +70,28 @@ def test_response_of_a_later_batch_joins_its_pair(spark, tmp_path):
     assert all(json.loads(batch[r.topic, r.sweep_id, r.location_id]) == json.loads(r.value) for r in later)
 
 
+def test_many_pairs_share_one_state(spark, tmp_path):
+    """Pairs that settle at different times, some with retries, some without
+    an air reply. The states stay few, however many locations a sweep has."""
+    d, places = str(tmp_path), range(1, 401)
+
+    def reply(rid, place, seconds, body):
+        return (rid, 1, place, T0 + dt.timedelta(seconds=seconds), 200, json.dumps({"dt": 1756987200, "n": body}))
+
+    _write(spark, d, "locations", [(i, f"City {i}", "Norway", 59.9, 10.7) for i in places])
+    _write(spark, d, "weather_responses", [reply(i, i, 2 * i, 1) for i in places]
+           + [reply(1000 + i, i, 2 * i + 30, 2) for i in places if i % 5 == 0] + [reply(5000, 9999, 1000, 0)])
+    _write(spark, d, "air_responses", [reply(i, i, 2 * i + 1, 3) for i in places if i % 3])
+    batch = {(r.topic, r.location_id): r.value for r in collect.collect_readings(spark, d).collect()}
+    first = streams.collect_readings_stream(spark, d).collect()
+    assert {(r.topic, r.location_id): r.value for r in first} == {k: v for k, v in batch.items() if k[1] <= 200}
+    _write(spark, d, "weather_responses", [reply(5001, 9998, 5000, 0)])
+    rows = streams.collect_readings_stream(spark, d).collect()
+    assert {(r.topic, r.location_id): r.value for r in rows} == batch and len(rows) == len(batch)
+    checkpoint = streams.output_path(spark, d, "streams", "collect_groups_w10", "_checkpoint")
+    assert 0 < spark.read.format("statestore").load(checkpoint).count() <= streams.PAIR_GROUPS
+
+
 def test_late_rows_are_counted_one_by_one(spark, tmp_path):
     d = str(tmp_path)
     path = streams.summary_paths(spark, d, streams.AIR, "summary_d10").metrics
