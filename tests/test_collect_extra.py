@@ -88,3 +88,18 @@ def test_lookup_with_stub_provider(spark):
     assert {r.location_id: r.status for r in out} == {i: 200 if i % 2 == 0 else 429 for i in range(40)}
     assert len({r.response_id for r in out}) == 40
     assert elapsed >= 40 / 200.0 * 0.5
+
+
+def test_lookup_uses_its_whole_budget_on_few_cores(spark):
+    # made-up provider for the test: every call succeeds at once
+    def fetch(lat, lon):
+        return 200, "{}"
+
+    cores = spark.sparkContext.defaultParallelism
+    locs = spark.range(200).selectExpr("id AS location_id", "double(id) AS latitude", "1.0D AS longitude")
+    out = lk.lookup(locs, fetch, sweep_id=1, partitions=8 * cores, requests_per_second=50.0).collect()
+    assert {r.location_id for r in out} == set(range(200)) and len(out) == 200
+    times = [r.requested_at for r in out]
+    seconds = (max(times) - min(times)).total_seconds()
+    # 200 requests at 50 a second; hashing deals them a little unevenly.
+    assert 3.0 <= seconds <= 12.0
